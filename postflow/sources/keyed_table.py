@@ -58,11 +58,13 @@ def resolve_latest(df: DataFrame, key: str, order: str, columns, sticky=()) -> D
 class KeyedPostTable:
     """Post rows keyed by `id`, upserted in batches and read resolved."""
 
-    def __init__(self, spark: SparkSession, path: str, sticky=("inReplyToStatusId",), order: str = "seq"):
+    def __init__(self, spark: SparkSession, path: str, sticky=("inReplyToStatusId",), order: str = "seq",
+                 order_type: T.DataType = T.LongType()):
         self.spark = spark
         self.path = path
         self.key = "id"
         self.order = order
+        self.order_type = order_type
         self.columns = [c for c in schemas.POST_COLUMNS if c != "id"]
         self.sticky = tuple(sticky)
 
@@ -76,9 +78,9 @@ class KeyedPostTable:
         return os.path.join(self.path, "deletes")
 
     def stored_schema(self) -> T.StructType:
-        fields = [T.StructField(self.key, T.StringType()), T.StructField(self.order, T.LongType())]
+        fields = [T.StructField(self.key, T.StringType()), T.StructField(self.order, self.order_type)]
         fields += [schemas.POST[c] for c in self.columns]
-        fields += [T.StructField(_seq_col(c), T.LongType()) for c in self.sticky]
+        fields += [T.StructField(_seq_col(c), self.order_type) for c in self.sticky]
         return T.StructType(fields)
 
     # writes -------------------------------------------------------------
