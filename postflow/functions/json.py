@@ -25,6 +25,22 @@ POST_CHECKS = [
 MALFORMED = "malformed_json"
 
 
+def wrapped_parse(value: Column) -> Column:
+    """Parse `[value,0]` into a variant; NULL when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+
+
+def object_of(wrapped: Column, value: Column) -> Column:
+    """The object parsed by `wrapped_parse`, or NULL unless `value` is
+    exactly one JSON object (see `json_object`)."""
+    one_element = (
+        F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    )
+    is_object = F.regexp_like(value, F.lit(r"^[ \t\n\r]*\{"))
+    return F.when(one_element & is_object, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def json_object(value: Column) -> Column:
     """The variant of `value` when it is exactly one JSON object, else NULL.
 

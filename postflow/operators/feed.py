@@ -14,6 +14,17 @@ from postflow.functions import text as X
 OBJ = "_obj"
 
 
+def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column `name` = `expr`, evaluated exactly once per row.
+
+    Catalyst pushes filters below projections by copying the projected
+    expression into the filter; for a JSON parse referenced by many checks
+    that would parse a line many times.  A one-element generator is a
+    barrier to that rewrite, so the parse stays a single step.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Add `_obj` (the line's JSON object, or NULL) and `reason`.
 
@@ -21,7 +32,8 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     malformed_json, id_str, text, in_reply_to_status_id, entities.hashtags,
     user.screen_name, timestamp_ms or lang.
     """
-    parsed = feed.withColumn(OBJ, J.json_object(F.col("value")))
+    parsed = computed_once(feed, "_wrapped", J.wrapped_parse(F.col("value")))
+    parsed = computed_once(parsed, OBJ, J.object_of(F.col("_wrapped"), F.col("value"))).drop("_wrapped")
     return parsed.withColumn("reason", J.first_failure(F.col(OBJ)))
 
 
@@ -76,8 +88,8 @@ def flatten(feed: DataFrame, keep=("seq",), as_written: bool = False, numeric_id
 
 def delete_notices(feed: DataFrame) -> DataFrame:
     """Ids named by delete notices: lines with a string delete.status.id_str."""
-    obj = J.json_object(F.col("value"))
-    return feed.select(obj.alias(OBJ)).where(J.is_string(F.col(OBJ), "$.delete.status.id_str"))\
+    parsed = computed_once(feed.select("value"), OBJ, J.json_object(F.col("value")))
+    return parsed.where(J.is_string(F.col(OBJ), "$.delete.status.id_str"))\
         .select(J.get_string(F.col(OBJ), "$.delete.status.id_str").alias("id"))
 
 
