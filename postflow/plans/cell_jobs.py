@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.plans import reference_sql as R
+
 from postflow.functions import cells as C
 from postflow.operators import cells as CL
 from postflow.plans.feed_jobs import stored_posts
@@ -83,3 +85,47 @@ def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("last_at").alias("last_at"),
         F.sum("null_value").cast("bigint").alias("n_null_values"),
     )
+
+
+CELLS_TO_POSTS_SQL = R.with_ctes(R.CELL_POSTS, """
+SELECT id, text, retweet, inReplyToStatusId, hashTags, username, timeStamp, lang FROM stored_cells""")
+
+POSTS_TO_CELLS_SQL = R.with_ctes(R.STORED_POSTS, """
+SELECT id, 'tweet-info' AS family, 'text' AS qualifier, text AS value FROM stored
+UNION ALL SELECT id, 'tweet-info', 'hashtags', array_to_string(hashTags, ', ') FROM stored
+UNION ALL SELECT id, 'tweet-info', 'is_retweet', CASE WHEN retweet THEN 'true' ELSE 'false' END FROM stored
+UNION ALL SELECT id, 'tweet-info', 'reply_to', inReplyToStatusId FROM stored WHERE inReplyToStatusId IS NOT NULL
+UNION ALL SELECT id, 'general-info', 'username', username FROM stored
+UNION ALL SELECT id, 'general-info', 'timestamp_ms', timeStamp FROM stored
+UNION ALL SELECT id, 'general-info', 'lang', lang FROM stored""")
+
+COMPACT_POST_TABLE_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+FROM post_cells GROUP BY row_key, family, qualifier"""
+
+INCOMPLETE_CELL_ROWS_SQL = """
+WITH required(family, qualifier) AS (VALUES ('tweet-info', 'text'), ('tweet-info', 'hashtags'),
+  ('tweet-info', 'is_retweet'), ('general-info', 'username'), ('general-info', 'timestamp_ms'),
+  ('general-info', 'lang')),
+rows_ AS (SELECT DISTINCT row_key FROM post_cells),
+missing AS (
+  SELECT r.row_key, q.qualifier FROM rows_ r CROSS JOIN required q
+  WHERE NOT EXISTS (SELECT 1 FROM post_cells c WHERE c.row_key = r.row_key AND c.family = q.family
+                    AND c.qualifier = q.qualifier)
+)
+SELECT row_key, list_sort(list(qualifier)) AS missing FROM missing GROUP BY row_key"""
+
+CELL_VERSION_STATS_SQL = """
+SELECT family, qualifier, sum(v) AS n_cells, count(*) AS n_rows, max(v) AS max_versions,
+       count(*) FILTER (WHERE v >= 2) AS n_multi
+FROM (SELECT family, qualifier, row_key, count(*) AS v FROM post_cells GROUP BY ALL)
+GROUP BY family, qualifier"""
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT "partition", count(DISTINCT "offset") AS n_messages, count(*) AS n_rows,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       min(published_at) AS first_at, max(published_at) AS last_at,
+       count(DISTINCT CASE WHEN value IS NULL THEN "offset" END) AS n_null_values
+FROM topic_log
+GROUP BY "partition"
+"""

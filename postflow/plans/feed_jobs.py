@@ -12,6 +12,7 @@ from postflow.sources.keyed_table import KeyedPostTable, resolve_latest
 from postflow.sources.tables import read_feed
 from postflow.sources.workspace import run_dir
 from postflow import schemas
+from postflow.plans import reference_sql as R
 
 
 def write_quarantine(rejects: DataFrame, path: str, batch_id: str) -> None:
@@ -117,3 +118,23 @@ def top_tracked_authors(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     posts = stored_posts(read_feed(spark, data_dir))
     counts = posts.groupBy("username").agg(F.count("*").alias("n"))
     return top_k(counts, [F.col("n").desc(), F.col("username").asc()], k)
+
+
+VALIDATE_FEED_SQL = R.with_ctes(R.CHECKED_LINES, "SELECT seq, reason IS NULL AS valid, reason FROM checked")
+
+REJECT_SUMMARY_SQL = R.with_ctes(R.CHECKED_LINES, """
+SELECT reason, count(*) AS n, count(*) / (SELECT count(*) FROM feed) AS share
+FROM checked WHERE reason IS NOT NULL GROUP BY reason""")
+
+FLATTEN_POSTS_SQL = R.with_ctes(R.VALID_POSTS, """
+SELECT seq, id, text, retweet, inReplyToStatusId, hashTags, username, timeStamp, lang FROM posts""")
+
+LATEST_POST_VERSIONS_SQL = R.with_ctes(R.LATEST_VERSIONS, "SELECT * FROM latest")
+
+FEED_TO_TABLE_SQL = R.with_ctes(R.STORED_POSTS, """
+SELECT id, text, retweet, inReplyToStatusId, hashTags, username, timeStamp, lang FROM stored""")
+
+TOP_TRACKED_AUTHORS_SQL = R.with_ctes(R.STORED_POSTS, """
+SELECT username, n, CAST(row_number() OVER (ORDER BY n DESC, username) AS INTEGER) AS rank
+FROM (SELECT username, count(*) AS n FROM stored GROUP BY username)
+ORDER BY n DESC, username LIMIT 10""")

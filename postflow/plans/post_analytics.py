@@ -10,6 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.plans import reference_sql as R
+
 from postflow.functions import text as X
 from postflow.functions import time as TM
 from postflow.operators import feed as FD
@@ -157,7 +159,7 @@ def mentioned_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(counts, [F.col("n_posts").desc(), F.col("name").asc()]).select("name", "n_posts", "rank")
 
 
-LANGUAGE_DAY_ROLLUP_SQL = """
+ROLLUP_BY_DAY_AND_LANGUAGE_SQL = """
 SELECT CAST(CASE grouping_id(day, lang) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INT) AS level,
        day, lang, count(*) AS n
 FROM post_days
@@ -169,7 +171,7 @@ def language_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per day and language, with day subtotals and a grand total."""
     posts = _ms(_latest(spark, data_dir)).select(TM.utc_day(F.col("_ms")).alias("day"), "lang")
     posts.createOrReplaceTempView("post_days")
-    return spark.sql(LANGUAGE_DAY_ROLLUP_SQL)
+    return spark.sql(ROLLUP_BY_DAY_AND_LANGUAGE_SQL)
 
 
 def author_timeline(spark: SparkSession, data_dir: str, username: str = "wirefeed_desk") -> DataFrame:
@@ -253,3 +255,111 @@ def term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = hits.groupBy("term").agg(F.count("*").alias("n_lines"), F.count_distinct("id").alias("n_posts"))
     out = terms.select("term").join(counts, "term", "left")
     return out.select("term", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_posts", F.lit(0)).alias("n_posts"))
+
+
+_MS = "TRY_CAST(timeStamp AS BIGINT)"
+
+POSTS_PER_HOUR_SQL = R.with_ctes(R.STORED_POSTS, f"""
+SELECT date_trunc('hour', make_timestamp({_MS} * 1000)) AS hour, count(*) AS n FROM stored GROUP BY 1""")
+
+TOP_HASHTAGS_PER_DAY_SQL = R.with_ctes(R.STORED_POSTS, f"""
+, tags AS (SELECT DISTINCT id, CAST(make_timestamp({_MS} * 1000) AS DATE) AS day, lower(t) AS tag
+           FROM stored, unnest(hashTags) AS u(t) WHERE t IS NOT NULL)
+SELECT day, rank, tag, n_posts FROM (
+  SELECT day, tag, n_posts, CAST(row_number() OVER (PARTITION BY day ORDER BY n_posts DESC, tag) AS INTEGER) AS rank
+  FROM (SELECT day, tag, count(*) AS n_posts FROM tags GROUP BY day, tag)) WHERE rank <= 5""")
+
+HASHTAG_BY_LANGUAGE_SQL = R.with_ctes(R.LATEST_VERSIONS, """
+, tags AS (SELECT DISTINCT id, lang, lower(t) AS tag FROM latest, unnest(hashTags) AS u(t) WHERE t IS NOT NULL)
+SELECT tag, lang, count(*) AS n_posts FROM tags GROUP BY tag, lang""")
+
+RETWEETED_AUTHORS_SQL = R.with_ctes(R.STORED_POSTS, """
+, src AS (SELECT regexp_extract(text, '^RT @([A-Za-z0-9_]*)', 1) AS source FROM stored WHERE retweet)
+SELECT source, n, CAST(row_number() OVER (ORDER BY n DESC, source) AS INTEGER) AS rank
+FROM (SELECT source, count(*) AS n FROM src WHERE source <> '' GROUP BY source)""")
+
+RETWEET_SHARE_BY_AUTHOR_SQL = R.with_ctes(R.STORED_POSTS, """
+SELECT username, count(*) AS n_posts, count(*) FILTER (WHERE retweet) AS n_retweets,
+       CAST(count(*) FILTER (WHERE retweet) AS DOUBLE) / count(*) AS share
+FROM stored GROUP BY username""")
+
+AUTHOR_ACTIVITY_SPAN_SQL = R.with_ctes(R.LATEST_VERSIONS, f"""
+SELECT username, make_timestamp(min({_MS}) * 1000) AS first_at, make_timestamp(max({_MS}) * 1000) AS last_at,
+       count(*) AS n_posts, count(DISTINCT lang) AS n_langs
+FROM latest GROUP BY username""")
+
+CASE_VARIANT_AUTHORS_SQL = R.with_ctes(R.LATEST_VERSIONS, """
+SELECT lower(username) AS folded, list_sort(list(DISTINCT username)) AS variants, count(*) AS n_posts
+FROM latest GROUP BY lower(username) HAVING count(DISTINCT username) >= 2""")
+
+TERM_COOCCURRENCE_SQL = R.with_ctes(R.LATEST_VERSIONS, """
+, m AS (
+  SELECT regexp_matches(lower(text), '(^|[^\\p{L}\\p{N}_])covid($|[^\\p{L}\\p{N}_])') AS c,
+         regexp_matches(lower(text), '(^|[^\\p{L}\\p{N}_])vaccine($|[^\\p{L}\\p{N}_])') AS v,
+         regexp_matches(lower(text), '(^|[^\\p{L}\\p{N}_])pcr($|[^\\p{L}\\p{N}_])') AS p
+  FROM latest)
+SELECT 'covid' AS term_a, 'vaccine' AS term_b, count(*) FILTER (WHERE c AND v) AS n_posts FROM m
+UNION ALL SELECT 'covid', 'pcr', count(*) FILTER (WHERE c AND p) FROM m
+UNION ALL SELECT 'vaccine', 'pcr', count(*) FILTER (WHERE v AND p) FROM m""")
+
+REPLIES_WITH_PARENT_SQL = R.with_ctes(R.LATEST_VERSIONS, """
+SELECT r.id, r.inReplyToStatusId AS parent_id, r.username, p.id IS NOT NULL AS parent_found,
+       p.username AS parent_username, p.lang AS parent_lang
+FROM latest r LEFT JOIN latest p ON p.id = r.inReplyToStatusId WHERE r.inReplyToStatusId IS NOT NULL""")
+
+AUTHOR_REPLY_PAIRS_SQL = R.with_ctes(R.LATEST_VERSIONS, """
+SELECT r.username, p.username AS parent_username, count(*) AS n
+FROM latest r JOIN latest p ON p.id = r.inReplyToStatusId GROUP BY r.username, p.username""")
+
+REPLY_DELAYS_SQL = R.with_ctes(R.LATEST_VERSIONS, """
+SELECT r.id, r.inReplyToStatusId AS parent_id,
+       TRY_CAST(r.timeStamp AS BIGINT) - TRY_CAST(p.timeStamp AS BIGINT) AS delay_ms
+FROM latest r JOIN latest p ON p.id = r.inReplyToStatusId""")
+
+MENTIONED_AUTHORS_SQL = R.with_ctes(R.STORED_POSTS, """
+, bodies AS (SELECT id, CASE WHEN retweet THEN regexp_replace(text, '^RT @[A-Za-z0-9_]*', '') ELSE text END AS body
+             FROM stored),
+names AS (SELECT DISTINCT id, name FROM bodies,
+          unnest(regexp_extract_all(body, '(^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 2)) AS u(name))
+SELECT name, n_posts, CAST(row_number() OVER (ORDER BY n_posts DESC, name) AS INTEGER) AS rank
+FROM (SELECT name, count(*) AS n_posts FROM names GROUP BY name)""")
+
+LANGUAGE_DAY_ROLLUP_SQL = R.with_ctes(R.LATEST_VERSIONS, f"""
+, d AS (SELECT CAST(make_timestamp({_MS} * 1000) AS DATE) AS day, lang FROM latest)
+SELECT 0 AS level, day, lang, count(*) AS n FROM d GROUP BY day, lang
+UNION ALL SELECT 1, day, NULL, count(*) FROM d GROUP BY day
+UNION ALL SELECT 2, NULL, NULL, count(*) FROM d""")
+
+AUTHOR_TIMELINE_SQL = R.with_ctes(R.STORED_POSTS, f"""
+SELECT CAST(row_number() OVER (ORDER BY {_MS} DESC NULLS LAST, TRY_CAST(id AS DECIMAL(38,0)) DESC, id DESC) AS INTEGER)
+         AS position,
+       id, make_timestamp({_MS} * 1000) AS event_at, text, retweet, inReplyToStatusId
+FROM stored WHERE username = 'wirefeed_desk'""")
+
+DUPLICATE_DELIVERIES_SQL = R.with_ctes(R.VALID_POSTS, """
+SELECT id, count(*) AS n_lines, count(DISTINCT value) AS n_values, min(seq) AS first_seq, max(seq) AS last_seq
+FROM posts GROUP BY id HAVING count(*) >= 2""")
+
+_LAG = f"epoch_us(received_at) // 1000 - {_MS}"
+
+ARRIVAL_LAG_BY_HOUR_SQL = R.with_ctes(R.VALID_POSTS, f"""
+SELECT make_timestamp((epoch_us(received_at) // 3600000000) * 3600000000) AS hour, count(*) AS n,
+       min({_LAG}) AS min_lag_ms, max({_LAG}) AS max_lag_ms, avg({_LAG}) AS avg_lag_ms,
+       count(*) FILTER (WHERE {_LAG} > 3600000) AS n_late
+FROM posts GROUP BY 1""")
+
+LATE_POSTS_SQL = R.with_ctes(R.VALID_POSTS, f"""
+SELECT seq, id, make_timestamp({_MS} * 1000) AS event_at, received_at, {_LAG} AS lag_ms
+FROM posts WHERE {_LAG} > 3600000""")
+
+EXPORT_POSTS_BY_DAY_SQL = R.with_ctes(R.STORED_POSTS, f"""
+SELECT CAST(make_timestamp({_MS} * 1000) AS DATE) AS day, count(*) AS n FROM stored GROUP BY 1""")
+
+TERM_MENTIONS_SQL = R.with_ctes(R.VALID_POSTS, """
+, terms AS (SELECT DISTINCT lower(trim(term)) AS term FROM track_terms WHERE active AND lower(trim(term)) <> ''),
+hits AS (
+  SELECT t.term, p.seq, p.id FROM terms t JOIN posts p
+    ON contains(lower(p.text), t.term) AND regexp_matches(lower(p.text), '(^|[^\\p{L}\\p{N}_])' || regexp_escape(t.term) || '($|[^\\p{L}\\p{N}_])')
+)
+SELECT t.term, count(h.seq) AS n_lines, count(DISTINCT h.id) AS n_posts
+FROM terms t LEFT JOIN hits h USING (term) GROUP BY t.term""")

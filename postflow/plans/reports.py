@@ -9,6 +9,8 @@ single-task sort.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postflow.plans import reference_sql as R
+
 from postflow import schemas
 from postflow.operators import cells as CL
 from postflow.operators.ranking import number_rows, top_k
@@ -165,3 +167,53 @@ def lookup_posts_by_id(spark: SparkSession, data_dir: str, ids=None) -> DataFram
         posts = CL.cells_to_posts(cells)
         ids = posts.where(F.col("inReplyToStatusId").isNotNull()).select(F.col("inReplyToStatusId").alias("id"))
     return lookup_posts(cells, ids)
+
+
+REPORT_SUITE_SQL = R.with_ctes(R.CELL_POSTS, """
+, report_rows AS (
+  SELECT 'row_count' AS report, CAST(NULL AS VARCHAR) AS group_key, count(*) AS n FROM stored_cells
+  UNION ALL SELECT 'by_user', username, count(*) FROM stored_cells GROUP BY username
+  UNION ALL SELECT 'by_reply', inReplyToStatusId, count(*) FROM stored_cells GROUP BY inReplyToStatusId
+  UNION ALL SELECT 'by_language', lang, count(*) FROM stored_cells GROUP BY lang
+)
+SELECT report, group_key, n,
+       CAST(row_number() OVER (PARTITION BY report ORDER BY n DESC, group_key ASC NULLS FIRST) AS INTEGER) AS rank
+FROM report_rows""")
+
+REPORT_PREVIEW_SQL = "SELECT report, rank, group_key, n FROM (" + REPORT_SUITE_SQL + ") WHERE rank <= 20"
+
+POSTS_PER_AUTHOR_SQL = R.with_ctes(R.CELL_POSTS, """
+SELECT username, n, CAST(row_number() OVER (ORDER BY n DESC, username ASC NULLS FIRST) AS INTEGER) AS rank
+FROM (SELECT username, count(*) AS n FROM stored_cells GROUP BY username)""")
+
+POSTS_PER_REPLY_TARGET_SQL = R.with_ctes(R.CELL_POSTS, """
+SELECT inReplyToStatusId, n,
+       CAST(row_number() OVER (ORDER BY n DESC, inReplyToStatusId ASC NULLS FIRST) AS INTEGER) AS rank
+FROM (SELECT inReplyToStatusId, count(*) AS n FROM stored_cells GROUP BY inReplyToStatusId)""")
+
+POSTS_PER_LANGUAGE_SQL = R.with_ctes(R.CELL_POSTS, """
+SELECT n, lang, CAST(row_number() OVER (ORDER BY n DESC, lang ASC NULLS FIRST) AS INTEGER) AS rank
+FROM (SELECT lang, count(*) AS n FROM stored_cells GROUP BY lang)""")
+
+TOP_AUTHORS_SQL = "SELECT * FROM (" + POSTS_PER_AUTHOR_SQL + ") WHERE rank <= 10"
+
+STORED_POST_COUNT_SQL = "SELECT count(DISTINCT row_key) AS n FROM post_cells"
+
+HASHTAG_COUNTS_SQL = R.with_ctes(R.CELL_POSTS, """
+, tags AS (SELECT DISTINCT id, lower(t) AS tag FROM stored_cells, unnest(hashTags) AS u(t))
+SELECT tag, n_posts, CAST(row_number() OVER (ORDER BY n_posts DESC, tag) AS INTEGER) AS rank
+FROM (SELECT tag, count(*) AS n_posts FROM tags WHERE tag <> '' GROUP BY tag)""")
+
+MOST_REPLIED_POSTS_SQL = R.with_ctes(R.CELL_POSTS, """
+, counts AS (
+  SELECT inReplyToStatusId AS parent_id, count(*) AS n_replies FROM stored_cells
+  WHERE inReplyToStatusId IS NOT NULL GROUP BY inReplyToStatusId
+), top AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY n_replies DESC, parent_id) AS INTEGER) AS rank FROM counts
+)
+SELECT t.rank, t.parent_id, t.n_replies, p.username AS parent_username, p.text AS parent_text
+FROM top t LEFT JOIN stored_cells p ON p.id = t.parent_id WHERE t.rank <= 10""")
+
+LOOKUP_POSTS_BY_ID_SQL = R.with_ctes(R.CELL_POSTS, """
+SELECT id, text, retweet, inReplyToStatusId, hashTags, username, timeStamp, lang FROM stored_cells
+WHERE id IN (SELECT inReplyToStatusId FROM stored_cells WHERE inReplyToStatusId IS NOT NULL)""")
