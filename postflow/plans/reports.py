@@ -33,7 +33,9 @@ FROM {VIEW_NAME}
 GROUP BY GROUPING SETS ((), (username), (inReplyToStatusId), (lang))
 """
 
-REPORT_ORDER = [F.col("n").desc(), F.col("group_key").asc_nulls_first()]
+def report_order() -> list:
+    """Report line order: count descending, then group key with NULL first."""
+    return [F.col("n").desc(), F.col("group_key").asc_nulls_first()]
 
 
 def post_view(posts: DataFrame, name: str = VIEW_NAME) -> DataFrame:
@@ -51,7 +53,7 @@ def report_lines(posts: DataFrame) -> DataFrame:
     """All report lines of `posts`, ranked within each report."""
     post_view(posts)
     lines = posts.sparkSession.sql(REPORT_LINES_SQL)
-    ranked = number_rows(lines, REPORT_ORDER, partition_by=["report"])
+    ranked = number_rows(lines, report_order(), partition_by=["report"])
     return ranked.select("report", "group_key", "n", "rank")
 
 
