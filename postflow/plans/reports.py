@@ -20,7 +20,7 @@ VIEW_NAME = "covid"
 
 # One pass over the view yields every report line; grouping() tells the
 # NULL group of a report apart from the rows of the other reports.
-REPORT_LINES_SQL = f"""
+REPORT_GROUPING_SETS_SQL = f"""
 SELECT CASE WHEN grouping(username) = 0 THEN 'by_user'
             WHEN grouping(inReplyToStatusId) = 0 THEN 'by_reply'
             WHEN grouping(lang) = 0 THEN 'by_language'
@@ -52,7 +52,7 @@ def stored_posts_from_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_lines(posts: DataFrame) -> DataFrame:
     """All report lines of `posts`, ranked within each report."""
     post_view(posts)
-    lines = posts.sparkSession.sql(REPORT_LINES_SQL)
+    lines = posts.sparkSession.sql(REPORT_GROUPING_SETS_SQL)
     ranked = number_rows(lines, report_order(), partition_by=["report"])
     return ranked.select("report", "group_key", "n", "rank")
 

@@ -57,7 +57,9 @@ def near_duplicate_pairs(posts: DataFrame, bands: int = 20, rows: int = 5, min_j
         lambda i: F.concat_ws(" ", F.element_at(words, i + 1), F.element_at(words, i + 2), F.element_at(words, i + 3))))
     docs = posts.select("id", F.when(F.size(words) >= 3, F.array_sort(shingles)).alias("sh"))\
         .where(F.col("sh").isNotNull())
-    docs = docs.withColumn("set_key", F.sha2(F.array_join("sh", "\u0001"), 256))
+    # Shingle sets are used four times below; keep them instead of
+    # re-deriving them from the input each time.
+    docs = docs.withColumn("set_key", F.sha2(F.array_join("sh", "\u0001"), 256)).persist()
     sets = docs.groupBy("set_key").agg(F.first("sh").alias("sh"))
 
     hashes = F.transform("sh", lambda s: F.pmod(F.xxhash64(s), F.lit(_PRIME)))
