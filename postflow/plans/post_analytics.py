@@ -227,11 +227,13 @@ def export_posts_by_day(spark: SparkSession, data_dir: str, out_path: str = None
     """Write stored posts partitioned by UTC event day; rows per partition.
 
     Partitions are replaced on rerun (dynamic partition overwrite), never
-    appended to.
+    appended to; the counts are read back from the written folders.
     """
     out_path = out_path or os.path.join(run_dir(spark, "posts_by_day"), "posts")
     posts = _ms(_stored(spark, data_dir)).withColumn("day", TM.utc_day(F.col("_ms"))).drop("_ms")
-    (posts.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Sorting within each task lets it write its days one after another; no
+    # shuffle, and a busy day is still written by many tasks in parallel.
+    (posts.sortWithinPartitions("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(out_path))
     written = spark.read.parquet(out_path)
     return written.groupBy(F.col("day").cast("date").alias("day")).agg(F.count("*").alias("n"))

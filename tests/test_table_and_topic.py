@@ -105,3 +105,23 @@ def test_decode_defaults_and_rejects(spark):
     assert got[1].id is None and got[1].hashTags is None
     assert got[5].ok and got[5].retweet is True and got[5].inReplyToStatusId is None and got[5].hashTags == []
     assert got[6].hashTags == ["Tag", "b"] and got[6].text == "x < y" and got[6].retweet is False
+
+
+def test_utf8_repair_matches_python(spark):
+    from postflow.functions import cells as C
+    # Byte strings made up for the test: Latin-1, overlong, lone continuation, cut and surrogate forms.
+    cases = [b"gar\xe7on", b"\xc0\xaf", b"\x80abc", b"ab\xe2\x82", b"\xed\xa0\x80x", b"ok \xf0\x9f\x98\xb7",
+             b"\xf4\x90\x80\x80", b"\xe2\x82\xe2\x82\xac", b"", b"\xff\xfe"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, v binary")
+    for r in df.select("i", C.is_valid_utf8(F.col("v")).alias("ok"), C.decode_utf8(F.col("v")).alias("r")).collect():
+        raw = cases[r.i]
+        assert r.r == raw.decode("utf-8", "replace")
+        assert r.ok == _strict_ok(raw)
+
+
+def _strict_ok(raw):
+    try:
+        raw.decode("utf-8")
+        return True
+    except UnicodeDecodeError:
+        return False
