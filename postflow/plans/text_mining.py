@@ -40,40 +40,49 @@ def _minhash_params(count: int, seed: int):
     return [(rnd.randrange(1, _PRIME), rnd.randrange(0, _PRIME)) for _ in range(count)]
 
 
-def near_duplicate_pairs(posts: DataFrame, bands: int = 20, rows: int = 5, min_jaccard: float = 0.6,
+def near_duplicate_pairs(posts: DataFrame, bands: int = 10, rows: int = 4, min_jaccard: float = 0.6,
                          seed: int = 7) -> DataFrame:
     """Pairs of posts whose word-3-gram sets have Jaccard >= `min_jaccard`.
 
     Candidates come from banded MinHash: `bands * rows` hash functions per
     text, and two texts are compared when all rows of some band agree.
-    With 20 bands of 5 rows a pair with Jaccard 0.8 is a candidate with
-    probability above 99.9%.  Texts with identical shingle sets are
+    With 10 bands of 4 rows a pair with Jaccard 0.8 is a candidate with
+    probability 1 - (1 - 0.8**4)**10 > 99.4%.  Texts with identical shingle sets are
     grouped first, so exact copies are hashed once; every candidate is
     then checked with the exact Jaccard.
     """
-    words = X.whitespace_words(F.col("text"))
+    # Split once, then build the shingles from the word array.
+    words = posts.select("id", X.whitespace_words(F.col("text")).alias("w"))
+    w = F.col("w")
     shingles = F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.concat_ws(" ", F.element_at(words, i + 1), F.element_at(words, i + 2), F.element_at(words, i + 3))))
-    docs = posts.select("id", F.when(F.size(words) >= 3, F.array_sort(shingles)).alias("sh"))\
+        F.sequence(F.lit(0), F.size(w) - 3),
+        lambda i: F.concat_ws(" ", F.element_at(w, i + 1), F.element_at(w, i + 2), F.element_at(w, i + 3))))
+    docs = words.select("id", F.when(F.size(w) >= 3, F.array_sort(shingles)).alias("sh"))\
         .where(F.col("sh").isNotNull())
     # Shingle sets are used four times below; keep them instead of
     # re-deriving them from the input each time.
     docs = docs.withColumn("set_key", F.sha2(F.array_join("sh", "\u0001"), 256)).persist()
     sets = docs.groupBy("set_key").agg(F.first("sh").alias("sh"))
 
-    hashes = F.transform("sh", lambda s: F.pmod(F.xxhash64(s), F.lit(_PRIME)))
+    # MinHash signature: one row per (set, shingle), `bands * rows` universal
+    # hashes as plain arithmetic, then a min per set.  The rows of one set
+    # come from one input row, so the partial aggregate collapses them
+    # before the shuffle.
     params = _minhash_params(bands * rows, seed)
-    def universal_hash(a, b):
-        return lambda h: F.pmod(h * F.lit(a) + F.lit(b), F.lit(_PRIME))
-
-    sig = F.array(*[F.array_min(F.transform(hashes, universal_hash(a, b))) for a, b in params])
-    signed = sets.select("set_key", sig.alias("sig"))
+    per_shingle = sets.select("set_key", F.explode("sh").alias("s"))\
+        .select("set_key", F.pmod(F.xxhash64("s"), F.lit(_PRIME)).alias("h"))
+    hashed = per_shingle.select(
+        "set_key", *[F.pmod(F.col("h") * F.lit(a) + F.lit(b), F.lit(_PRIME)).alias(f"m{i}")
+                     for i, (a, b) in enumerate(params)])
+    signed = hashed.groupBy("set_key").agg(*[F.min(f"m{i}").alias(f"m{i}") for i in range(len(params))])
+    signed = signed.select("set_key", F.array(*[F.col(f"m{i}") for i in range(len(params))]).alias("sig"))
     band_keys = F.array(*[
         F.struct(F.lit(j).alias("band"), F.xxhash64(F.slice("sig", j * rows + 1, rows)).alias("bucket"))
         for j in range(bands)
     ])
-    buckets = signed.select("set_key", F.explode(band_keys).alias("b")).select("set_key", "b.band", "b.bucket")
+    # Both sides of the bucket self-join read these rows.
+    buckets = signed.select("set_key", F.explode(band_keys).alias("b"))\
+        .select("set_key", "b.band", "b.bucket").persist()
     a = buckets.withColumnRenamed("set_key", "key_a")
     b = buckets.withColumnRenamed("set_key", "key_b")
     cand = a.join(b, ["band", "bucket"]).where(F.col("key_a") < F.col("key_b")).select("key_a", "key_b").distinct()
