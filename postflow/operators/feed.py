@@ -46,9 +46,18 @@ def validate(feed: DataFrame) -> DataFrame:
 
 def rejected(feed: DataFrame) -> DataFrame:
     """Rejected lines with their reason, for quarantine."""
-    return parse_lines(feed).where(F.col("reason").isNotNull()).select(
-        *[c for c in feed.columns], "reason"
-    )
+    return rejected_of(parse_lines(feed), feed.columns)
+
+
+def rejected_of(parsed: DataFrame, columns) -> DataFrame:
+    """Rejected lines of a `parse_lines` result, with the given input columns."""
+    return parsed.where(F.col("reason").isNotNull()).select(*columns, "reason")
+
+
+def flatten_parsed(parsed: DataFrame, keep=("seq",)) -> DataFrame:
+    """Valid lines of a `parse_lines` result as post records."""
+    valid = parsed.where(F.col("reason").isNull())
+    return valid.select(*[F.col(k) for k in keep], *_post_fields(F.col(OBJ)))
 
 
 def _post_fields(obj: Column, as_written: bool = False, id_path: str = "$.id_str") -> list:
@@ -106,3 +115,24 @@ def english(posts: DataFrame, lang: str = "en") -> DataFrame:
 def kept_posts(feed: DataFrame, terms=X.DEFAULT_TERMS, lang: str = "en", keep=("seq",)) -> DataFrame:
     """Valid, tracked posts in `lang`: the lines the publisher keeps."""
     return english(tracked(flatten(feed, keep=keep), terms), lang)
+
+
+def triage(feed: DataFrame, terms=X.DEFAULT_TERMS, lang: str = "en") -> DataFrame:
+    """Each line's fate after one parse: `kind` is "rejected" (with value and
+    reason) or "kept" (with the post fields); valid lines that are not
+    tracked or not in `lang` are dropped.  Writing this once, partitioned by
+    `kind`, yields both the quarantine and the kept posts from a single
+    parse of the input."""
+    parsed = parse_lines(feed)
+    valid = F.col("reason").isNull()
+    fields = _post_fields(F.col(OBJ))
+    names = ["id", "text", "retweet", "inReplyToStatusId", "hashTags", "username", "timeStamp", "lang"]
+    flat = parsed.select("seq", "value", "received_at", "reason", *fields)
+    keep_post = valid & X.mentions_any(F.col("text"), terms) & (F.col("lang") == F.lit(lang))
+    kind = F.when(~valid, F.lit("rejected")).when(keep_post, F.lit("kept"))
+    out = flat.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    return out.select(
+        "seq", "received_at", "kind",
+        F.when(F.col("kind") == F.lit("rejected"), F.col("value")).alias("value"), "reason",
+        *[F.when(F.col("kind") == F.lit("kept"), F.col(n)).alias(n) for n in names],
+    )

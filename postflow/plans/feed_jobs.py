@@ -100,16 +100,21 @@ def feed_to_table(spark: SparkSession, data_dir: str, table_path: str = None,
                   terms=X.DEFAULT_TERMS, lang: str = "en", batch_id: str = "feed") -> DataFrame:
     """Build the keyed post table from raw feed lines and return its rows.
 
-    Rejected lines go to `<table>/quarantine`; kept posts are upserted as
-    batch `batch_id`, so a rerun over the same input rewrites that batch
-    and leaves the table unchanged.
+    Each line is parsed once.  Rejected lines go to `<table>/quarantine`;
+    kept posts are upserted as batch `batch_id`, so a rerun over the same
+    input rewrites that batch and leaves the table unchanged.
     """
     feed = read_feed(spark, data_dir)
     table_path = table_path or run_dir(spark, "post_table")
-    write_quarantine(FD.rejected(feed).select("seq", "value", "reason"),
+    # One parse of the feed: rejected and kept lines are written once, split
+    # by kind; the quarantine is the rejected part, the upsert reads the rest.
+    staged = os.path.join(table_path, "staging", f"batch={batch_id}")
+    FD.triage(feed, terms, lang).write.mode("overwrite").partitionBy("kind").parquet(staged)
+    kinds = spark.read.parquet(staged)
+    write_quarantine(kinds.where(F.col("kind") == "rejected").select("seq", "value", "reason"),
                      os.path.join(table_path, "quarantine"), batch_id)
     table = KeyedPostTable(spark, table_path).create()
-    table.upsert(FD.kept_posts(feed, terms, lang), batch_id)
+    table.upsert(kinds.where(F.col("kind") == "kept").select("seq", *schemas.POST_COLUMNS), batch_id)
     return table.read()
 
 
