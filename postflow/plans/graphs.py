@@ -13,6 +13,9 @@ from postflow.sources.tables import read_feed
 def threads(posts: DataFrame) -> DataFrame:
     """Root and depth of every post's reply chain, and whether the root
     itself replies to a post that is not present."""
+    # Same filtered input on both sides of the self-join, so the scan and
+    # shuffle below it are computed once and reused.
+    posts = posts.where(F.col("id").isNotNull())
     present = posts.select(F.col("id").alias("parent"), F.lit(True).alias("_present"))
     linked = posts.select("id", F.col("inReplyToStatusId").alias("reply"))\
         .join(present.withColumnRenamed("parent", "reply"), "reply", "left")

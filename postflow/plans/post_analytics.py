@@ -118,6 +118,9 @@ def replies_with_parents(posts: DataFrame) -> DataFrame:
     The join key is the replied-to id; a hot parent makes one key very
     large on the reply side, which adaptive execution splits.
     """
+    # Both sides start from the same filtered rows, so Spark computes and
+    # shuffles them once and reuses the exchange for the second side.
+    posts = posts.where(F.col("id").isNotNull())
     replies = posts.where(F.col("inReplyToStatusId").isNotNull()).select(
         "id", F.col("inReplyToStatusId").alias("parent_id"), "username", "timeStamp"
     )

@@ -129,6 +129,7 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_replied(posts: DataFrame, k: int = 10) -> DataFrame:
+    posts = posts.where(F.col("id").isNotNull())
     replies = posts.where(F.col("inReplyToStatusId").isNotNull())
     counts = replies.groupBy(F.col("inReplyToStatusId").alias("parent_id")).agg(F.count("*").alias("n_replies"))
     top = top_k(counts, [F.col("n_replies").desc(), F.col("parent_id").asc()], k)
