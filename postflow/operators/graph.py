@@ -101,8 +101,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
     shares = _cut(shares)
     scores = _cut(nodes.select("node", "dangling", F.lit(1.0 / n).alias("score")))
+    dangling = scores.where(F.col("dangling")).agg(F.sum("score")).first()[0] or 0.0
     for i in range(max_rounds):
-        dangling = scores.where(F.col("dangling")).agg(F.sum("score")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         inflow = shares.join(scores.select(F.col("node").alias("src"), "score"), "src")\
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
@@ -110,9 +110,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
             .select("node", "dangling", "old",
                     (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"))
         new = _cut(new) if (i + 1) % cut_every == 0 else new.persist()
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        # One pass gives both the change and the next round's dangling mass.
+        stats = new.agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("score"))).alias("dangling")).first()
         scores.unpersist()
         scores = new.drop("old")
-        if delta < tol:
+        dangling = stats.dangling or 0.0
+        if stats.delta < tol:
             break
     return scores.select("node", "score")
