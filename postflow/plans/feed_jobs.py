@@ -143,3 +143,17 @@ TOP_TRACKED_AUTHORS_SQL = R.with_ctes(R.STORED_POSTS, """
 SELECT username, n, CAST(row_number() OVER (ORDER BY n DESC, username) AS INTEGER) AS rank
 FROM (SELECT username, count(*) AS n FROM stored GROUP BY username)
 ORDER BY n DESC, username LIMIT 10""")
+
+
+FILTER_TRACKED_TERMS_SQL = R.with_ctes(R.VALID_POSTS, """
+SELECT seq, id, list_concat(
+    CASE WHEN regexp_matches(lower(text), '(^|[^\\p{L}\\p{N}_])covid($|[^\\p{L}\\p{N}_])') THEN ['covid'] ELSE [] END,
+    CASE WHEN regexp_matches(lower(text), '(^|[^\\p{L}\\p{N}_])vaccine($|[^\\p{L}\\p{N}_])') THEN ['vaccine'] ELSE [] END,
+    CASE WHEN regexp_matches(lower(text), '(^|[^\\p{L}\\p{N}_])pcr($|[^\\p{L}\\p{N}_])') THEN ['pcr'] ELSE [] END
+  ) AS matched
+FROM posts WHERE regexp_matches(lower(text), '""" + R.TRACKED_TERMS_RE2 + """')""")
+
+FLATTEN_POSTS_NUMERIC_ID_SQL = R.with_ctes(R.VALID_POSTS, """
+SELECT seq, json_extract_string(value, '$.id') AS id, text, retweet, inReplyToStatusId, hashTags, username,
+       timeStamp, lang
+FROM posts WHERE json_type(value, '$.id') IN ('BIGINT', 'UBIGINT', 'HUGEINT')""")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.plans import reference_sql as R
+
 from postflow.operators.graph import chain_roots, connected_components, pagerank
 from postflow.operators.ranking import number_rows
 from postflow.plans.feed_jobs import latest_versions
@@ -51,3 +53,20 @@ def author_reply_components(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("username"), F.col("label").alias("component"), "size")
+
+
+CONVERSATION_THREADS_SQL = "WITH RECURSIVE " + R.LATEST_VERSIONS.strip() + """,
+nodes AS (
+  SELECT l.id, CASE WHEN p.id IS NOT NULL THEN l.inReplyToStatusId END AS parent,
+         l.inReplyToStatusId IS NOT NULL AND p.id IS NULL AS missing
+  FROM latest l LEFT JOIN latest p ON p.id = l.inReplyToStatusId
+),
+walk(id, cur, depth) AS (
+  SELECT id, id, 0 FROM nodes
+  UNION ALL
+  SELECT w.id, n.parent, w.depth + 1 FROM walk w JOIN nodes n ON n.id = w.cur
+  WHERE n.parent IS NOT NULL AND w.depth < 100000
+),
+ends AS (SELECT id, arg_max(cur, depth) AS root_id, max(depth) AS depth FROM walk GROUP BY id)
+SELECT e.id, e.root_id, CAST(e.depth AS INTEGER) AS depth, n.missing AS root_missing_parent
+FROM ends e JOIN nodes n ON n.id = e.root_id"""

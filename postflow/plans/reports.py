@@ -220,3 +220,6 @@ FROM top t LEFT JOIN stored_cells p ON p.id = t.parent_id WHERE t.rank <= 10""")
 LOOKUP_POSTS_BY_ID_SQL = R.with_ctes(R.CELL_POSTS, """
 SELECT id, text, retweet, inReplyToStatusId, hashTags, username, timeStamp, lang FROM stored_cells
 WHERE id IN (SELECT inReplyToStatusId FROM stored_cells WHERE inReplyToStatusId IS NOT NULL)""")
+
+
+REPORTS_AS_WRITTEN_SQL = R.with_ctes(R.CELL_POSTS_AS_WRITTEN, REPORT_SUITE_SQL.split(R.CELL_POSTS.strip(), 1)[1])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions import text as X
+from postflow.plans import reference_sql as R
 from postflow.functions import time as TM
 from postflow.operators.ranking import top_k_per_group
 from postflow.plans.feed_jobs import latest_versions, stored_posts
@@ -18,8 +19,9 @@ from postflow.sources.workspace import run_dir
 def daily_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each day's most distinctive words in stored posts by tf * ln(D / df)."""
     posts = stored_posts(read_feed(spark, data_dir))
-    words = posts.select(TM.utc_day(TM.epoch_ms(F.col("timeStamp"))).alias("day"),
-                         F.explode(X.letter_words(F.col("text"))).alias("word"))
+    dated = posts.select(TM.utc_day(TM.epoch_ms(F.col("timeStamp"))).alias("day"), "text")\
+        .where(F.col("day").isNotNull())
+    words = dated.select("day", F.explode(X.letter_words(F.col("text"))).alias("word"))
     tf = words.groupBy("day", "word").agg(F.count("*").alias("tf")).persist()
     df_ = tf.groupBy("word").agg(F.count("*").alias("df"))
     n_days = tf.select("day").distinct().count()
@@ -174,3 +176,15 @@ def frequent_hashtag_sets(spark: SparkSession, data_dir: str, min_support: float
     sets = model.freqItemsets
     return sets.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
                        F.col("freq").cast("bigint").alias("n_posts"))
+
+
+DAILY_TOP_WORDS_SQL = R.with_ctes(R.STORED_POSTS, """
+, dated AS (SELECT CAST(make_timestamp(TRY_CAST(timeStamp AS BIGINT) * 1000) AS DATE) AS day, text FROM stored),
+w AS (SELECT day, unnest(regexp_extract_all(lower(text), '\\p{L}+')) AS word FROM dated WHERE day IS NOT NULL),
+tf AS (SELECT day, word, count(*) AS tf FROM w GROUP BY day, word),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+nd AS (SELECT count(DISTINCT day) AS d FROM tf),
+scored AS (SELECT day, word, tf * ln(d / df) AS score FROM tf JOIN df USING (word) CROSS JOIN nd)
+SELECT day, rank, word, score FROM (
+  SELECT day, word, score, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, word) AS INTEGER) AS rank
+  FROM scored WHERE score > 0) WHERE rank <= 10""")

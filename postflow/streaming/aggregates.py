@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions import text as X
+from postflow.plans import reference_sql as R
 from postflow.functions import time as TM
 from postflow.operators import feed as FD
 from postflow.operators import topic as TP
@@ -246,3 +247,56 @@ def stream_author_sessions(spark: SparkSession, data_dir: str, work_dir: str = N
     log = os.path.join(work_dir, "published")
     runner.run(rows, os.path.join(work_dir, "checkpoint"), batch_fn=_updates_to(log))
     return sessions(runner.read_batches(spark, log, PUBLISHED_TIMES))
+
+
+_EVENT = "make_timestamp(TRY_CAST(timeStamp AS BIGINT) * 1000)"
+
+_TERM_LINES = R.VALID_POSTS + ",\nterm_lines AS (\n" + "\n  UNION ALL\n".join(
+    f"""  SELECT {_EVENT} AS event_time, '{t}' AS term FROM posts
+  WHERE lang = 'en' AND regexp_matches(lower(text), '(^|[^\\p{{L}}\\p{{N}}_]){t}($|[^\\p{{L}}\\p{{N}}_])')"""
+    for t in ("covid", "vaccine", "pcr")) + "\n)"
+
+STREAM_TERM_COUNTS_BY_WINDOW_SQL = R.with_ctes(_TERM_LINES, """
+SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end, term, count(*) AS n
+FROM term_lines WHERE event_time IS NOT NULL GROUP BY ALL""")
+
+STREAM_DEDUP_POSTS_SQL = R.with_ctes(R.VALID_POSTS, """
+SELECT seq, id, text, username, timeStamp, lang FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM posts) WHERE rn = 1""")
+
+STREAM_AUTHOR_COUNTS_SQL = R.with_ctes(R.STORED_POSTS, "SELECT username, count(*) AS n FROM kept GROUP BY username")
+
+STREAM_HASHTAG_SLIDING_WINDOWS_SQL = R.with_ctes(R.STORED_POSTS, f"""
+, tags AS (SELECT DISTINCT seq, {_EVENT} AS event_time, lower(t) AS tag FROM kept, unnest(hashTags) AS u(t)
+           WHERE t IS NOT NULL),
+windows AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, event_time) - k * INTERVAL 15 MINUTE AS window_start, tag
+  FROM tags, range(0, 4) AS r(k) WHERE event_time IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, tag, count(*) AS n FROM windows GROUP BY ALL""")
+
+STREAM_REJECT_MONITOR_SQL = R.with_ctes(R.CHECKED_LINES, """
+SELECT make_timestamp((epoch_us(received_at) // 3600000000) * 3600000000) AS window_start, reason, count(*) AS n
+FROM checked WHERE reason IS NOT NULL GROUP BY ALL""")
+
+STREAM_TOPIC_LANGUAGES_BY_HOUR_SQL = R.with_ctes(R.DECODED_MESSAGES, """
+SELECT make_timestamp((epoch_us(published_at) // 3600000000) * 3600000000) AS window_start, lang, count(*) AS n
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM messages ORDER BY "partition", "offset", seq)
+WHERE ok GROUP BY ALL""")
+
+STREAM_AUTHOR_SESSIONS_SQL = R.with_ctes(R.STORED_POSTS, """
+, ev AS (SELECT seq, username, TRY_CAST(timeStamp AS BIGINT) AS ms FROM kept
+           WHERE TRY_CAST(timeStamp AS BIGINT) IS NOT NULL),
+marked AS (
+  SELECT seq, username, ms,
+         CASE WHEN ms - lag(ms) OVER (PARTITION BY username ORDER BY ms, seq) < 1800000 THEN 0 ELSE 1 END AS starts
+  FROM ev
+), numbered AS (
+  SELECT username, ms,
+         sum(starts) OVER (PARTITION BY username ORDER BY ms, seq ROWS UNBOUNDED PRECEDING) AS sid
+  FROM marked
+)
+SELECT username, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp((max(ms) + 1800000) * 1000) AS session_end,
+       count(*) AS n
+FROM numbered GROUP BY username, sid""")
