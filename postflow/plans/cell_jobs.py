@@ -7,6 +7,7 @@ from postflow.plans import reference_sql as R
 
 from postflow.functions import cells as C
 from postflow.operators import cells as CL
+from postflow.operators import feed as FD
 from postflow.plans.feed_jobs import stored_posts
 from postflow.schemas import POST_CELLS, REQUIRED_CELLS
 from postflow.sources.tables import read_feed, read_post_cells, read_topic_log
@@ -23,6 +24,29 @@ def posts_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.posts_to_cells(stored_posts(read_feed(spark, data_dir)))
 
 
+def stored_rows_as_written(feed: DataFrame) -> DataFrame:
+    """Rows the original writer leaves for `feed`, one per post id.
+
+    Values are as originally recorded (reply id "null" for none, hashtags
+    as entity JSON).  Its reply cell was written only when the value was
+    the text "null", and a write that leaves a cell out keeps the old one,
+    so `reply_to` is "null" when any kept version had no reply, else absent.
+    """
+    kept = FD.english(FD.tracked(FD.flatten(feed, as_written=True)))
+    cols = ["text", "retweet", "hashTags", "username", "timeStamp", "lang"]
+    g = kept.groupBy("id").agg(
+        F.max(F.struct(F.col("seq"), *[F.col(c) for c in cols])).alias("_w"),
+        F.max(F.when(F.col("inReplyToStatusId") == F.lit("null"), F.lit("null"))).alias("inReplyToStatusId"),
+    )
+    return g.select("id", *[F.col(f"_w.{c}").alias(c) for c in cols], "inReplyToStatusId")
+
+
+def posts_to_cells_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells the original writer stores for the feed, for diffing an old table
+    against a new one during migration."""
+    return CL.posts_to_cells(stored_rows_as_written(read_feed(spark, data_dir)))
+
+
 def compact_post_table(spark: SparkSession, data_dir: str, out_path: str = None) -> DataFrame:
     """Rewrite the cell history as the newest cell per coordinate.
 
@@ -129,3 +153,4 @@ SELECT "partition", count(DISTINCT "offset") AS n_messages, count(*) AS n_rows,
 FROM topic_log
 GROUP BY "partition"
 """
+

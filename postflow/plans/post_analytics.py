@@ -242,6 +242,10 @@ def export_posts_by_day(spark: SparkSession, data_dir: str, out_path: str = None
     return written.groupBy(F.col("day").cast("date").alias("day")).agg(F.count("*").alias("n"))
 
 
+# Largest term list that is broadcast to every task.
+MAX_BROADCAST_TERMS = 100_000
+
+
 def term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines and posts mentioning each active term of the term table.
 
@@ -256,7 +260,11 @@ def term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = FD.flatten(read_feed(spark, data_dir)).select("seq", "id", F.lower("text").alias("lowered"))
     words = posts.select("seq", "id", "lowered", F.explode(F.array_distinct(X.word_tokens(F.col("lowered")))).alias("first_word"))
     pattern = F.concat(F.lit(f"(?<!{X.WORD_CHAR})\\Q"), F.col("term"), F.lit(f"\\E(?!{X.WORD_CHAR})"))
-    hits = words.join(terms, "first_word").where(F.regexp_like(F.col("lowered"), pattern))
+    # A term list is small, so the exploded words join it map-side; the
+    # count guards the broadcast, and a larger list takes a shuffle join.
+    terms = terms.persist()
+    lookup = F.broadcast(terms) if terms.count() <= MAX_BROADCAST_TERMS else terms
+    hits = words.join(lookup, "first_word").where(F.regexp_like(F.col("lowered"), pattern))
     counts = hits.groupBy("term").agg(F.count("*").alias("n_lines"), F.count_distinct("id").alias("n_posts"))
     out = terms.select("term").join(counts, "term", "left")
     return out.select("term", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_posts", F.lit(0)).alias("n_posts"))

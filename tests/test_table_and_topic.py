@@ -125,3 +125,15 @@ def _strict_ok(raw):
         return True
     except UnicodeDecodeError:
         return False
+
+
+def test_cells_as_written_keep_the_inverted_reply_rule(spark):
+    import json
+    from postflow.plans.cell_jobs import stored_rows_as_written
+    rows = as_dict(stored_rows_as_written(golden_feed(spark)))
+    assert {k for k, r in rows.items() if r["inReplyToStatusId"] == "null"} == {"101", "102", "103"}
+    assert rows["105"]["inReplyToStatusId"] is None and rows["1500000000000000001"]["inReplyToStatusId"] is None
+    assert [json.loads(t) for t in rows["103"]["hashTags"]] == [
+        {"text": "Vaccine", "indices": [0, 8]}, {"text": "PCR", "indices": [13, 17]}]
+    cells = CL.posts_to_cells(stored_rows_as_written(golden_feed(spark)))
+    assert cells.count() == 5 * 6 + 3
