@@ -17,6 +17,7 @@ arrive.
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,17 +112,20 @@ class KeyedPostTable:
         )
 
     # reads --------------------------------------------------------------
+    def _readable(self, path: str, schema) -> bool:
+        """Whether `path` holds a Parquet dataset; reading with a schema lists
+        the files at once and fails when the path is missing."""
+        try:
+            self.spark.read.schema(schema).parquet(path)
+            return True
+        except AnalysisException:
+            return False
+
     def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.batches_path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        return self._readable(self.batches_path, self.stored_schema())
 
     def _has_deletes(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.deletes_path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        return self._readable(self.deletes_path, T.StructType([T.StructField("id", T.StringType())]))
 
     def versions(self) -> DataFrame:
         """Stored rows of every batch, with the `batch` they came from."""
