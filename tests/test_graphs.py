@@ -1,3 +1,4 @@
+import datetime
 import random
 
 from pyspark.sql import functions as F
@@ -81,3 +82,50 @@ def test_pagerank_matches_power_iteration(spark):
     want = brute_pagerank(edges)
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[k] - want[k]) for k in want) < 1e-9
+
+
+def brute_sessions(events, gap):
+    out = []
+    by_user = {}
+    for u, ms in events:
+        by_user.setdefault(u, []).append(ms)
+    for u, times in by_user.items():
+        times.sort()
+        start = last = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - last < gap:
+                last, n = t, n + 1
+            else:
+                out.append((u, start, last + gap, n))
+                start = last = t
+                n = 1
+        out.append((u, start, last + gap, n))
+    return sorted(out)
+
+
+def test_sessions_match_brute_force_across_buckets(spark):
+    from postflow.streaming.aggregates import SESSION_GAP_MS, sessions
+    rnd = random.Random(9)
+    base = 1_772_323_200_000
+    # A busy author posting every few minutes for hours (sessions cross hour
+    # buckets), quieter authors, repeated timestamps and gaps of exactly 30 minutes.
+    events = [("desk", base + i * rnd.randint(60_000, 600_000)) for i in range(300)]
+    events += [("ann", base + rnd.randint(0, 20) * 3_600_000 + rnd.randint(0, 59) * 60_000) for _ in range(60)]
+    events += [("bob", base), ("bob", base), ("bob", base + SESSION_GAP_MS), ("bob", base + 2 * SESSION_GAP_MS - 1)]
+    df = spark.createDataFrame(events, "username string, ms bigint")
+    def ms(ts):
+        return int(ts.replace(tzinfo=datetime.timezone.utc).timestamp() * 1000)
+
+    got = sorted((r.username, ms(r.session_start), ms(r.session_end), r.n) for r in sessions(df).collect())
+    assert got == brute_sessions(events, SESSION_GAP_MS)
+
+
+def test_number_rows_without_groups(spark):
+    from postflow.operators.ranking import number_rows
+    rows = [(i % 7, f"k{i:04d}") for i in range(500)]
+    df = spark.createDataFrame(rows, "n int, key string").repartition(5)
+    got = number_rows(df, [F.col("n").desc(), F.col("key").asc()]).collect()
+    want = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert [(r.n, r.key) for r in sorted(got, key=lambda r: r["rank"])] == want
+    assert sorted(r["rank"] for r in got) == list(range(1, 501))
