@@ -30,16 +30,16 @@ def validate_feed(spark: SparkSession, data_dir: str, quarantine_path: str = Non
     feed = read_feed(spark, data_dir)
     work = run_dir(spark, "validate_feed")
     quarantine_path = quarantine_path or os.path.join(work, "quarantine")
-    # Parse once: write every line's verdict (the raw value only for rejected
+    # Parse once: write every line's outcome (the raw value only for rejected
     # lines), then take the quarantine and the result from what was written.
     checked = os.path.join(work, "checked")
     FD.parse_lines(feed).select(
         "seq", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
     ).write.mode("overwrite").parquet(checked)
-    verdicts = spark.read.schema("seq BIGINT, reason STRING, value STRING").parquet(checked)
-    write_quarantine(verdicts.where(F.col("reason").isNotNull()).select("seq", "value", "reason"),
+    outcomes = spark.read.schema("seq BIGINT, reason STRING, value STRING").parquet(checked)
+    write_quarantine(outcomes.where(F.col("reason").isNotNull()).select("seq", "value", "reason"),
                      quarantine_path, "feed")
-    return verdicts.select("seq", F.col("reason").isNull().alias("valid"), "reason")
+    return outcomes.select("seq", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:

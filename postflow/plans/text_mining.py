@@ -115,7 +115,7 @@ LANGUAGE_LABELS = ["en", "es", "pt", "fr", "in", "ja", "de", "hi", "it", "tl", "
 UNDETERMINED = ["und", ""]
 
 
-def language_pipeline(vocab_size: int = 1 << 18):
+def language_classifier(vocab_size: int = 1 << 18):
     """Word counts over a learned vocabulary into a multinomial naive Bayes.
 
     The vocabulary sets the feature dimension, so additive smoothing is
@@ -143,7 +143,7 @@ def language_id_model(spark: SparkSession, data_dir: str, model_path: str = None
     labeled = posts.where(F.col("lang").isin(LANGUAGE_LABELS))
     holdout_rule = F.substring(F.col("id"), -1, 1).isin("0", "1")
     train = labeled.where(~holdout_rule)
-    model = language_pipeline().fit(train)
+    model = language_classifier().fit(train)
     model_path = model_path or os.path.join(run_dir(spark, "language_model"), "model")
     model.write().overwrite().save(model_path)
     labels = model.stages[-2].labels
@@ -157,7 +157,7 @@ def language_id_model(spark: SparkSession, data_dir: str, model_path: str = None
 
 
 def _features(model, df: DataFrame) -> DataFrame:
-    """Apply the feature stages of a fitted language pipeline (not the label)."""
+    """Apply the feature stages of a fitted language classifier (not the label)."""
     for stage in model.stages[:-2]:
         df = stage.transform(df)
     return df

@@ -24,7 +24,7 @@ def sorted_rows(df):
     return sorted(map(tuple, df.select(*schemas.POST_COLUMNS).collect()), key=repr)
 
 
-def pipeline(spark, base, deliveries):
+def run_chain(spark, base, deliveries):
     """Land feed deliveries one by one; after each, run publisher then consumer."""
     feed, topic = os.path.join(base, "feed"), TopicWriter(os.path.join(base, "topics"))
     table = topic_table(spark, os.path.join(base, "table")).create()
@@ -45,7 +45,7 @@ def numbered(lines, start=1):
 
 def test_restart_on_checkpoint_equals_batch(spark, scratch_dir):
     batch = sorted_rows(stored_posts(golden_feed(spark)))
-    first, second, third = pipeline(spark, scratch_dir, [numbered(GOLDEN[:6]), numbered(GOLDEN[6:], 7), []])
+    first, second, third = run_chain(spark, scratch_dir, [numbered(GOLDEN[:6]), numbered(GOLDEN[6:], 7), []])
     assert len(first) == 4
     assert second == batch
     assert third == batch
@@ -53,7 +53,7 @@ def test_restart_on_checkpoint_equals_batch(spark, scratch_dir):
 
 def test_out_of_order_delivery_equals_batch(spark, scratch_dir):
     batch = sorted_rows(stored_posts(golden_feed(spark)))
-    results = pipeline(spark, scratch_dir, [numbered(GOLDEN[6:], 7), numbered(GOLDEN[:6])])
+    results = run_chain(spark, scratch_dir, [numbered(GOLDEN[6:], 7), numbered(GOLDEN[:6])])
     assert results[-1] == batch
 
 
