@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions import json as J
 from postflow.functions import text as X
+from postflow.schemas import POST_COLUMNS
 
 OBJ = "_obj"
 
@@ -126,7 +127,6 @@ def triage(feed: DataFrame, terms=X.DEFAULT_TERMS, lang: str = "en") -> DataFram
     parsed = parse_lines(feed)
     valid = F.col("reason").isNull()
     fields = _post_fields(F.col(OBJ))
-    names = ["id", "text", "retweet", "inReplyToStatusId", "hashTags", "username", "timeStamp", "lang"]
     flat = parsed.select("seq", "value", "received_at", "reason", *fields)
     keep_post = valid & X.mentions_any(F.col("text"), terms) & (F.col("lang") == F.lit(lang))
     kind = F.when(~valid, F.lit("rejected")).when(keep_post, F.lit("kept"))
@@ -134,5 +134,5 @@ def triage(feed: DataFrame, terms=X.DEFAULT_TERMS, lang: str = "en") -> DataFram
     return out.select(
         "seq", "received_at", "kind",
         F.when(F.col("kind") == F.lit("rejected"), F.col("value")).alias("value"), "reason",
-        *[F.when(F.col("kind") == F.lit("kept"), F.col(n)).alias(n) for n in names],
+        *[F.when(F.col("kind") == F.lit("kept"), F.col(n)).alias(n) for n in POST_COLUMNS],
     )
