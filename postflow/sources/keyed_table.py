@@ -140,6 +140,18 @@ class KeyedPostTable:
             out = out.join(gone.select(self.key), self.key, "left_anti")
         return out
 
+    def compact(self, path: str) -> "KeyedPostTable":
+        """Write the resolved rows as one batch of a new table at `path`.
+
+        Each row keeps the order of its winning version and of each sticky
+        value, so later upserts resolve against it exactly as against the
+        full history.  Reads of the new table touch one row per key.
+        """
+        target = KeyedPostTable(self.spark, path, sticky=self.sticky, order=self.order, order_type=self.order_type)
+        self.resolved().select(*target.stored_schema().fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(target.batches_path, "batch=compacted"))
+        return target
+
     def read(self) -> DataFrame:
         """The stored posts: one row per id, in the post record layout."""
         return self.resolved().select(*schemas.POST_COLUMNS)

@@ -137,3 +137,16 @@ def test_cells_as_written_keep_the_inverted_reply_rule(spark):
         {"text": "Vaccine", "indices": [0, 8]}, {"text": "PCR", "indices": [13, 17]}]
     cells = CL.posts_to_cells(stored_rows_as_written(golden_feed(spark)))
     assert cells.count() == 5 * 6 + 3
+
+
+def test_compacted_table_resolves_like_full_history(spark, scratch_dir):
+    kept = FD.kept_posts(golden_feed(spark))
+    full = KeyedPostTable(spark, os.path.join(scratch_dir, "full")).create()
+    full.upsert(kept.where("seq <= 3"), "1")
+    full.upsert(kept.where("seq > 3 AND seq <= 8"), "2")
+    small = full.compact(os.path.join(scratch_dir, "compacted"))
+    assert small.versions().count() == small.read().count()
+    later = kept.where("seq > 8")
+    full.upsert(later, "3")
+    small.upsert(later, "3")
+    assert sorted(map(tuple, small.read().collect())) == sorted(map(tuple, full.read().collect()))
