@@ -44,6 +44,29 @@ def author_reply_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(scores, [F.col("score").desc(), F.col("username").asc()]).select("username", "score", "rank")
 
 
+def reply_degrees(pairs: DataFrame) -> DataFrame:
+    """Per author: replies sent and received and distinct reply partners.
+
+    `pairs` holds (username, parent_username, n).  Self-replies count as
+    sent and received but not as a partner.
+    """
+    sent = pairs.groupBy("username").agg(F.sum("n").alias("replies_sent"))
+    received = pairs.groupBy(F.col("parent_username").alias("username")).agg(F.sum("n").alias("replies_received"))
+    others = pairs.where(F.col("username") != F.col("parent_username"))
+    links = others.select("username", F.col("parent_username").alias("partner"))\
+        .union(others.select(F.col("parent_username").alias("username"), F.col("username").alias("partner")))
+    partners = links.distinct().groupBy("username").agg(F.count("*").alias("n_partners"))
+    out = sent.join(received, "username", "full").join(partners, "username", "left")
+    return out.select("username", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                     for c in ("replies_sent", "replies_received", "n_partners")])
+
+
+def author_reply_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies each author sent and received (parent present) and how many
+    other authors they exchanged replies with."""
+    return reply_degrees(reply_pairs(latest_versions(read_feed(spark, data_dir))))
+
+
 def author_reply_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors grouped by replies in either direction; each group is named
     by its smallest username."""
@@ -70,3 +93,19 @@ walk(id, cur, depth) AS (
 ends AS (SELECT id, arg_max(cur, depth) AS root_id, max(depth) AS depth FROM walk GROUP BY id)
 SELECT e.id, e.root_id, CAST(e.depth AS INTEGER) AS depth, n.missing AS root_missing_parent
 FROM ends e JOIN nodes n ON n.id = e.root_id"""
+
+
+AUTHOR_REPLY_DEGREES_SQL = R.with_ctes(R.LATEST_VERSIONS, """
+, pairs AS (
+  SELECT r.username AS u, p.username AS v, count(*) AS n
+  FROM latest r JOIN latest p ON p.id = r.inReplyToStatusId GROUP BY ALL
+), sent AS (SELECT u AS username, sum(n) AS s FROM pairs GROUP BY u),
+received AS (SELECT v AS username, sum(n) AS r FROM pairs GROUP BY v),
+links AS (SELECT u AS username, v AS partner FROM pairs WHERE u <> v
+          UNION SELECT v, u FROM pairs WHERE u <> v),
+partners AS (SELECT username, count(*) AS k FROM links GROUP BY username),
+names AS (SELECT username FROM sent UNION SELECT username FROM received)
+SELECT n.username, CAST(coalesce(s.s, 0) AS BIGINT) AS replies_sent, CAST(coalesce(r.r, 0) AS BIGINT) AS replies_received,
+       coalesce(k.k, 0) AS n_partners
+FROM names n LEFT JOIN sent s USING (username) LEFT JOIN received r USING (username)
+LEFT JOIN partners k USING (username)""")
