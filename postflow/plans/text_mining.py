@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postflow.functions import text as X
 from postflow.plans import reference_sql as R
 from postflow.functions import time as TM
+from postflow.operators.feed import computed_once
 from postflow.operators.ranking import top_k_per_group
 from postflow.plans.feed_jobs import latest_versions, stored_posts
 from postflow.sources.tables import read_feed
@@ -53,8 +54,9 @@ def near_duplicate_pairs(posts: DataFrame, bands: int = 10, rows: int = 4, min_j
     grouped first, so exact copies are hashed once; every candidate is
     then checked with the exact Jaccard.
     """
-    # Split once, then build the shingles from the word array.
-    words = posts.select("id", X.whitespace_words(F.col("text")).alias("w"))
+    # Split once, then build the shingles from the word array; without the
+    # barrier Catalyst would inline the split into every element access.
+    words = computed_once(posts.select("id", "text"), "w", X.whitespace_words(F.col("text")))
     w = F.col("w")
     shingles = F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size(w) - 3),
