@@ -15,8 +15,12 @@ from postflow.sources.workspace import shared_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint `df` to the shared folder, computing it once."""
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def chain_roots(nodes: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def feed_to_table(spark: SparkSession, data_dir: str, table_path: str = None,
     kinds = spark.read.parquet(staged)
     write_quarantine(kinds.where(F.col("kind") == "rejected").select("seq", "value", "reason"),
                      os.path.join(table_path, "quarantine"), batch_id)
-    table = KeyedPostTable(spark, table_path).create()
+    table = KeyedPostTable(spark, table_path)
     table.upsert(kinds.where(F.col("kind") == "kept").select("seq", *schemas.POST_COLUMNS), batch_id)
     return table.read()
 
