@@ -52,3 +52,25 @@ def test_sample_is_reproducible_and_near_fraction(spark):
     chosen = {r.lang: r.n for r in a.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     for lang, n in sizes.items():
         assert abs(chosen.get(lang, 0) - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9) + 1
+
+
+def test_frequent_hashtag_sets_match_apriori(spark):
+    import itertools
+    from postflow.plans.text_mining import frequent_hashtag_sets
+    baskets = [frozenset(t.lower() for t in r.hashTags if t is not None)
+               for r in latest_versions(read_feed(spark, MID)).select("hashTags").collect()]
+    floor = 0.001 * len(baskets)
+    support = {}
+    level = {frozenset([t]) for b in baskets for t in b}
+    size = 1
+    while level:
+        counts = {s: sum(1 for b in baskets if s <= b) for s in level}
+        frequent = {s: c for s, c in counts.items() if c >= floor}
+        support.update(frequent)
+        size += 1
+        items = sorted({t for s in frequent for t in s})
+        level = {frozenset(c) for c in itertools.combinations(items, size)
+                 if all(frozenset(sub) in frequent for sub in itertools.combinations(c, size - 1))}
+    got = {tuple(r["items"]): (r["size"], r.n_posts) for r in frequent_hashtag_sets(spark, MID).collect()}
+    want = {tuple(sorted(s, key=lambda t: t.encode())): (len(s), c) for s, c in support.items()}
+    assert got == want

@@ -129,3 +129,19 @@ def test_number_rows_without_groups(spark):
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert [(r.n, r.key) for r in sorted(got, key=lambda r: r["rank"])] == want
     assert sorted(r["rank"] for r in got) == list(range(1, 501))
+
+
+def test_author_rank_matches_power_iteration_on_feed(spark):
+    import os
+    from postflow.plans.graphs import author_reply_rank
+    from postflow.plans.post_analytics import author_reply_pairs
+    from tests.conftest import data_root
+    data_dir = os.path.join(data_root(), "sf0.01")
+    edges = [(r.username, r.parent_username, float(r.n)) for r in author_reply_pairs(spark, data_dir).collect()
+             if r.username != r.parent_username]
+    want = brute_pagerank(edges, rounds=300)
+    got = author_reply_rank(spark, data_dir).collect()
+    assert {r.username for r in got} == set(want)
+    assert max(abs(r.score - want[r.username]) for r in got) < 1e-9
+    ordered = sorted(want, key=lambda u: (-want[u], u.encode()))
+    assert [r.username for r in sorted(got, key=lambda r: r["rank"])][:20] == ordered[:20]
