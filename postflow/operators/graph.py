@@ -101,10 +101,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node STRING, score DOUBLE")
+    # Shares and scores are hash-partitioned by node id with the session's
+    # shuffle partition count, so each round's joins reuse that layout and
+    # the only shuffle per round is the sum of inflow by target.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = edges.join(out_w.withColumnRenamed("node", "src"), "src")\
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-    shares = _cut(shares)
-    scores = _cut(nodes.select("node", "dangling", F.lit(1.0 / n).alias("score")))
+    shares = _cut(shares.repartition(parts, "src"))
+    scores = _cut(nodes.select("node", "dangling", F.lit(1.0 / n).alias("score")).repartition(parts, "node"))
     dangling = scores.where(F.col("dangling")).agg(F.sum("score")).first()[0] or 0.0
     for i in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n

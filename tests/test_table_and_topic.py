@@ -150,3 +150,22 @@ def test_compacted_table_resolves_like_full_history(spark, scratch_dir):
     full.upsert(later, "3")
     small.upsert(later, "3")
     assert sorted(map(tuple, small.read().collect())) == sorted(map(tuple, full.read().collect()))
+
+
+def test_feed_to_table_rerun_leaves_table_unchanged(spark, small_dir, scratch_dir):
+    from postflow.plans.feed_jobs import feed_to_table
+    path = os.path.join(scratch_dir, "table")
+    first = sorted(map(tuple, feed_to_table(spark, small_dir, table_path=path).collect()), key=repr)
+    second = sorted(map(tuple, feed_to_table(spark, small_dir, table_path=path).collect()), key=repr)
+    assert first == second and first
+    quarantine = spark.read.parquet(os.path.join(path, "quarantine"))
+    assert quarantine.count() == quarantine.select("seq").distinct().count() > 0
+
+
+def test_export_rerun_replaces_partitions(spark, small_dir, scratch_dir):
+    from postflow.plans.post_analytics import export_posts_by_day
+    out = os.path.join(scratch_dir, "by_day")
+    first = sorted(map(tuple, export_posts_by_day(spark, small_dir, out_path=out).collect()))
+    second = sorted(map(tuple, export_posts_by_day(spark, small_dir, out_path=out).collect()))
+    assert first == second
+    assert sum(n for _, n in first) == spark.read.parquet(out).count()
