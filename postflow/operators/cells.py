@@ -46,13 +46,11 @@ def _newest(family: str, qualifier: str):
 def cell_values(cells: DataFrame, wanted) -> DataFrame:
     """One row per row key with the newest text of each wanted cell.
 
-    `wanted` maps output names to (family, qualifier).  Only those cells are
-    read; the filter reaches the Parquet scan.
+    `wanted` maps output names to (family, qualifier).  Every row key is
+    kept, also one holding none of the wanted cells (its values are NULL);
+    only the wanted cells enter the aggregation buffers.
     """
-    names = sorted({f for f, _ in wanted.values()})
-    quals = sorted({q for _, q in wanted.values()})
-    scoped = cells.where(F.col("family").isin(names) & F.col("qualifier").isin(quals))
-    g = scoped.groupBy("row_key").agg(*[_newest(f, q).alias(n) for n, (f, q) in wanted.items()])
+    g = cells.groupBy("row_key").agg(*[_newest(f, q).alias(n) for n, (f, q) in wanted.items()])
     return g.select("row_key", *[C.decode_utf8(F.col(n)).alias(n) for n in wanted])
 
 
@@ -78,20 +76,32 @@ POST_CELLS_AS_WRITTEN = {
 }
 
 
-def cells_to_posts(cells: DataFrame) -> DataFrame:
-    """Rebuild one post per row key from the newest version of each cell."""
-    v = cell_values(cells, POST_CELLS)
+# The cell each post column is read from.
+COLUMN_CELLS = {
+    "text": "text", "retweet": "is_retweet", "inReplyToStatusId": "reply_to", "hashTags": "hashtags",
+    "username": "username", "timeStamp": "timestamp_ms", "lang": "lang",
+}
+
+
+def cells_to_posts(cells: DataFrame, columns=None) -> DataFrame:
+    """Rebuild one post per row key from the newest version of each cell.
+
+    `columns` limits the result to id and those post columns, so a
+    single-column report aggregates only the cells it needs.
+    """
+    columns = [c for c in COLUMN_CELLS if columns is None or c in columns]
+    v = cell_values(cells, {COLUMN_CELLS[c]: POST_CELLS[COLUMN_CELLS[c]] for c in columns})
     reply = F.col("reply_to")
-    return v.select(
-        F.col("row_key").alias("id"),
-        F.col("text"),
-        F.coalesce(F.col("is_retweet") == F.lit("true"), F.lit(False)).alias("retweet"),
-        F.when(reply != F.lit("null"), reply).alias("inReplyToStatusId"),
-        C.split_tags(F.col("hashtags")).alias("hashTags"),
-        F.col("username"),
-        F.col("timestamp_ms").alias("timeStamp"),
-        F.col("lang"),
-    )
+    exprs = {
+        "text": F.col("text"),
+        "retweet": F.coalesce(F.col("is_retweet") == F.lit("true"), F.lit(False)),
+        "inReplyToStatusId": F.when(reply != F.lit("null"), reply),
+        "hashTags": C.split_tags(F.col("hashtags")),
+        "username": F.col("username"),
+        "timeStamp": F.col("timestamp_ms"),
+        "lang": F.col("lang"),
+    }
+    return v.select(F.col("row_key").alias("id"), *[exprs[c].alias(c) for c in columns])
 
 
 def cells_to_posts_as_written(cells: DataFrame) -> DataFrame:

@@ -45,8 +45,9 @@ def post_view(posts: DataFrame, name: str = VIEW_NAME) -> DataFrame:
     return view
 
 
-def stored_posts_from_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.cells_to_posts(read_post_cells(spark, data_dir))
+def stored_posts_from_cells(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Stored posts rebuilt from the cell table; `columns` reads only those."""
+    return CL.cells_to_posts(read_post_cells(spark, data_dir), columns)
 
 
 def report_lines(posts: DataFrame) -> DataFrame:
@@ -81,23 +82,23 @@ def _count_report(posts: DataFrame, column: str) -> DataFrame:
 
 def posts_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts per author (case-sensitive), NULL group kept, ranked."""
-    return _count_report(stored_posts_from_cells(spark, data_dir), "username").select("username", "n", "rank")
+    return _count_report(stored_posts_from_cells(spark, data_dir, ["username"]), "username").select("username", "n", "rank")
 
 
 def posts_per_reply_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts per replied-to id, the no-reply group kept, ranked."""
-    out = _count_report(stored_posts_from_cells(spark, data_dir), "inReplyToStatusId")
+    out = _count_report(stored_posts_from_cells(spark, data_dir, ["inReplyToStatusId"]), "inReplyToStatusId")
     return out.select("inReplyToStatusId", "n", "rank")
 
 
 def posts_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored posts per language tag, count first, ranked."""
-    return _count_report(stored_posts_from_cells(spark, data_dir), "lang").select("n", "lang", "rank")
+    return _count_report(stored_posts_from_cells(spark, data_dir, ["lang"]), "lang").select("n", "lang", "rank")
 
 
 def top_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most active authors of the stored table; NULL competes too."""
-    posts = stored_posts_from_cells(spark, data_dir)
+    posts = stored_posts_from_cells(spark, data_dir, ["username"])
     counts = posts.groupBy("username").agg(F.count("*").alias("n"))
     return top_k(counts, [F.col("n").desc(), F.col("username").asc_nulls_first()], k)
 
@@ -122,7 +123,7 @@ def post_view_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags, case-folded, by the number of stored posts carrying them."""
-    posts = stored_posts_from_cells(spark, data_dir)
+    posts = stored_posts_from_cells(spark, data_dir, ["hashTags"])
     tags = posts.select("id", F.explode(F.array_distinct(F.transform("hashTags", F.lower))).alias("tag"))
     counts = tags.where(F.col("tag") != F.lit("")).groupBy("tag").agg(F.count("*").alias("n_posts"))
     return number_rows(counts, [F.col("n_posts").desc(), F.col("tag").asc()]).select("tag", "n_posts", "rank")
@@ -142,7 +143,7 @@ def most_replied(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def most_replied_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most replied-to posts with their authors and texts when stored."""
-    return most_replied(stored_posts_from_cells(spark, data_dir), k)
+    return most_replied(stored_posts_from_cells(spark, data_dir, ["text", "inReplyToStatusId", "username"]), k)
 
 
 def lookup_posts(cells: DataFrame, ids) -> DataFrame:

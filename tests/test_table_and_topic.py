@@ -169,3 +169,14 @@ def test_export_rerun_replaces_partitions(spark, small_dir, scratch_dir):
     second = sorted(map(tuple, export_posts_by_day(spark, small_dir, out_path=out).collect()))
     assert first == second
     assert sum(n for _, n in first) == spark.read.parquet(out).count()
+
+
+def test_row_with_only_stray_cells_is_still_a_post(spark):
+    # Cells made up for the test: row 9 holds only a qualifier no reader knows.
+    rows = [("8", "general-info", "username", b"ann", 1), ("9", "general-info", "source", b"web", 1)]
+    cells = spark.createDataFrame(rows, schemas.POST_CELLS)
+    got = as_dict(CL.cells_to_posts(cells))
+    assert set(got) == {"8", "9"}
+    assert got["9"]["username"] is None and got["9"]["hashTags"] == [] and got["9"]["retweet"] is False
+    only_names = {r.id: r.username for r in CL.cells_to_posts(cells, ["username"]).collect()}
+    assert only_names == {"8": "ann", "9": None}
