@@ -83,3 +83,18 @@ def test_topic_consumer_equals_batch_rule(spark, small_dir, scratch_dir):
     streamed = sorted_rows(ingest_topic_to_table(spark, small_dir, work_dir=scratch_dir))
     batch = sorted_rows(stored_with_topic_rule(TP.decode(read_topic_log(spark, small_dir))))
     assert streamed == batch
+
+
+def test_consumer_subscribes_to_several_topics(spark, scratch_dir):
+    from postflow.streaming.runner import subscribe
+    land(spark, numbered(GOLDEN[:7]), os.path.join(scratch_dir, "feed_a"))
+    land(spark, numbered(GOLDEN[7:], 8), os.path.join(scratch_dir, "feed_b"))
+    root = os.path.join(scratch_dir, "topics")
+    for name in ("covid", "vaccine"):
+        feed = os.path.join(scratch_dir, "feed_a" if name == "covid" else "feed_b")
+        run_publisher(spark, feed, TopicWriter(root, topic=name), os.path.join(scratch_dir, f"ck_{name}"),
+                      os.path.join(scratch_dir, f"q_{name}"))
+    table = topic_table(spark, os.path.join(scratch_dir, "table")).create()
+    run_consumer(spark, subscribe(spark, root, "covid, vaccine"), table, os.path.join(scratch_dir, "con_ck"),
+                 os.path.join(scratch_dir, "con_q"))
+    assert sorted_rows(table.read()) == sorted_rows(stored_posts(golden_feed(spark)))
