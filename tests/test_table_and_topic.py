@@ -180,3 +180,12 @@ def test_row_with_only_stray_cells_is_still_a_post(spark):
     assert got["9"]["username"] is None and got["9"]["hashTags"] == [] and got["9"]["retweet"] is False
     only_names = {r.id: r.username for r in CL.cells_to_posts(cells, ["username"]).collect()}
     assert only_names == {"8": "ann", "9": None}
+
+
+def test_messages_carry_every_field_name(spark):
+    import json
+    messages = TP.encode(FD.flatten(golden_feed(spark))).collect()
+    for m in messages:
+        assert set(json.loads(m.value)) == {"id", "text", "isRetweet", "inReplyStsId", "hashTagList", "username",
+                                            "timeStamp", "lang"}
+        assert m.key == json.loads(m.value)["id"]
