@@ -134,10 +134,12 @@ def most_replied(posts: DataFrame, k: int = 10) -> DataFrame:
     replies = posts.where(F.col("inReplyToStatusId").isNotNull())
     counts = replies.groupBy(F.col("inReplyToStatusId").alias("parent_id")).agg(F.count("*").alias("n_replies"))
     top = top_k(counts, [F.col("n_replies").desc(), F.col("parent_id").asc()], k)
-    # The top list has at most k rows, so it is the side to broadcast.
+    # The top list has at most k rows: broadcast it to pick the parents out
+    # of the posts without shuffling them, then join the two small sides.
     parents = posts.select(F.col("id").alias("parent_id"), F.col("username").alias("parent_username"),
                            F.col("text").alias("parent_text"))
-    out = parents.join(F.broadcast(top), "parent_id", "right")
+    found = parents.join(F.broadcast(top.select("parent_id")), "parent_id", "left_semi")
+    out = top.join(found, "parent_id", "left")
     return out.select("rank", "parent_id", "n_replies", "parent_username", "parent_text")
 
 
