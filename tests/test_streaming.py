@@ -98,3 +98,16 @@ def test_consumer_subscribes_to_several_topics(spark, scratch_dir):
     run_consumer(spark, subscribe(spark, root, "covid, vaccine"), table, os.path.join(scratch_dir, "con_ck"),
                  os.path.join(scratch_dir, "con_q"))
     assert sorted_rows(table.read()) == sorted_rows(stored_posts(golden_feed(spark)))
+
+
+def test_two_consumers_share_one_table(spark, scratch_dir):
+    land(spark, numbered(GOLDEN[:7]), os.path.join(scratch_dir, "feed_a"))
+    land(spark, numbered(GOLDEN[7:], 8), os.path.join(scratch_dir, "feed_b"))
+    root = os.path.join(scratch_dir, "topics")
+    table = topic_table(spark, os.path.join(scratch_dir, "table")).create()
+    for name in ("a", "b"):
+        run_publisher(spark, os.path.join(scratch_dir, f"feed_{name}"), TopicWriter(root, topic=name),
+                      os.path.join(scratch_dir, f"pub_{name}"), os.path.join(scratch_dir, f"pq_{name}"))
+        run_consumer(spark, runner.topic_stream(spark, os.path.join(root, name)), table,
+                     os.path.join(scratch_dir, f"con_{name}"), os.path.join(scratch_dir, "con_q"))
+    assert sorted_rows(table.read()) == sorted_rows(stored_posts(golden_feed(spark)))
