@@ -154,3 +154,8 @@ FROM topic_log
 GROUP BY "partition"
 """
 
+
+
+INVALID_UTF8_CELLS_SQL = f"""
+SELECT row_key, family, qualifier, version, {R.REPAIRED_TEXT} AS repaired
+FROM post_cells WHERE try(decode(value)) IS NULL"""

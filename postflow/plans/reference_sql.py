@@ -89,13 +89,19 @@ latest AS (
         FROM posts) WHERE rn = 1
 )"""
 
+# Cell bytes as text.  DuckDB cannot decode invalid UTF-8; its BLOB-to-text
+# cast writes each byte at or above 0x80 as an escape like \xE7, and each
+# such escape becomes U+FFFD, which is the repair for isolated Latin-1 bytes.
+REPAIRED_TEXT = ("coalesce(try(decode(value)), "
+                 "regexp_replace(CAST(value AS VARCHAR), '\\\\x[89A-Fa-f][0-9A-Fa-f]', '\ufffd', 'g'))")
+
 CELL_POSTS = """
 newest AS (
   SELECT row_key, family, qualifier, arg_max(value, version) AS value
   FROM post_cells GROUP BY row_key, family, qualifier
 ),
 cell_text AS (
-  SELECT row_key, family, qualifier, try(decode(value)) AS v FROM newest
+  SELECT row_key, family, qualifier, """ + REPAIRED_TEXT + """ AS v FROM newest
 ),
 cell_posts AS (
   SELECT row_key AS id,
@@ -202,7 +208,7 @@ newest AS (
   FROM post_cells GROUP BY row_key, family, qualifier
 ),
 cell_text AS (
-  SELECT row_key, family, qualifier, try(decode(value)) AS v FROM newest
+  SELECT row_key, family, qualifier, """ + REPAIRED_TEXT + """ AS v FROM newest
 ),
 stored_cells AS (
   SELECT row_key AS id,
