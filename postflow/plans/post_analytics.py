@@ -52,6 +52,23 @@ def top_hashtags_per_day(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     return ranked.select("day", "rank", "tag", "n_posts")
 
 
+def rising_hashtags_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts per (UTC event hour, hashtag) and the change from the
+    hour before, to spot tags that are taking off.
+
+    The previous hour is matched by a join on (tag, hour - 1 h), so an hour
+    without the tag counts as 0 rather than as the last hour that had it.
+    """
+    posts = _ms(_stored(spark, data_dir)).withColumn("hour", TM.utc_hour_start(F.col("_ms")))
+    counts = _distinct_tags(posts.where(F.col("hour").isNotNull()), "hour")\
+        .groupBy("hour", "tag").agg(F.count("*").alias("n_posts"))
+    before = counts.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "tag",
+                           F.col("n_posts").alias("prev_posts"))
+    out = counts.join(before, ["hour", "tag"], "left")
+    prev = F.coalesce(F.col("prev_posts"), F.lit(0))
+    return out.select("hour", "tag", "n_posts", prev.alias("prev_posts"), (F.col("n_posts") - prev).alias("change"))
+
+
 def hashtag_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per (hashtag, language tag) over the latest version of every post."""
     tags = _distinct_tags(_latest(spark, data_dir), "lang")
@@ -375,3 +392,11 @@ hits AS (
 )
 SELECT t.term, count(h.seq) AS n_lines, count(DISTINCT h.id) AS n_posts
 FROM terms t LEFT JOIN hits h USING (term) GROUP BY t.term""")
+
+
+RISING_HASHTAGS_BY_HOUR_SQL = R.with_ctes(R.STORED_POSTS, f"""
+, tags AS (SELECT DISTINCT id, date_trunc('hour', make_timestamp({_MS} * 1000)) AS hour, lower(t) AS tag
+           FROM stored, unnest(hashTags) AS u(t) WHERE t IS NOT NULL AND {_MS} IS NOT NULL),
+counts AS (SELECT hour, tag, count(*) AS n_posts FROM tags GROUP BY hour, tag)
+SELECT c.hour, c.tag, c.n_posts, coalesce(p.n_posts, 0) AS prev_posts, c.n_posts - coalesce(p.n_posts, 0) AS change
+FROM counts c LEFT JOIN counts p ON p.tag = c.tag AND p.hour = c.hour - INTERVAL 1 HOUR""")
