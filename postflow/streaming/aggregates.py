@@ -67,12 +67,15 @@ def stream_term_counts_by_window(spark: SparkSession, data_dir: str, work_dir: s
 
 
 def stream_late_dropping_counts(spark: SparkSession, data_dir: str, work_dir: str = None,
-                                minutes: int = 5, lateness: str = "10 minutes") -> DataFrame:
+                                minutes: int = 5, lateness: str = "10 minutes", max_files: int = None) -> DataFrame:
     """Windowed mention counts with an event-time watermark: lines more than
     `lateness` behind the latest event time seen are dropped, and a window
-    is written once, when the watermark passes its end."""
+    is written once, when the watermark passes its end.  The watermark moves
+    between micro-batches (Spark judges a batch's late input against the
+    watermark of the batch before), so what counts as late depends on how
+    the input is cut into batches (`max_files` per batch)."""
     work_dir = work_dir or run_dir(spark, "late_dropping")
-    lines = term_lines(runner.feed_stream(spark, table_path(data_dir, "feed")))
+    lines = term_lines(runner.feed_stream(spark, table_path(data_dir, "feed"), max_files))
     counts = (lines.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", f"{minutes} minutes"), "term").agg(F.count("*").alias("n")))
     out = os.path.join(work_dir, "windows")

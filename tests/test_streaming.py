@@ -1,3 +1,4 @@
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -111,3 +112,33 @@ def test_two_consumers_share_one_table(spark, scratch_dir):
         run_consumer(spark, runner.topic_stream(spark, os.path.join(root, name)), table,
                      os.path.join(scratch_dir, f"con_{name}"), os.path.join(scratch_dir, "con_q"))
     assert sorted_rows(table.read()) == sorted_rows(stored_posts(golden_feed(spark)))
+
+
+def post_line(i, ms, text="covid news"):
+    # A feed line made up for the test.
+    return ('{"id_str":"%d","text":"%s","in_reply_to_status_id":null,"entities":{"hashtags":[]},'
+            '"user":{"screen_name":"u"},"timestamp_ms":"%d","lang":"en"}' % (i, text, ms))
+
+
+def test_watermark_drops_lines_more_than_ten_minutes_late(spark, scratch_dir):
+    from postflow.streaming.aggregates import stream_late_dropping_counts
+    feed = os.path.join(scratch_dir, "data", "feed.parquet")
+    t0 = 1_772_323_200_000  # on a five-minute boundary
+    minute = 60_000
+    # Spark judges late input in a micro-batch against the watermark of the
+    # batch before, so the late lines arrive two deliveries after the line
+    # that sets the watermark (t0 + 60 min - 10 min = t0 + 50 min).
+    deliveries = [
+        [(1, post_line(1, t0)), (2, post_line(2, t0 + 60 * minute))],
+        [(3, post_line(3, t0 + 61 * minute))],
+        # 30 minutes behind the latest event: dropped; 5 minutes behind: kept.
+        [(4, post_line(4, t0 + 30 * minute)), (5, post_line(5, t0 + 55 * minute))],
+        [(6, post_line(6, t0 + 120 * minute))],
+    ]
+    for lines in deliveries:
+        land(spark, lines, feed)
+    out = stream_late_dropping_counts(spark, os.path.join(scratch_dir, "data"), max_files=1)
+    starts = {int(r.window_start.replace(tzinfo=datetime.timezone.utc).timestamp() * 1000): r.n
+              for r in out.collect() if r.term == "covid"}
+    assert starts.get(t0) == 1 and starts.get(t0 + 55 * minute) == 1
+    assert t0 + 30 * minute not in starts
