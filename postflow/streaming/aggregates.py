@@ -53,11 +53,11 @@ def _window_columns(counts: DataFrame, *keys) -> DataFrame:
 
 
 def stream_term_counts_by_window(spark: SparkSession, data_dir: str, work_dir: str = None,
-                                 minutes: int = 5) -> DataFrame:
+                                 minutes: int = 5, max_files: int = None) -> DataFrame:
     """Tracked-term mentions per five-minute event-time window, kept up to
     date as feed lines stream in; late lines still count."""
     work_dir = work_dir or run_dir(spark, "term_windows")
-    lines = term_lines(runner.feed_stream(spark, table_path(data_dir, "feed")))
+    lines = term_lines(runner.feed_stream(spark, table_path(data_dir, "feed"), max_files))
     counts = lines.groupBy(F.window("event_time", f"{minutes} minutes"), "term").agg(F.count("*").alias("n"))
     out = os.path.join(work_dir, "updates")
     runner.run(_window_columns(counts, "term"), os.path.join(work_dir, "checkpoint"),
@@ -96,14 +96,15 @@ FIRST_ARRIVAL = T.StructType([
 ])
 
 
-def stream_dedup_posts(spark: SparkSession, data_dir: str, work_dir: str = None) -> DataFrame:
+def stream_dedup_posts(spark: SparkSession, data_dir: str, work_dir: str = None,
+                       max_files: int = None) -> DataFrame:
     """First arrival (smallest seq) of every post id in the feed stream.
 
     The seen ids and their first line live in the query's state store; a
     later line with a known id changes nothing.
     """
     work_dir = work_dir or run_dir(spark, "dedup")
-    posts = FD.flatten(runner.feed_stream(spark, table_path(data_dir, "feed")))
+    posts = FD.flatten(runner.feed_stream(spark, table_path(data_dir, "feed"), max_files))
     first = posts.groupBy("id").agg(F.min(F.struct("seq", "text", "username", "timeStamp", "lang")).alias("f"))
     first = first.select("id", "f.*")
     out = os.path.join(work_dir, "updates")
@@ -116,10 +117,11 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str, work_dir: str = None)
 AUTHOR_COUNTS = T.StructType([T.StructField("username", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def stream_author_counts(spark: SparkSession, data_dir: str, work_dir: str = None) -> DataFrame:
+def stream_author_counts(spark: SparkSession, data_dir: str, work_dir: str = None,
+                         max_files: int = None) -> DataFrame:
     """Running count of published messages per author."""
     work_dir = work_dir or run_dir(spark, "author_counts")
-    posts = published_posts(runner.feed_stream(spark, table_path(data_dir, "feed")))
+    posts = published_posts(runner.feed_stream(spark, table_path(data_dir, "feed"), max_files))
     counts = posts.groupBy("username").agg(F.count("*").alias("n"))
     out = os.path.join(work_dir, "updates")
     runner.run(counts, os.path.join(work_dir, "checkpoint"), batch_fn=_updates_to(out), output_mode="update")
@@ -132,10 +134,11 @@ WINDOW_TAG_COUNTS = T.StructType([
 ])
 
 
-def stream_hashtag_sliding_windows(spark: SparkSession, data_dir: str, work_dir: str = None) -> DataFrame:
+def stream_hashtag_sliding_windows(spark: SparkSession, data_dir: str, work_dir: str = None,
+                                   max_files: int = None) -> DataFrame:
     """Hashtags of published posts in one-hour windows sliding every 15 minutes."""
     work_dir = work_dir or run_dir(spark, "tag_windows")
-    posts = _event_time(published_posts(runner.feed_stream(spark, table_path(data_dir, "feed"))))
+    posts = _event_time(published_posts(runner.feed_stream(spark, table_path(data_dir, "feed"), max_files)))
     tags = posts.select("event_time", F.explode(F.array_distinct(F.transform("hashTags", F.lower))).alias("tag"))
     counts = tags.where(F.col("tag").isNotNull())\
         .groupBy(F.window("event_time", "1 hour", "15 minutes"), "tag").agg(F.count("*").alias("n"))
@@ -163,7 +166,8 @@ def _monitor_batch(batch: DataFrame, batch_id, quarantine: str, partials: str) -
         rejects.unpersist()
 
 
-def stream_reject_monitor(spark: SparkSession, data_dir: str, work_dir: str = None) -> DataFrame:
+def stream_reject_monitor(spark: SparkSession, data_dir: str, work_dir: str = None,
+                          max_files: int = None) -> DataFrame:
     """Rejected feed lines per reason and UTC arrival hour, while streaming.
 
     Each micro-batch quarantines its rejected lines and writes its own
@@ -172,7 +176,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str, work_dir: str = No
     """
     work_dir = work_dir or run_dir(spark, "reject_monitor")
     partials = os.path.join(work_dir, "partials")
-    runner.run(runner.feed_stream(spark, table_path(data_dir, "feed")), os.path.join(work_dir, "checkpoint"),
+    runner.run(runner.feed_stream(spark, table_path(data_dir, "feed"), max_files), os.path.join(work_dir, "checkpoint"),
                batch_fn=lambda df, bid: _monitor_batch(df, bid, os.path.join(work_dir, "quarantine"), partials))
     rows = runner.read_batches(spark, partials, REJECT_COUNTS)
     return rows.groupBy("window_start", "reason").agg(F.sum("n").cast("bigint").alias("n"))
@@ -184,14 +188,15 @@ TOPIC_LANG_COUNTS = T.StructType([
 ])
 
 
-def stream_topic_languages_by_hour(spark: SparkSession, data_dir: str, work_dir: str = None) -> DataFrame:
+def stream_topic_languages_by_hour(spark: SparkSession, data_dir: str, work_dir: str = None,
+                                   max_files: int = None) -> DataFrame:
     """Decoded topic messages per publication hour and language tag.
 
     A message that landed twice (same partition and offset) counts once;
     the seen coordinates are kept in the query's state.
     """
     work_dir = work_dir or run_dir(spark, "topic_languages")
-    topic = runner.topic_log_stream(spark, table_path(data_dir, "topic_log"))
+    topic = runner.topic_log_stream(spark, table_path(data_dir, "topic_log"), max_files)
     decoded = TP.decode(topic.dropDuplicates(["partition", "offset"])).where(F.col("ok"))
     counts = decoded.groupBy(F.window("published_at", "1 hour"), "lang").agg(F.count("*").alias("n"))
     counts = counts.select(F.col("window.start").alias("window_start"), "lang", "n")
@@ -237,7 +242,8 @@ def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: int = 3
                       TM.ms_to_timestamp(F.col("last") + F.lit(gap_ms)).alias("session_end"), "n")
 
 
-def stream_author_sessions(spark: SparkSession, data_dir: str, work_dir: str = None) -> DataFrame:
+def stream_author_sessions(spark: SparkSession, data_dir: str, work_dir: str = None,
+                           max_files: int = None) -> DataFrame:
     """Sessions of published posts per author, split by 30 minutes of silence.
 
     The stream appends each published row's author and event time to a log;
@@ -245,7 +251,7 @@ def stream_author_sessions(spark: SparkSession, data_dir: str, work_dir: str = N
     lateness do not matter.
     """
     work_dir = work_dir or run_dir(spark, "author_sessions")
-    posts = published_posts(runner.feed_stream(spark, table_path(data_dir, "feed")))
+    posts = published_posts(runner.feed_stream(spark, table_path(data_dir, "feed"), max_files))
     rows = posts.select("seq", "username", TM.epoch_ms(F.col("timeStamp")).alias("ms"))
     log = os.path.join(work_dir, "published")
     runner.run(rows, os.path.join(work_dir, "checkpoint"), batch_fn=_updates_to(log))

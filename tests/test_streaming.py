@@ -1,6 +1,7 @@
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from postflow import schemas
@@ -142,3 +143,27 @@ def test_watermark_drops_lines_more_than_ten_minutes_late(spark, scratch_dir):
               for r in out.collect() if r.term == "covid"}
     assert starts.get(t0) == 1 and starts.get(t0 + 55 * minute) == 1
     assert t0 + 30 * minute not in starts
+
+
+STREAM_JOBS = ["stream_term_counts_by_window", "stream_dedup_posts", "stream_author_counts",
+               "stream_hashtag_sliding_windows", "stream_reject_monitor", "stream_author_sessions"]
+
+
+@pytest.mark.parametrize("job_name", STREAM_JOBS)
+def test_stream_results_do_not_depend_on_batch_boundaries(spark, scratch_dir, job_name):
+    from postflow.streaming import aggregates
+    job = getattr(aggregates, job_name)
+    lines = numbered(GOLDEN)
+    cuts = [lines[:5], lines[5:10], lines[10:]]
+
+    def run_on(deliveries, name, max_files=None):
+        data = os.path.join(scratch_dir, name)
+        for part in deliveries:
+            land(spark, part, os.path.join(data, "feed.parquet"))
+        rows = job(spark, data, work_dir=os.path.join(scratch_dir, name + "_work"), max_files=max_files).collect()
+        return sorted(map(tuple, rows), key=repr)
+
+    whole = run_on([lines], "whole")
+    assert whole
+    assert run_on(cuts, "cut", max_files=1) == whole
+    assert run_on(list(reversed(cuts)), "reversed", max_files=1) == whole
