@@ -6,7 +6,7 @@ lost executors.  Joins keyed by a hot node (a thread root, a big component)
 are skewed on one side only; adaptive execution splits those partitions.
 """
 
-import math
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,66 +27,62 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
     """Follow parent links to the root of every chain by pointer jumping.
 
     `nodes` has `id` and `parent` (NULL for a root; the parent must be a
-    present id).  Returns id, root_id and depth (steps to the root).  Each
-    round doubles the distance a pointer covers, so a chain of length L
-    needs about log2(L) rounds.  Nodes on a cycle never reach a root and
-    get NULL.
+    present id).  Returns id, root_id and depth (steps to the root).  Only
+    nodes with a parent take part in the rounds.  Each round doubles the
+    distance a pointer covers, so a chain of length L needs about log2(L)
+    rounds.  Nodes on a cycle, or leading to one, never reach a root: once a
+    round finishes no further node, those left get NULL.
     """
-    state = nodes.select(
-        "id",
-        F.coalesce(F.col("parent"), F.col("id")).alias("anc"),
-        F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("depth"),
-        F.col("parent").isNull().alias("at_root"),
-    )
-    state = _cut(state)
-    total = state.count()
-    for _ in range(int(math.log2(max(total, 1))) + 2):
-        if state.where(~F.col("at_root")).limit(1).count() == 0:
-            break
-        t = state.select(F.col("id").alias("anc"), F.col("anc").alias("t_anc"),
-                         F.col("depth").alias("t_depth"), F.col("at_root").alias("t_root"))
-        s = state.join(t, "anc", "left")
-        state = _cut(s.select(
-            "id",
-            F.when(F.col("at_root"), F.col("anc")).otherwise(F.col("t_anc")).alias("anc"),
-            F.when(F.col("at_root"), F.col("depth")).otherwise(F.col("depth") + F.col("t_depth")).alias("depth"),
-            (F.col("at_root") | F.col("t_root")).alias("at_root"),
-        ))
-    return state.select(
+    roots = nodes.where(F.col("parent").isNull()).select(
+        "id", F.col("id").alias("root_id"), F.lit(0).cast("int").alias("depth"))
+    linked = nodes.where(F.col("parent").isNotNull())
+    inner = linked.select(F.col("id").alias("parent"), F.lit(False).alias("_root"))
+    state = _cut(linked.join(inner, "parent", "left").select(
+        "id", F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("depth"),
+        F.coalesce("_root", F.lit(True)).alias("at_root")))
+    total, finished, before = state.count(), state.where("at_root").count(), -1
+    while before < finished < total:
+        onward = state.select(F.col("id").alias("anc"), F.col("anc").alias("t_anc"),
+                              F.col("depth").alias("t_depth"), F.col("at_root").alias("t_root"))
+        # A root is no node of `state`, so whoever has reached one stays as it is.
+        state = _cut(state.join(onward, "anc", "left").select(
+            "id", F.coalesce("t_anc", "anc").alias("anc"),
+            (F.col("depth") + F.coalesce("t_depth", F.lit(0))).alias("depth"),
+            F.coalesce("t_root", "at_root").alias("at_root")))
+        before, finished = finished, state.where("at_root").count()
+    return roots.unionByName(state.select(
         "id",
         F.when(F.col("at_root"), F.col("anc")).alias("root_id"),
         F.when(F.col("at_root"), F.col("depth")).cast("int").alias("depth"),
-    )
+    ))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     `nodes` has `node`; `edges` has `src` and `dst`, read as undirected.
-    Each round takes the smallest label among a node and its neighbours,
-    then shortcuts each label to its own label, which shortens long paths
-    quickly.  Ends when no label changes.
+    Edges are redrawn until each component is a star around its smallest
+    node: first every node ties its greater neighbours to the smallest node it
+    knows, then its smaller ones.  The number of rounds grows with the
+    logarithm of the graph, for long paths too.
     """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = best.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"))
-        jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node")\
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    stars = _cut(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    drawn = None
+    while drawn != (now := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()):
+        drawn = now
+        both = stars.select(F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))))
+        least = both.groupBy("src").agg(F.min("dst").alias("low"))
+        wide = both.join(least, "src").where("dst > src").select(
+            F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct()
+        least = wide.groupBy("src").agg(F.min("dst").alias("low"))
+        stars = _cut(wide.join(least, "src").select(F.explode(F.array("src", "dst")).alias("src"), F.col("low").alias("dst"))
+                     .where("src != dst").distinct())
+    return nodes.select("node").distinct().join(stars.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("label"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200,
-             cut_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, cut_every: int = 5) -> DataFrame:
     """Weighted PageRank by power iteration.
 
     `edges` has `src`, `dst` and `weight`.  A node's score is split over its
@@ -110,7 +106,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     shares = _cut(shares.repartition(parts, "src"))
     scores = _cut(nodes.select("node", "dangling", F.lit(1.0 / n).alias("score")).repartition(parts, "node"))
     dangling = scores.where(F.col("dangling")).agg(F.sum("score")).first()[0] or 0.0
-    for i in range(max_rounds):
+    for i in itertools.count():
         base = (1.0 - damping) / n + damping * dangling / n
         inflow = shares.join(scores.select(F.col("node").alias("src"), "score"), "src")\
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))

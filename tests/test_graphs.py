@@ -145,3 +145,20 @@ def test_author_rank_matches_power_iteration_on_feed(spark):
     assert max(abs(r.score - want[r.username]) for r in got) < 1e-9
     ordered = sorted(want, key=lambda u: (-want[u], u.encode()))
     assert [r.username for r in sorted(got, key=lambda r: r["rank"])][:20] == ordered[:20]
+
+
+def test_a_long_path_is_one_component(spark):
+    """A single path of 450 nodes, named so that neighbours are far apart in order."""
+    names = [f"n{i * 191 % 450:03d}" for i in range(450)]
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string")
+    got = connected_components(nodes, edges).collect()
+    assert len(got) == 450 and {r.label for r in got} == {"n000"}
+
+
+def test_chains_next_to_a_cycle_are_finished(spark):
+    """A chain of 100 posts ends at its root; a cycle and the post that leads into it have none."""
+    nodes = [("c0", None)] + [(f"c{i}", f"c{i - 1}") for i in range(1, 100)]
+    nodes += [("x", "y"), ("y", "z"), ("z", "x"), ("w", "x")]
+    got = {r.id: (r.root_id, r.depth) for r in chain_roots(spark.createDataFrame(nodes, "id string, parent string")).collect()}
+    assert got == {**{f"c{i}": ("c0", i) for i in range(100)}, **dict.fromkeys("xyzw", (None, None))}
