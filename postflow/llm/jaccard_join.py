@@ -210,12 +210,15 @@ def _links(sets: DataFrame, similarity: int) -> DataFrame:
     parts = connected_components(sets.select("node"), found.toDF("src", "dst")).checkpoint()
     placed = heads.join(parts, "node")
     split = placed.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = placed.join(split.select("element"), "element").checkpoint()
+    apart = placed.join(split.select("element"), "element").join(sets.select("node", "second"), "node").checkpoint()
     left, right = (apart.select("element", *(F.col(c).alias(f"{side}{end}") for c, end in
-                                             (("node", ""), ("n", "_n"), ("shared", "_shared"), ("label", "_label"))))
+                                             (("node", ""), ("n", "_n"), ("shared", "_shared"), ("label", "_label"),
+                                              ("second", "_second"))))
                    for side in "ab")
-    across = (left.join(right, "element").where((F.col("a_label") < F.col("b_label")) & _may_match(similarity))
-              .select("a", "b").distinct())
+    # Of all the elements that two heads share, only the smallest makes a pair.
+    once = F.col("element") == F.array_min(F.array_intersect("a_second", "b_second"))
+    across = (left.join(right, "element").where((F.col("a_label") < F.col("b_label")) & _may_match(similarity) & once)
+              .select("a", "b"))
     return found.union(_alike(across, sets, similarity))
 
 
@@ -256,6 +259,13 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
+    """The rows without those of which a near copy with a smaller id exists; takes the options of `near_copies`."""
+    spare = near_copies(documents, **options).where("doc_id != component_id").select("doc_id").distinct().checkpoint()
+    doc_id = options.get("doc_id", "doc_id")
+    return documents.join(_limited(spare.toDF(doc_id)), doc_id, "left_anti")
+
+
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are copies of each other but for small changes."""
     return near_copies(spark.read.parquet(table_path(data_dir, "documents")))
