@@ -39,6 +39,8 @@ SIMILARITY = 85
 BROADCAST_ROWS = 1_000_000
 #: Elements that one task compares at once in the first step.
 BUCKET_ELEMENTS = 2_000_000
+#: Elements by which repeated candidate pairs are recognised early.
+LEAD = 8
 
 _ORDERS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5851F42D4C957F2D))
 
@@ -210,15 +212,16 @@ def _links(sets: DataFrame, similarity: int) -> DataFrame:
     parts = connected_components(sets.select("node"), found.toDF("src", "dst")).checkpoint()
     placed = heads.join(parts, "node")
     split = placed.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = placed.join(split.select("element"), "element").join(sets.select("node", "second"), "node").checkpoint()
+    apart = placed.join(split.select("element"), "element").join(
+        sets.select("node", F.slice("second", 1, LEAD).alias("lead")), "node").checkpoint()
     left, right = (apart.select("element", *(F.col(c).alias(f"{side}{end}") for c, end in
                                              (("node", ""), ("n", "_n"), ("shared", "_shared"), ("label", "_label"),
-                                              ("second", "_second"))))
+                                              ("lead", "_lead"))))
                    for side in "ab")
-    # Of all the elements that two heads share, only the smallest makes a pair.
-    once = F.col("element") == F.array_min(F.array_intersect("a_second", "b_second"))
+    # Similar sets share many elements; a pair is made from one of those that lead both heads, if there are any.
+    once = F.col("element") == F.coalesce(F.array_min(F.array_intersect("a_lead", "b_lead")), "element")
     across = (left.join(right, "element").where((F.col("a_label") < F.col("b_label")) & _may_match(similarity) & once)
-              .select("a", "b"))
+              .select("a", "b").distinct())
     return found.union(_alike(across, sets, similarity))
 
 
