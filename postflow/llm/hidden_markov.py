@@ -27,16 +27,18 @@ from postflow.llm.columns import text_column
 from postflow.sources.tables import table_path
 from postflow.sources.workspace import run_dir
 
-STATES = 6
+STATES = 5
 #: Passes of Baum-Welch over a share of the blocks to start from, and then over all of them.
-FIRST_PASSES, PASSES = 12, 2
+FIRST_PASSES, PASSES = 10, 1
 FIRST_SHARE = 16
 #: Words with at least this share of all words are classes of their own, so there are at most as many as its inverse.
 FREQUENT = 1 / 4000
 ENDINGS = 2048
 FOLDS, HELD_OUT_FOLD = 7, 2
 #: Vocabulary entries that one task sums at once.
-RANGE_ENTRIES = 2_000_000
+RANGE_ENTRIES = 500_000
+#: Bytes of text in a block; one text is never divided.
+BLOCK_BYTES = 6 << 20
 #: Words that are recursed over at once.
 STEP_WORDS = 300_000
 END = np.uint64(1)
@@ -67,7 +69,7 @@ def _blocks(documents: DataFrame) -> DataFrame:
     """Blocks of documents as numbers in a sorted vocabulary, with each entry's count in training texts and ending."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words.blocks(batch.column("text"), words.SPACED, block_bytes=16 << 20):
+            for block in words.blocks(batch.column("text"), words.SPACED, block_bytes=BLOCK_BYTES):
                 rows = slice(block.first, block.first + block.texts)
                 held = batch.column("held_out").to_numpy(zero_copy_only=False)[rows]
                 hashes = np.insert(np.maximum(block.hashes, 2), block.bounds[1:], END)
@@ -82,17 +84,21 @@ def _blocks(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column("doc_id").slice(block.first, block.texts).to_pylist()], pa.list_(pa.int64())),
                      pa.array([held.tolist()], pa.list_(pa.bool_())), pa.array([len(known)], pa.int64()),
+                     pa.array([int(learnt.sum())], pa.int64()),
                      *(pa.array([v.tobytes()], pa.binary()) for v in values)],
-                    names=["ids", "held", "entries", "hashes", "counts", "endings", "numbers", "bounds"])
+                    names=["ids", "held", "entries", "learnt", "hashes", "counts", "endings", "numbers", "bounds"])
 
-    return documents.mapInArrow(encode, "ids array<long>, held array<boolean>, entries long, hashes binary, counts binary, "
-                                        "endings binary, numbers binary, bounds binary")
+    return documents.mapInArrow(encode, "ids array<long>, held array<boolean>, entries long, learnt long, hashes binary, "
+                                        "counts binary, endings binary, numbers binary, bounds binary")
 
 
-def _totals(blocks: DataFrame) -> tuple[DataFrame, int, int]:
-    """For each block the training counts of its words in all blocks; also the number of words and of distinct ones."""
-    entries = blocks.agg(F.sum("entries")).first()[0] or 0
-    ranges = max(1, -(-entries // RANGE_ENTRIES))
+def _totals(blocks: DataFrame) -> tuple[DataFrame, int, int, np.ndarray]:
+    """For each block the training counts of its words in all blocks.
+
+    Also the number of training words and of distinct ones, and the hashes of frequent words in order.
+    """
+    sizes = blocks.agg(F.sum("entries"), F.sum("learnt")).first()
+    ranges, size = max(1, -(-(sizes[0] or 0) // RANGE_ENTRIES)), sizes[1] or 0
 
     def deal(batches):
         for batch in batches:
@@ -116,17 +122,43 @@ def _totals(blocks: DataFrame) -> tuple[DataFrame, int, int]:
         n = table.num_rows
         return pa.table({"block": table["block"], "range": table["range"],
                          "totals": pa.array([x.tobytes() for x in back], pa.binary()),
-                         "words": pa.array([int(total.sum())] + [0] * (n - 1)),
+                         "often": pa.array([known[total >= max(1, size * FREQUENT)].tobytes()] + [b""] * (n - 1), pa.binary()),
                          "distinct": pa.array([int((total > 0).sum())] + [0] * (n - 1))})
 
     dealt = blocks.select("block", "hashes", "counts").mapInArrow(
         deal, "block string, range int, hashes binary, counts binary")
     summed = dealt.groupBy("range").applyInArrow(
-        add, "block string, range int, totals binary, words long, distinct long").checkpoint()
-    size = summed.agg(F.sum("words"), F.sum("distinct")).first()
+        add, "block string, range int, totals binary, often binary, distinct long").checkpoint()
+    distinct = summed.agg(F.sum("distinct")).first()[0] or 0
+    often = b"".join(r["often"] for r in summed.where("length(often) > 0").select("often").collect())
+    frequent = np.sort(np.frombuffer(often or END.tobytes(), dtype=np.uint64))
     whole = (summed.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "totals"))).alias("parts"))
              .select("block", F.col("parts.totals").alias("totals")))
-    return whole, size[0] or 0, size[1] or 0
+    return whole, size, distinct, frequent
+
+
+def _classed(blocks: DataFrame, size: int, distinct: int, frequent: np.ndarray) -> DataFrame:
+    """Blocks of documents as classes of words, with each text's number of known words and its words' own probability."""
+    shared = blocks.sparkSession.sparkContext.broadcast(frequent)
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                totals = np.frombuffer(b"".join(row["totals"]), np.int64)
+                numbers, bounds = np.frombuffer(row["numbers"], np.uint32), np.frombuffer(row["bounds"], np.int64)
+                classes = _classes(np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["endings"], np.uint16),
+                                   totals, shared.value).astype(np.uint16)
+                own = np.log10((totals + 1) / (size + distinct + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["ids"]], pa.list_(pa.int64())), pa.array([row["held"]], pa.list_(pa.bool_())),
+                     pa.array([classes[numbers].tobytes()], pa.binary()), pa.array([row["bounds"]], pa.binary()),
+                     pa.array([np.add.reduceat((totals > 0)[numbers].astype(np.int64), bounds[:-1]).tolist()]),
+                     pa.array([np.add.reduceat(own[numbers], bounds[:-1]).tolist()])],
+                    names=["ids", "held", "classes", "bounds", "known", "base"])
+
+    return blocks.mapInArrow(classify, "ids array<long>, held array<boolean>, classes binary, bounds binary, "
+                                       "known array<long>, base array<double>")
 
 
 def _classes(hashes: np.ndarray, endings: np.ndarray, totals: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -202,12 +234,11 @@ def _updated(start: np.ndarray, change: np.ndarray, shown: np.ndarray, shares: n
     return Model((start + 0.1) / (start + 0.1).sum(), change / change.sum(axis=1, keepdims=True), lift)
 
 
-def _read(row: dict, frequent: np.ndarray) -> tuple[Texts, np.ndarray, np.ndarray]:
-    """A block's texts, each entry's total and each word's number."""
-    totals = np.frombuffer(b"".join(row["totals"]), np.int64)
-    numbers = np.frombuffer(row["numbers"], np.uint32)
-    classes = _classes(np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["endings"], np.uint16), totals, frequent)
-    return Texts(classes[numbers], np.frombuffer(row["bounds"], np.int64)), totals, numbers
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[dict, Texts]]:
+    """One block after the other."""
+    for i in range(batch.num_rows):
+        row = batch.slice(i, 1).to_pylist()[0]
+        yield row, Texts(np.frombuffer(row["classes"], np.uint16), np.frombuffer(row["bounds"], np.int64))
 
 
 def _training(texts: Texts, held: list[bool]) -> Texts:
@@ -216,7 +247,7 @@ def _training(texts: Texts, held: list[bool]) -> Texts:
     return Texts(texts.classes[np.repeat(kept, lengths)], np.r_[0, np.cumsum(lengths[kept])])
 
 
-def train(blocks: DataFrame, frequent: np.ndarray, shares: np.ndarray, states: int = STATES) -> Model:
+def train(blocks: DataFrame, shares: np.ndarray, states: int = STATES) -> Model:
     """Baum-Welch over all training texts, from a start that a share of the blocks gives."""
     rng = np.random.default_rng(7)
     noise = shares[:, None] * rng.gamma(2.0, 0.5, (len(shares), states)) * 1e4
@@ -224,14 +255,13 @@ def train(blocks: DataFrame, frequent: np.ndarray, shares: np.ndarray, states: i
     context = blocks.sparkSession.sparkContext
 
     def one_pass(part: DataFrame, model: Model) -> Model:
-        shared = context.broadcast((model, frequent))
+        shared = context.broadcast(model)
 
         def count(batches):
-            model, frequent = shared.value
-            sums = [np.zeros_like(x) for x in model]
+            sums = [np.zeros_like(x) for x in shared.value]
             for batch in batches:
-                for row in batch.to_pylist():
-                    found = expected_counts(model, _training(_read(row, frequent)[0], row["held"]))
+                for row, texts in _texts(batch):
+                    found = expected_counts(shared.value, _training(texts, row["held"]))
                     for total, own in zip(sums, found, strict=True):
                         total += own
             flat = np.concatenate([x.ravel() for x in sums])
@@ -239,12 +269,12 @@ def train(blocks: DataFrame, frequent: np.ndarray, shares: np.ndarray, states: i
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(flat[at])], names=["at", "n"])
 
         total = np.zeros(sum(x.size for x in model))
-        for row in part.mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        for row in part.select("held", "classes", "bounds").mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).collect():
             total[row["at"]] = row["n"]
         start, change, shown = np.split(total, np.cumsum([model.start.size, model.change.size]))
         return _updated(start, change.reshape(states, states), shown.reshape(-1, states), shares)
 
-    some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(FIRST_SHARE)) == 0)
+    some = blocks.where(F.pmod(F.xxhash64("bounds"), F.lit(FIRST_SHARE)) == 0)
     some = some if some.limit(1).count() else blocks
     for _ in range(FIRST_PASSES):
         model = one_pass(some, model)
@@ -253,38 +283,22 @@ def train(blocks: DataFrame, frequent: np.ndarray, shares: np.ndarray, states: i
     return model
 
 
-def _class_shares(blocks: DataFrame, size: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of frequent words, in order, and the share of each class among training words."""
-    limit = max(1, size * FREQUENT)
-
-    def often(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                totals = np.frombuffer(b"".join(row["totals"]), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(row["hashes"], np.uint64)[totals >= limit].view(np.int64))], names=["hash"])
-
-    found = blocks.select("hashes", "totals").mapInArrow(often, "hash long").distinct().collect()
-    frequent = np.unique(np.array([r["hash"] for r in found] or [1], dtype=np.int64).view(np.uint64))
-    shared = blocks.sparkSession.sparkContext.broadcast(frequent)
-
+def _class_shares(blocks: DataFrame, classes: int) -> np.ndarray:
+    """The share of each class among training words; unknown words count as one."""
     def shares(batches):
-        total = np.zeros(len(shared.value) + ENDINGS + 1)
+        total = np.zeros(classes, dtype=np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
-                totals = np.frombuffer(b"".join(row["totals"]), np.int64)
-                classes = _classes(np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["endings"], np.uint16),
-                                   totals, shared.value)
-                total += np.bincount(classes, np.frombuffer(row["counts"], np.uint32), minlength=len(total))
+            for row, texts in _texts(batch):
+                total += np.bincount(_training(texts, row["held"]).classes, minlength=classes)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
 
-    out = np.zeros(len(frequent) + ENDINGS + 1)
-    counted = blocks.select("hashes", "endings", "totals", "counts").mapInArrow(shares, "at long, n double")
+    out = np.zeros(classes)
+    counted = blocks.select("held", "classes", "bounds").mapInArrow(shares, "at long, n long")
     for row in counted.groupBy("at").agg(F.sum("n").alias("n")).collect():
         out[row["at"]] = row["n"]
     out[-1] = 1
-    return frequent, out / out.sum()
+    return out / out.sum()
 
 
 def score_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", states: int = STATES) -> DataFrame:
@@ -303,27 +317,21 @@ def score_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     folder = run_dir(spark, "language-model")
     _blocks(rows).withColumn("block", F.uuid()).write.parquet(os.path.join(folder, "blocks"))
     plain = spark.read.parquet(os.path.join(folder, "blocks"))
-    totals, size, distinct = _totals(plain)
-    plain.join(totals, "block").write.parquet(os.path.join(folder, "counted"))
-    blocks = spark.read.parquet(os.path.join(folder, "counted"))
-    frequent, shares = _class_shares(blocks, size, distinct)
-    shared = spark.sparkContext.broadcast((train(blocks, frequent, shares, states), frequent))
+    totals, size, distinct, frequent = _totals(plain)
+    _classed(plain.join(totals, "block"), size, distinct, frequent).write.parquet(os.path.join(folder, "classes"))
+    blocks = spark.read.parquet(os.path.join(folder, "classes"))
+    shared = spark.sparkContext.broadcast(train(blocks, _class_shares(blocks, len(frequent) + ENDINGS + 1), states))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent = shared.value
         for batch in batches:
-            for row in batch.to_pylist():
-                texts, totals, numbers = _read(row, frequent)
-                gains = np.zeros(len(row["ids"]))
+            for row, texts in _texts(batch):
+                gains, base = np.zeros(len(row["ids"])), np.array(row["base"])
                 for rows, lengths in _batches(texts):
-                    gains[rows] = _forward(model, texts, rows, lengths, keep=False)[0]
-                own = np.log10((totals + 1) / (size + distinct + 1))[numbers]
-                base = np.add.reduceat(own, texts.bounds[:-1])
-                known = np.add.reduceat((totals > 0)[numbers].astype(np.int64), texts.bounds[:-1])
+                    gains[rows] = _forward(shared.value, texts, rows, lengths, keep=False)[0]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["ids"], pa.int64()), pa.array(row["held"], pa.bool_()),
-                     pa.array(np.diff(texts.bounds)), pa.array(known), pa.array([size] * len(base), pa.int64()),
-                     pa.array(base), pa.array(base + gains)],
+                     pa.array(np.diff(texts.bounds)), pa.array(row["known"], pa.int64()),
+                     pa.array([size] * len(base), pa.int64()), pa.array(base), pa.array(base + gains)],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return blocks.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "

@@ -38,7 +38,7 @@ SIMILARITY = 85
 #: A table of keys is broadcast up to this many rows, some tens of megabytes; larger ones are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 #: Elements that one task compares at once in the first step.
-BUCKET_ELEMENTS = 2_000_000
+BUCKET_ELEMENTS = 500_000
 #: Elements by which repeated candidate pairs are recognised early.
 LEAD = 8
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _WINDOW_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
