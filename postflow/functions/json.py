@@ -32,31 +32,26 @@ def wrapped_parse(value: Column) -> Column:
 
 def object_of(wrapped: Column, value: Column) -> Column:
     """The object parsed by `wrapped_parse`, or NULL unless `value` is
-    exactly one JSON object (see `json_object`)."""
+    exactly one JSON object.
+
+    The parser stops after the first complete value, so `value` may close the
+    array early and go on: `{},0] more`.  No text can do that both in an
+    array and as the member of an object, so it must parse as either.
+    Repeated keys, a leading byte-order mark, cut-off text and anything but
+    surrounding JSON white space make a parse fail.
+    """
     one_element = (
         F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
     is_object = F.regexp_like(value, F.lit(r"^[ \t\n\r]*\{"))
-    return F.when(one_element & is_object, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(is_object & one_element & member, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_object(value: Column) -> Column:
-    """The variant of `value` when it is exactly one JSON object, else NULL.
-
-    The parser stops after the first complete value, so the text is wrapped
-    as `[value,0]`: only when the array holds exactly two elements did the
-    parser consume all of `value` as one element.  Repeated keys, a leading
-    byte-order mark, cut-off text and anything but surrounding JSON white
-    space make the parse fail.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
-    one_element = (
-        F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    is_object = F.regexp_like(value, F.lit(r"^[ \t\n\r]*\{"))
-    return F.when(one_element & is_object, F.try_variant_get(wrapped, "$[0]", "variant"))
+    """The variant of `value` when it is exactly one JSON object, else NULL."""
+    return object_of(wrapped_parse(value), value)
 
 
 def variant_type(obj: Column, path: str) -> Column:
@@ -123,6 +118,5 @@ def entity_json(obj: Column, path: str) -> Column:
 
 def tag_text(element: Column) -> Column:
     """A hashtag list element: JSON text of an entity becomes its `text`."""
-    parsed = F.try_parse_json(element)
-    entity = F.regexp_like(element, F.lit(r"^[ \t\n\r]*\{")) & parsed.isNotNull()
-    return F.when(entity, F.try_variant_get(parsed, "$.text", "string")).otherwise(element)
+    entity = json_object(element)
+    return F.when(entity.isNotNull(), F.try_variant_get(entity, "$.text", "string")).otherwise(element)

@@ -65,8 +65,8 @@ def retweet_source(text: Column) -> Column:
 
 def mentions(text: Column) -> Column:
     """Names mentioned with @ in a post, skipping a leading `RT @name`."""
-    body = F.when(text.startswith(RETWEET_PREFIX), F.regexp_replace(text, r"^RT @[A-Za-z0-9_]*", ""))\
-        .otherwise(text)
+    # The name itself stays, so that an at-sign right behind it still follows a letter.
+    body = F.regexp_replace(text, r"^RT @([A-Za-z0-9_]*)", "$1")
     return F.regexp_extract_all(body, F.lit(r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"), F.lit(1))
 
 

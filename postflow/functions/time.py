@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+#: First and last millisecond of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def epoch_ms(ts_text: Column) -> Column:
-    """Epoch milliseconds from a numeric string; NULL when it is not one."""
-    return ts_text.try_cast("bigint")
+    """Epoch milliseconds from a numeric string; NULL when it is not one or lies outside the years 1 to 9999."""
+    ms = ts_text.try_cast("bigint")
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
 
 
 def ms_to_timestamp(ms: Column) -> Column:

@@ -105,20 +105,24 @@ def stored_posts(feed: DataFrame, terms=X.DEFAULT_TERMS, lang: str = "en", with_
 
 
 def feed_to_table(spark: SparkSession, data_dir: str, table_path: str = None,
-                  terms=X.DEFAULT_TERMS, lang: str = "en", batch_id: str = "feed") -> DataFrame:
+                  terms=X.DEFAULT_TERMS, lang: str = "en", batch_id: str = None) -> DataFrame:
     """Build the keyed post table from raw feed lines and return its rows.
 
     Each line is parsed once.  Rejected lines go to `<table>/quarantine`;
-    kept posts are upserted as batch `batch_id`, so a rerun over the same
-    input rewrites that batch and leaves the table unchanged.
+    kept posts are upserted as batch `batch_id`, by default named for the
+    positions that the feed covers.  So a rerun over the same input rewrites
+    its batch and leaves the table unchanged, and another feed adds to it.
     """
     feed = read_feed(spark, data_dir)
+    if batch_id is None:
+        batch_id = "feed-{}-{}".format(*feed.agg(F.min("seq"), F.max("seq")).first())
     table_path = table_path or run_dir(spark, "post_table")
     # One parse of the feed: rejected and kept lines are written once, split
     # by kind; the quarantine is the rejected part, the upsert reads the rest.
     staged = os.path.join(table_path, "staging", f"batch={batch_id}")
-    FD.triage(feed, terms, lang).write.mode("overwrite").partitionBy("kind").parquet(staged)
-    kinds = spark.read.parquet(staged)
+    sorted_lines = FD.triage(feed, terms, lang)
+    sorted_lines.write.mode("overwrite").partitionBy("kind").parquet(staged)
+    kinds = spark.read.schema(sorted_lines.schema).parquet(staged)
     write_quarantine(kinds.where(F.col("kind") == "rejected").select("seq", "value", "reason"),
                      os.path.join(table_path, "quarantine"), batch_id)
     table = KeyedPostTable(spark, table_path)

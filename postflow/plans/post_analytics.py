@@ -170,6 +170,16 @@ def reply_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("id", "parent_id", delay.alias("delay_ms"))
 
 
+def reply_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast posts of each UTC hour are answered: number of replies, median and 90th-percentile delay."""
+    found = replies_with_parents(_latest(spark, data_dir)).where(F.col("parent_found"))
+    asked = TM.epoch_ms(F.col("parent_timeStamp"))
+    delays = found.select(TM.utc_hour_start(asked).alias("hour"), (TM.epoch_ms(F.col("timeStamp")) - asked).alias("delay"))
+    return (delays.where("hour is not null and delay is not null").groupBy("hour")
+            .agg(F.count("*").alias("n_replies"), F.percentile("delay", F.lit(0.5)).alias("median_ms"),
+                 F.percentile("delay", F.lit(0.9)).alias("p90_ms")))
+
+
 def mentioned_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names mentioned with @ in stored posts, retweet prefixes left out."""
     posts = _stored(spark, data_dir)
@@ -245,42 +255,38 @@ def late_posts(spark: SparkSession, data_dir: str, threshold_ms: int = 3_600_000
 def export_posts_by_day(spark: SparkSession, data_dir: str, out_path: str = None) -> DataFrame:
     """Write stored posts partitioned by UTC event day; rows per partition.
 
-    Partitions are replaced on rerun (dynamic partition overwrite), never
-    appended to; the counts are read back from the written folders.
+    A rerun replaces the whole export, so no folder of a day without posts
+    stays; the counts are read back from the written folders.
     """
     out_path = out_path or os.path.join(run_dir(spark, "posts_by_day"), "posts")
     posts = _ms(_stored(spark, data_dir)).withColumn("day", TM.utc_day(F.col("_ms"))).drop("_ms")
     # Sorting within each task lets it write its days one after another; no
     # shuffle, and a busy day is still written by many tasks in parallel.
-    (posts.sortWithinPartitions("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (posts.sortWithinPartitions("day").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day").parquet(out_path))
-    written = spark.read.parquet(out_path)
+    written = spark.read.schema(posts.schema).parquet(out_path)
     return written.groupBy(F.col("day").cast("date").alias("day")).agg(F.count("*").alias("n"))
 
 
-# Largest term list that is broadcast to every task.
-MAX_BROADCAST_TERMS = 100_000
-
-
 def term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines and posts mentioning each active term of the term table.
 
     Terms come from data, so they are matched by a join rather than one
     pattern: a post can only mention a term when the term's first word is
-    one of the post's words.  Candidate (post, term) pairs from that join
-    are then checked with the whole-word rule.
+    one of the post's words; a term without letters or digits, such as an
+    emoji, is found by its first character.  Candidate (post, term) pairs
+    from that join are then checked with the whole-word rule.
     """
     terms = read_track_terms(spark, data_dir).where(F.col("active"))
-    terms = terms.select(F.lower(F.trim(F.col("term"))).alias("term")).where(F.col("term") != F.lit("")).distinct()
-    terms = terms.withColumn("first_word", F.element_at(X.word_tokens(F.col("term")), 1))
+    terms = terms.select(F.lower(F.regexp_replace("term", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")).alias("term")).where(F.col("term") != F.lit("")).distinct()
+    terms = terms.withColumn("first_word", F.coalesce(F.get(X.word_tokens(F.col("term")), F.lit(0)),
+                                                      F.substring("term", 1, 1)))
     posts = FD.flatten(read_feed(spark, data_dir)).select("seq", "id", F.lower("text").alias("lowered"))
-    words = posts.select("seq", "id", "lowered", F.explode(F.array_distinct(X.word_tokens(F.col("lowered")))).alias("first_word"))
+    signs = F.regexp_extract_all("lowered", F.lit(rf"(?!{X.WORD_CHAR})[^\s]"), F.lit(0))
+    words = posts.select("seq", "id", "lowered", F.explode(F.array_distinct(F.concat(
+        X.word_tokens(F.col("lowered")), signs))).alias("first_word"))
     pattern = F.concat(F.lit(f"(?<!{X.WORD_CHAR})\\Q"), F.col("term"), F.lit(f"\\E(?!{X.WORD_CHAR})"))
-    # A term list is small, so the exploded words join it map-side; the
-    # count guards the broadcast, and a larger list takes a shuffle join.
-    terms = terms.persist()
-    lookup = F.broadcast(terms) if terms.count() <= MAX_BROADCAST_TERMS else terms
-    hits = words.join(lookup, "first_word").where(F.regexp_like(F.col("lowered"), pattern))
+    hits = words.join(terms, "first_word").where(F.regexp_like(F.col("lowered"), pattern))
     counts = hits.groupBy("term").agg(F.count("*").alias("n_lines"), F.count_distinct("id").alias("n_posts"))
     out = terms.select("term").join(counts, "term", "left")
     return out.select("term", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_posts", F.lit(0)).alias("n_posts"))

@@ -117,7 +117,11 @@ LANGUAGE_LABELS = ["en", "es", "pt", "fr", "in", "ja", "de", "hi", "it", "tl", "
 UNDETERMINED = ["und", ""]
 
 
-def language_classifier(vocab_size: int = 1 << 18):
+# Tagged posts that the model is trained on at most, about.
+TRAINING_POSTS = 1_000_000
+
+
+def language_classifier():
     """Word counts over a learned vocabulary into a multinomial naive Bayes.
 
     The vocabulary sets the feature dimension, so additive smoothing is
@@ -128,7 +132,7 @@ def language_classifier(vocab_size: int = 1 << 18):
     from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
 
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}_]+", gaps=False)
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size)
+    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=(1 << 31) - 1)
     label = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc")
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5)
     return Pipeline(stages=[words, counts, label, nb])
@@ -145,6 +149,9 @@ def language_id_model(spark: SparkSession, data_dir: str, model_path: str = None
     labeled = posts.where(F.col("lang").isin(LANGUAGE_LABELS))
     holdout_rule = F.substring(F.col("id"), -1, 1).isin("0", "1")
     train = labeled.where(~holdout_rule)
+    # Every word of the training posts counts, so their number bounds the vocabulary.
+    share = min(1.0, TRAINING_POSTS / max(1, train.count()))
+    train = train.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     model = language_classifier().fit(train)
     model_path = model_path or os.path.join(run_dir(spark, "language_model"), "model")
     model.write().overwrite().save(model_path)

@@ -145,11 +145,13 @@ class KeyedPostTable:
 
         Each row keeps the order of its winning version and of each sticky
         value, so later upserts resolve against it exactly as against the
-        full history.  Reads of the new table touch one row per key.
+        full history, and deleted keys stay deleted.  Reads of the new table touch one row per key.
         """
         target = KeyedPostTable(self.spark, path, sticky=self.sticky, order=self.order, order_type=self.order_type)
         self.resolved().select(*target.stored_schema().fieldNames()).write.mode("overwrite").parquet(
             os.path.join(target.batches_path, "batch=compacted"))
+        if self._has_deletes():
+            target.delete(self.spark.read.schema("id STRING").parquet(self.deletes_path), "compacted")
         return target
 
     def read(self) -> DataFrame:
