@@ -113,10 +113,15 @@ def feed_to_table(spark: SparkSession, data_dir: str, table_path: str = None,
     positions that the feed covers.  So a rerun over the same input rewrites
     its batch and leaves the table unchanged, and another feed adds to it.
     """
-    feed = read_feed(spark, data_dir)
+    return load_feed(read_feed(spark, data_dir), table_path or run_dir(spark, "post_table"), terms, lang, batch_id)
+
+
+def load_feed(feed: DataFrame, table_path: str, terms=X.DEFAULT_TERMS, lang: str = "en",
+              batch_id: str = None) -> DataFrame:
+    """Upsert the posts of `feed` into the keyed table at `table_path`, as `feed_to_table` does; return its rows."""
+    spark = feed.sparkSession
     if batch_id is None:
         batch_id = "feed-{}-{}".format(*feed.agg(F.min("seq"), F.max("seq")).first())
-    table_path = table_path or run_dir(spark, "post_table")
     # One parse of the feed: rejected and kept lines are written once, split
     # by kind; the quarantine is the rejected part, the upsert reads the rest.
     staged = os.path.join(table_path, "staging", f"batch={batch_id}")
@@ -130,6 +135,18 @@ def feed_to_table(spark: SparkSession, data_dir: str, table_path: str = None,
     return table.read()
 
 
+def replace_post_table(spark: SparkSession, data_dir: str, table_path: str = None) -> DataFrame:
+    """Start a new collection under the name of the old one.
+
+    The table is filled from the feed, emptied for every reader of its path,
+    and filled again from the feed of the days after; nothing older survives.
+    """
+    table_path = table_path or run_dir(spark, "post_table")
+    load_feed(read_feed(spark, data_dir), table_path)
+    KeyedPostTable(spark, table_path).create(replace=True)
+    return load_feed(read_feed(spark, data_dir, "feed_next"), table_path)
+
+
 def top_tracked_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k authors with the most stored tracked English posts."""
     posts = stored_posts(read_feed(spark, data_dir))

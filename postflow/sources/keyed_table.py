@@ -13,6 +13,12 @@ A batch is written with `mode("overwrite")` into its own folder, so writing
 the same batch again (a replayed micro-batch, a rerun job) changes nothing.
 Deletes are kept as key lists and win over every version, whenever they
 arrive.
+
+Replacing a table, or compacting it in place, writes a new generation beside
+the old one and then records its number.  Every reader of the path looks that
+number up, so all move to the new generation at once, and a job that stops
+half way leaves the old one in force.  Earlier generations stay on storage
+until someone removes them.  One job at a time may replace, compact or write.
 """
 
 import os
@@ -71,12 +77,23 @@ class KeyedPostTable:
 
     # layout -------------------------------------------------------------
     @property
-    def batches_path(self) -> str:
-        return os.path.join(self.path, "batches")
+    def _generations_path(self) -> str:
+        return os.path.join(self.path, "generations")
 
-    @property
-    def deletes_path(self) -> str:
-        return os.path.join(self.path, "deletes")
+    def generation(self) -> int:
+        """How often the table was replaced or compacted in place."""
+        if not self._readable(self._generations_path, "generation BIGINT"):
+            return 0
+        numbers = self.spark.read.schema("generation BIGINT").parquet(self._generations_path)
+        return numbers.agg(F.max("generation")).first()[0] or 0
+
+    def _start_generation(self, number: int) -> None:
+        """Make every reader of the path use generation `number` from now on."""
+        self.spark.range(number, number + 1, 1, 1).toDF("generation").write.mode("append").parquet(self._generations_path)
+
+    def _folder(self, generation: int = None) -> str:
+        generation = self.generation() if generation is None else generation
+        return os.path.join(self.path, f"generation-{generation}") if generation else self.path
 
     def stored_schema(self) -> T.StructType:
         fields = [T.StructField(self.key, T.StringType()), T.StructField(self.order, self.order_type)]
@@ -86,29 +103,27 @@ class KeyedPostTable:
 
     # writes -------------------------------------------------------------
     def create(self, replace: bool = False) -> "KeyedPostTable":
-        """Create the table empty; with `replace`, start a fresh version.
-
-        An existing table is never deleted: replacing writes an empty batch
-        and moves readers to a new folder name.
-        """
-        if replace:
-            self.path = self.path.rstrip("/") + "-" + os.urandom(4).hex()
-        if not self._exists():
+        """Create the table if there is none; with `replace`, empty it for every reader of its path."""
+        generation = self.generation() + int(replace)
+        batches = os.path.join(self._folder(generation), "batches")
+        if replace or not self._readable(batches, self.stored_schema()):
             empty = self.spark.createDataFrame([], self.stored_schema())
-            empty.write.mode("overwrite").parquet(os.path.join(self.batches_path, "batch=_init"))
+            empty.write.mode("overwrite").parquet(os.path.join(batches, "batch=_init"))
+        if replace:
+            self._start_generation(generation)
         return self
 
     def upsert(self, rows: DataFrame, batch_id: str) -> None:
         """Merge post rows (with `seq`) into the table as batch `batch_id`."""
         resolved = resolve_latest(rows, self.key, self.order, self.columns, self.sticky)
         resolved.select(*self.stored_schema().fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(self.batches_path, f"batch={batch_id}")
+            os.path.join(self._folder(), "batches", f"batch={batch_id}")
         )
 
     def delete(self, ids: DataFrame, batch_id: str) -> None:
         """Remove the keys in `ids` (column `id`) from every read."""
         ids.select(F.col(self.key).cast("string")).distinct().write.mode("overwrite").parquet(
-            os.path.join(self.deletes_path, f"batch={batch_id}")
+            os.path.join(self._folder(), "deletes", f"batch={batch_id}")
         )
 
     # reads --------------------------------------------------------------
@@ -121,38 +136,41 @@ class KeyedPostTable:
         except AnalysisException:
             return False
 
-    def _exists(self) -> bool:
-        return self._readable(self.batches_path, self.stored_schema())
-
-    def _has_deletes(self) -> bool:
-        return self._readable(self.deletes_path, T.StructType([T.StructField("id", T.StringType())]))
+    def _deleted(self, folder: str) -> DataFrame | None:
+        """Keys deleted from the generation in `folder`, if any were."""
+        path = os.path.join(folder, "deletes")
+        return self.spark.read.schema("id STRING").parquet(path) if self._readable(path, "id STRING") else None
 
-    def versions(self) -> DataFrame:
+    def versions(self, folder: str = None) -> DataFrame:
         """Stored rows of every batch, with the `batch` they came from."""
         schema = self.stored_schema().add("batch", T.StringType())
-        return self.spark.read.schema(schema).parquet(self.batches_path)
+        return self.spark.read.schema(schema).parquet(os.path.join(folder or self._folder(), "batches"))
 
-    def resolved(self) -> DataFrame:
+    def resolved(self, folder: str = None) -> DataFrame:
         """One row per key with its order columns (`seq`, `<col>__seq`)."""
-        out = resolve_latest(self.versions(), self.key, self.order, self.columns, self.sticky)
-        if self._has_deletes():
-            gone = self.spark.read.schema("id STRING, batch STRING").parquet(self.deletes_path)
-            out = out.join(gone.select(self.key), self.key, "left_anti")
-        return out
+        folder = folder or self._folder()
+        out = resolve_latest(self.versions(folder), self.key, self.order, self.columns, self.sticky)
+        gone = self._deleted(folder)
+        return out if gone is None else out.join(gone, self.key, "left_anti")
 
-    def compact(self, path: str) -> "KeyedPostTable":
-        """Write the resolved rows as one batch of a new table at `path`.
+    def compact(self, path: str = None) -> "KeyedPostTable":
+        """Write the resolved rows as one batch, in place or as a new table at `path`.
 
         Each row keeps the order of its winning version and of each sticky
         value, so later upserts resolve against it exactly as against the
-        full history, and deleted keys stay deleted.  Reads of the new table touch one row per key.
+        full history, and deleted keys stay deleted.  Reads then touch one row per key.
         """
-        target = KeyedPostTable(self.spark, path, sticky=self.sticky, order=self.order, order_type=self.order_type)
-        self.resolved().select(*target.stored_schema().fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(target.batches_path, "batch=compacted"))
-        if self._has_deletes():
-            target.delete(self.spark.read.schema("id STRING").parquet(self.deletes_path), "compacted")
-        return target
+        generation = self.generation()
+        source, target = self._folder(generation), path or self._folder(generation + 1)
+        self.resolved(source).select(*self.stored_schema().fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(target, "batches", "batch=compacted"))
+        gone = self._deleted(source)
+        if gone is not None:
+            gone.distinct().write.mode("overwrite").parquet(os.path.join(target, "deletes", "batch=compacted"))
+        if path is None:
+            self._start_generation(generation + 1)
+            return self
+        return KeyedPostTable(self.spark, path, sticky=self.sticky, order=self.order, order_type=self.order_type)
 
     def read(self) -> DataFrame:
         """The stored posts: one row per id, in the post record layout."""

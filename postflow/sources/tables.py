@@ -15,26 +15,13 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the session has cores.
-
-    A small Parquet file with one row group is a single split, so parsing
-    it would run on one core.  Large inputs already have many splits and
-    pass through unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _read(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    return spread(spark.read.schema(schema).parquet(table_path(data_dir, name)))
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, name: str = "feed") -> DataFrame:
     """Raw feed lines: seq, value, received_at."""
-    return _read(spark, data_dir, "feed", schemas.FEED)
+    return _read(spark, data_dir, name, schemas.FEED)
 
 
 def read_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:

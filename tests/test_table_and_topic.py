@@ -41,10 +41,47 @@ def test_upsert_is_idempotent_and_order_independent(spark, scratch_dir):
 
 
 def test_replace_gives_empty_table_with_view_schema(spark, scratch_dir):
-    table = KeyedPostTable(spark, os.path.join(scratch_dir, "t")).create(replace=True)
-    out = table.read()
-    assert out.count() == 0
-    assert out.schema == schemas.POST
+    kept = FD.kept_posts(golden_feed(spark))
+    path = os.path.join(scratch_dir, "t")
+    reader = KeyedPostTable(spark, path).create()
+    reader.upsert(kept, "1")
+    reader.delete(spark.createDataFrame([("101",)], "id string"), "1")
+    assert reader.read().count() == 4
+    KeyedPostTable(spark, path).create(replace=True)
+    assert reader.read().count() == 0
+    assert reader.read().schema == schemas.POST
+    KeyedPostTable(spark, path).create().upsert(kept.where("seq <= 6"), "1")
+    assert {r.id for r in reader.read().collect()} == {"101", "102", "103", "105"}
+
+
+def test_new_collection_holds_only_the_next_feed(spark, small_dir, scratch_dir):
+    from postflow.plans.feed_jobs import replace_post_table
+    from postflow.sources.tables import read_feed
+    path = os.path.join(scratch_dir, "t")
+    got = as_dict(replace_post_table(spark, small_dir, table_path=path))
+    assert got and got == as_dict(stored_posts(read_feed(spark, small_dir, "feed_next")))
+    assert as_dict(KeyedPostTable(spark, path).read()) == got
+
+
+def test_compaction_in_place_keeps_rows_and_deletes(spark, scratch_dir):
+    kept = FD.kept_posts(golden_feed(spark))
+    table = KeyedPostTable(spark, os.path.join(scratch_dir, "t")).create()
+    table.upsert(kept.where("seq <= 6"), "1")
+    table.delete(spark.createDataFrame([("103",)], "id string"), "1")
+    before = as_dict(table.read())
+    table.compact()
+    assert as_dict(table.read()) == before and table.versions().count() == len(before)
+    table.upsert(kept, "2")
+    table.compact()
+    assert {r.id for r in table.read().collect()} == {"101", "102", "105", "1500000000000000001"}
+
+
+def test_broker_records_keep_the_order_of_the_feed(spark):
+    messages = spark.createDataFrame([(7, "1", '{"id":"1"}'), (None, "2", "x"), (8, None, None)], schemas.TOPIC_ENVELOPE)
+    records = TP.to_records(messages)
+    assert dict(records.dtypes) == {"key": "binary", "value": "binary", "headers": "array<struct<key:string,value:binary>>"}
+    back = TP.from_records(records.withColumn("offset", F.lit(99).cast("bigint")))
+    assert sorted(map(tuple, back.collect())) == [(7, "1", '{"id":"1"}'), (8, None, None), (99, "2", "x")]
 
 
 def test_deletes_win_whenever_they_arrive(spark, scratch_dir):
