@@ -105,10 +105,10 @@ def _totals(blocks: DataFrame) -> tuple[DataFrame, int, int, np.ndarray]:
             for block, hashes, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 hashes, counts = np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.uint32)
                 part = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-                cuts = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
-                pieces = list(zip(cuts[:-1], cuts[1:], strict=True))
+                own, begins = np.unique(part, return_index=True)
+                pieces = list(zip(begins, np.append(begins[1:], len(part)), strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * ranges), pa.array(range(ranges), pa.int32()),
+                    [pa.array([block] * len(own)), pa.array(own.astype(np.int32)),
                      pa.array([hashes[a:b].tobytes() for a, b in pieces], pa.binary()),
                      pa.array([counts[a:b].tobytes() for a, b in pieces], pa.binary())],
                     names=["block", "range", "hashes", "counts"])

@@ -124,9 +124,10 @@ def _shared_counts(heads: DataFrame) -> DataFrame:
             settled[begins] = False
             done, counts = np.unique(owners[settled], return_counts=True)
             ranges = (elements[begins] >> half) * np.uint64(buckets) >> half
-            cuts = np.searchsorted(ranges, np.arange(buckets + 1, dtype=np.uint64))
+            # Only buckets that get something, so the pieces grow with the elements and not with batches times buckets.
+            used = np.union1d(ranges, np.arange(min(buckets, len(done)), dtype=np.uint64))
             rows = []
-            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            for i, a, b in zip(used.tolist(), np.searchsorted(ranges, used), np.searchsorted(ranges, used, "right"), strict=True):
                 part, at = slice(a, b), slice(i, None, buckets)
                 rows.append((i, _binary(elements[begins[part]]), _binary(owners[begins[part]]), _binary(several[part]),
                              _binary(done[at]), _binary(counts[at])))
