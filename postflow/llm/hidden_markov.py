@@ -315,10 +315,12 @@ def score_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = text_column(documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")),
                        "text").withColumn("held_out", held_out())
     folder = run_dir(spark, "language-model")
-    _blocks(rows).withColumn("block", F.uuid()).write.parquet(os.path.join(folder, "blocks"))
+    # Word numbers are mostly small and often the same, which zstd packs much tighter than the default.
+    _blocks(rows).withColumn("block", F.uuid()).write.parquet(os.path.join(folder, "blocks"), compression="zstd")
     plain = spark.read.parquet(os.path.join(folder, "blocks"))
     totals, size, distinct, frequent = _totals(plain)
-    _classed(plain.join(totals, "block"), size, distinct, frequent).write.parquet(os.path.join(folder, "classes"))
+    _classed(plain.drop("entries", "learnt", "counts").join(totals, "block"), size, distinct, frequent).write.parquet(
+        os.path.join(folder, "classes"), compression="zstd")
     blocks = spark.read.parquet(os.path.join(folder, "classes"))
     shared = spark.sparkContext.broadcast(train(blocks, _class_shares(blocks, len(frequent) + ENDINGS + 1), states))
 
