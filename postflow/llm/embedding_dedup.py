@@ -1,17 +1,13 @@
-"""Groups embeddings that are nearly equal, by refining a graph of nearest neighbours.
-
-Every vector starts with its nearest ones among those on the same side of some
-random planes.  Then neighbours of a common neighbour are compared with each
-other, round by round: who is near to the same vector tends to be near to each
-other.  A list that holds only links is enlarged, as there may be more.  A
-sample of vectors compared with all others tells when enough links are found.
-Within each linked group all members are compared at last, block by block, so
-the links of a large group are counted without being listed.
+"""Groups embeddings that are nearly equal, by comparing all vectors of a label.
+
+Equal vectors are compared once.  The others are dealt into blocks, and every
+pair of blocks of a label is one piece of work, so a large label is shared out
+over many tasks.  A piece returns for each vector the number of its links and
+one vector that it is joined to, not the links themselves, whose number grows
+with the square of a group.  The comparisons do grow with the square of a
+label: in many dimensions no index finds every link with fewer.
 """
 
-import itertools
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,12 +20,11 @@ from postflow.sources.tables import table_path
 from postflow.sources.workspace import shared_dir
 
 SIMILARITY = 0.93
-NEIGHBOURS = 8
-#: Least share of true links that the audit must find before refinement ends.
-RECALL = 0.98
-AUDITED = 500
-#: Vectors that are compared with each other at once.
-BLOCK = 512
+#: Numbers in the vectors of a block, four megabytes.
+BLOCK_VALUES = 1 << 19
+#: Vectors of a block that are compared with another block at once.
+STEP = 512
+
 
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy()
@@ -61,103 +56,60 @@ def _with_unit_vectors(rows: DataFrame) -> DataFrame:
     return with_results(rows, "v array<double>, node long", scale).drop("embedding")
 
 
-def _near_in_groups(members: DataFrame, keys: list[str], lists: int) -> DataFrame:
-    """For every member of a group its nearest other members: node, other and cosine.
-
-    Groups beyond a block's size are dealt into several by a hash of the members.
-    """
-    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("parts")).where("parts > 1")
-    dealt = (members.join(sizes, keys, "left")
-             .withColumn("part", F.pmod(F.xxhash64("node", *keys), F.coalesce("parts", F.lit(1)))).drop("parts"))
-    groups = dealt.groupBy(*keys, "part").agg(F.collect_list("node").alias("nodes"), F.collect_list("v").alias("vs"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for nodes, vectors in zip(batch.column("nodes"), batch.column("vs"), strict=True):
-                nodes, at = np.unique(nodes.values.to_numpy(), return_index=True)
-                x = _matrix(vectors.values)[at]
-                cosines = x @ x.T
-                np.fill_diagonal(cosines, -2)
-                k = min(lists, len(nodes) - 1)
-                near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(nodes, k)), pa.array(nodes[near].ravel()),
-                     pa.array(np.take_along_axis(cosines, near, axis=1).ravel())], names=["node", "other", "cosine"])
-
-    return groups.where("size(nodes) > 1").select("nodes", "vs").mapInArrow(compare, "node long, other long, cosine double")
-
-
-def _best(edges: DataFrame, lists: int, similarity: float) -> DataFrame:
-    """The nearest neighbours of each node; a list of links only may grow to four times the length."""
-    ranked = edges.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("cosine", "other")), asc=False).alias("near"))
-    full = F.coalesce(F.get("near", F.lit(lists - 1))["cosine"], F.lit(-2.0)) >= similarity
-    kept = F.inline(F.slice("near", 1, F.when(full, 4 * lists).otherwise(lists)))
-    return ranked.select("node", kept).select("node", "other", "cosine")
-
-
-def _first_lists(nodes: DataFrame, lists: int, round_number: int) -> DataFrame:
-    """Neighbours among the vectors on the same side of random planes, as many planes as give groups of a block's size."""
-    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    planes = max(0, int(np.ceil(np.log2(2 * largest / BLOCK))))
-
-    def side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = np.zeros(batch.num_rows, dtype=np.int64)
-            for i, vector in enumerate(batch.column("v")):
-                normals = np.random.default_rng(1000 * round_number + len(vector)).standard_normal((planes, len(vector)))
-                sides[i] = ((normals @ vector.values.to_numpy() > 0) * (1 << np.arange(planes))).sum()
-            yield batch.append_column("side", pa.array(sides))
-
-    placed = nodes.select("node", "label", F.size("v").alias("width"), "v").mapInArrow(
-        side, "node long, label string, width int, v array<double>, side long")
-    return _near_in_groups(placed, ["label", "width", "side"], lists)
-
-
-def _links_of_sample(nodes: DataFrame, similarity: float) -> dict[int, int]:
-    """For a sample of vectors the number of vectors that each is truly linked with."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "label", "v").collect()
-    shared = nodes.sparkSession.sparkContext.broadcast([(r["node"], r["label"], np.array(r["v"])) for r in sample])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, labels = batch.column("node").to_numpy(), np.array(batch.column("label").to_pylist())
-            width = np.array([len(v) for v in batch.column("v")])
-            found = []
-            for node, label, vector in shared.value:
-                rows = np.flatnonzero((labels == label) & (width == len(vector)) & (own != node))
-                if len(rows):
-                    found.append((node, int((_matrix(batch.column("v").take(pa.array(rows))) @ vector >= similarity).sum())))
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["node", "n"])
-
-    counted = nodes.select("node", "label", "v").mapInArrow(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
-    return {r["node"]: r["n"] for r in counted.collect()}
-
-
-def _counted(nodes: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
-    """For each node the rows it is linked with in its group and the number of other vectors among them."""
-    placed = nodes.join(parts, "node")
-    sizes = placed.groupBy("label_node").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = (placed.join(sizes, "label_node").withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
-              .groupBy("label_node", "block").agg(*(F.collect_list(c).alias(c) for c in ("node", "copies", "v"))).checkpoint())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, own_v, others, copies, others_v in zip(*batch.columns, strict=True):
-                own, others = own.values.to_numpy(), others.values.to_numpy()
-                linked = _matrix(own_v.values) @ _matrix(others_v.values).T >= similarity
-                linked &= own[:, None] != others[None, :]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own), pa.array(linked @ copies.values.to_numpy()), pa.array(linked.sum(axis=1))],
-                    names=["node", "linked_rows", "linked"])
-
-    right = blocks.select("label_node", F.col("node").alias("others"), "copies", F.col("v").alias("others_v"))
-    return (blocks.select("label_node", "node", "v").join(right, "label_node").select("node", "v", "others", "copies", "others_v")
-            .mapInArrow(count, "node long, linked_rows long, linked long")
-            .groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"), F.sum("linked").alias("linked")))
+def _join(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give all members that the pairs (a, b) connect the same root, the smallest; every root is its own."""
+    while len(a):
+        x, y = roots[a], roots[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        roots[np.maximum(x, y)] = np.minimum(x, y)
+        while (up := roots[roots]).tobytes() != roots.tobytes():
+            roots[:] = up
+
+
+def _blocks(nodes: DataFrame, block_values: int) -> DataFrame:
+    """The vectors of each label and length in blocks, each once for every pair (low, high) of blocks that it is in."""
+    keys = ["label", "width"]
+    sized = nodes.withColumn("width", F.size("v"))
+    large = (sized.groupBy(*keys).agg(F.ceil(F.count("*") * F.col("width") / block_values).alias("parts"))
+             .where("parts > 1"))
+    # There are no more large labels than blocks, so their table is small.
+    dealt = (sized.join(F.broadcast(large), keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
+    blocks = dealt.groupBy(*keys, "parts", "part").agg(*(F.collect_list(c).alias(c) for c in ("node", "copies", "v")))
+    return (blocks.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .select(*keys, F.least("part", "partner").alias("low"), F.greatest("part", "partner").alias("high"),
+                    "node", "copies", "v"))
+
+
+def _links(nodes: DataFrame, similarity: float, block_values: int) -> DataFrame:
+    """For each linked node, by pair of blocks, the rows that it is linked with and a node that links connect it to."""
+    def compare(table: pa.Table) -> pa.Table:
+        ids, copies = ([np.asarray(x.values) for x in table[c].combine_chunks()] for c in ("node", "copies"))
+        vectors = [_matrix(x.values) for x in table["v"].combine_chunks()]
+        within = table["low"][0] == table["high"][0]
+        # The partner of a block may be empty.
+        other = 0 if within else len(ids) - 1
+        offset = 0 if within else len(ids[0])
+        every = ids[0] if within else np.concatenate(ids)
+        rows, roots = np.zeros(len(every)), np.arange(len(every))
+        for at in range(0, len(ids[0]) if within or other else 0, STEP):
+            first = at if within else 0
+            a, b = np.nonzero(vectors[0][at:at + STEP] @ vectors[other][first:].T >= similarity)
+            a, b = a + at, b + first
+            if within:
+                a, b = a[a < b], b[a < b]
+            rows += np.bincount(a, copies[other][b], len(every)) + np.bincount(b + offset, copies[0][a], len(every))
+            _join(roots, a, b + offset)
+        linked = np.flatnonzero(rows)
+        return pa.table({"node": every[linked], "linked_rows": rows[linked].astype(np.int64), "root": every[roots[linked]]})
+
+    return _blocks(nodes, block_values).groupBy("label", "width", "low", "high").applyInArrow(
+        compare, "node long, linked_rows long, root long")
 
 
 def near_vectors(embeddings: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label",
-                 similarity: float = SIMILARITY, neighbours: int = NEIGHBOURS) -> DataFrame:
+                 similarity: float = SIMILARITY, block_values: int = BLOCK_VALUES) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row.
 
     Rows are linked when their labels are equal and the cosine of their vectors
@@ -166,8 +118,7 @@ def near_vectors(embeddings: DataFrame, vec_id: str = "vec_id", embedding: str =
     null or non-finite component, has no links and is its own group.  Repeated
     rows are linked like other copies.  `component_id` is the smallest id of
     all rows that links connect, `kept` says whether it is the row's own; a row
-    without an id is kept if its group has none.  All links returned are
-    exact; some may be missed, fewer than one in fifty by the audit.
+    without an id is kept if its group has none.  Every link counts.
     """
     spark = embeddings.sparkSession
     shared_dir(spark)
@@ -177,23 +128,10 @@ def near_vectors(embeddings: DataFrame, vec_id: str = "vec_id", embedding: str =
     nodes = (keyed.where("node is not null").groupBy("node")
              .agg(F.first("label").alias("label"), F.first("v").alias("v"), F.count("*").alias("copies"),
                   F.min("vec_id").alias("least_id")).checkpoint())
-    truth = _links_of_sample(nodes, similarity)
-    edges = _best(_first_lists(nodes, neighbours, 0), neighbours, similarity).checkpoint()
-    vectors = nodes.select(F.col("node").alias("other"), "v")
-    for number in itertools.count(1):
-        around = edges.select("node", "other").union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        around = around.union(nodes.select("node", F.col("node").alias("other"))).distinct()
-        members = around.join(vectors, "other").select(F.col("node").alias("centre"), F.col("other").alias("node"), "v")
-        refined = edges.union(_near_in_groups(members, ["centre"], neighbours))
-        edges = _best(refined.union(_first_lists(nodes, neighbours, number)), neighbours, similarity).checkpoint()
-        links = edges.where(F.col("cosine") >= similarity).select(F.col("node").alias("src"), F.col("other").alias("dst"))
-        parts = connected_components(nodes.select("node"), links).withColumnRenamed("label", "label_node").checkpoint()
-        counted = _counted(nodes, parts, similarity).checkpoint()
-        found = counted.where(F.col("node").isin(list(truth))).agg(F.sum("linked")).first()[0] or 0
-        recall = found / sum(truth.values()) if any(truth.values()) else 1.0
-        if recall >= RECALL:
-            break
-        neighbours *= 2
+    links = _links(nodes, similarity, block_values).checkpoint()
+    parts = connected_components(nodes.select("node"), links.select(F.col("node").alias("src"), F.col("root").alias("dst")))
+    parts = parts.withColumnRenamed("label", "label_node").checkpoint()
+    counted = links.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
     lowest = nodes.join(parts, "node").groupBy("label_node").agg(F.min("least_id").alias("component_id"))
     results = (nodes.join(parts, "node").join(lowest, "label_node").join(counted, "node", "left")
                .select("node", (F.coalesce("linked_rows", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"))

@@ -21,8 +21,21 @@ def test_links_match_all_pairs(spark):
         least = np.where(linked, least[None, :], 1 << 30).min(axis=1)
     want = sorted((r[0], int(n) - 1, int(c), bool(r[0] == c)) for r, n, c in zip(rows, linked.sum(axis=1), least, strict=True))
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
-    got = sorted(map(tuple, near_vectors(frame).collect()))
-    assert [r for r in got if r[0] >= 500] == [(i, 0, i, True) for i in range(500, 505)]
-    found = [r for r in got if r[0] < 500]
-    assert sum(r[1] for r in found) >= 0.98 * sum(r[1] for r in want)
-    assert all(a[1] <= b[1] for a, b in zip(found, want, strict=True))
+    for block_values in (1 << 19, 500):
+        got = sorted(map(tuple, near_vectors(frame, block_values=block_values).collect()))
+        assert [r for r in got if r[0] >= 500] == [(i, 0, i, True) for i in range(500, 505)]
+        assert [r for r in got if r[0] < 500] == want
+
+
+def test_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(5)
+    group = rng.standard_normal(32) + 0.02 * rng.standard_normal((3000, 32))
+    pairs = np.repeat(rng.standard_normal((300, 32)), 2, axis=0)
+    pairs[1::2] += 0.3 * rng.standard_normal((300, 32))
+    unit = pairs / np.linalg.norm(pairs, axis=1, keepdims=True)
+    want = {2 * i for i in np.flatnonzero((unit[::2] * unit[1::2]).sum(axis=1) >= 0.93).tolist()}
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([pairs, group]))]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert len(want) > 250
+    assert {r.component_id for r in got if r.vec_id < 600 and not r.kept} == want
+    assert {(r.component_id, r.n_links) for r in got if r.vec_id >= 600} == {(600, 2999)}
