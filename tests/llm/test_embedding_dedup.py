@@ -39,3 +39,13 @@ def test_pairs_beside_a_large_group(spark):
     assert len(want) > 250
     assert {r.component_id for r in got if r.vec_id < 600 and not r.kept} == want
     assert {(r.component_id, r.n_links) for r in got if r.vec_id >= 600} == {(600, 2999)}
+
+
+def test_groups_joined_by_one_link(spark):
+    """Two dense groups 24 degrees apart; one vector of each leans towards the other group."""
+    rng = np.random.default_rng(7)
+    degrees = np.r_[rng.uniform(0, 0.1, 60), 2, 22.5, rng.uniform(24, 24.1, 60)]
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))], 1) for i, a in enumerate(np.radians(degrees))]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert {r.vec_id: r.n_links for r in got} == {i: 61 if i in (60, 61) else 60 for i in range(122)}
