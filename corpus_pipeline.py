@@ -21,8 +21,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return jaccard_join.drop_near_copies(docs).select(*docs.columns)
+    """The document with the smallest id of each group that shares four fifths of its five-word shingles or more."""
+    return jaccard_join.drop_near_copies(docs, size=5, similarity=80).select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
