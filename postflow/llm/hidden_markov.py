@@ -28,9 +28,8 @@ from postflow.sources.tables import table_path
 from postflow.sources.workspace import run_dir
 
 STATES = 5
-#: Passes of Baum-Welch over a share of the blocks to start from, and then over all of them.
-FIRST_PASSES, PASSES = 10, 1
-FIRST_SHARE = 16
+#: Baum-Welch ends when a pass raises the mean log10 probability of a training word by less than this.
+LEAST_GAIN = 1e-5
 #: Words with at least this share of all words are classes of their own, so there are at most as many as its inverse.
 FREQUENT = 1 / 4000
 ENDINGS = 2048
@@ -180,15 +179,20 @@ def _batches(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _forward(model: Model, texts: Texts, rows: np.ndarray, lengths: np.ndarray,
              keep: bool) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Log probability of each text relative to its words' own shares; with `keep`, also the scaled steps."""
+    """Log probability of each text relative to its words' own shares; with `keep`, also the scaled steps.
+
+    A step has a row for each state and a column for each text.
+    """
     first = texts.bounds[rows]
     active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
-    state, logs, steps, scales = None, np.zeros(len(rows)), [], []
+    change, lift = np.ascontiguousarray(model.change.T), np.ascontiguousarray(model.lift.T)
+    state, logs, steps, scales = model.start[:, None], np.zeros(len(rows)), [], []
     for t, n in enumerate(active.tolist()):
-        came = np.broadcast_to(model.start, (n, len(model.start))) if t == 0 else state[:n] @ model.change
-        state = came * model.lift[texts.classes[first[:n] + t]]
-        scale = state.sum(axis=1)
-        state /= scale[:, None]
+        came = change @ state[:, :n] if t else state
+        state = lift.take(texts.classes[first[:n] + t], axis=1)
+        state *= came
+        scale = np.add.reduce(state)
+        state /= scale
         logs[:n] += np.log10(scale)
         if keep:
             steps.append(state)
@@ -196,30 +200,36 @@ def _forward(model: Model, texts: Texts, rows: np.ndarray, lengths: np.ndarray,
     return logs, steps, scales
 
 
-def expected_counts(model: Model, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How often texts are expected to begin in each state, to change between states and to show each class in each."""
-    start, change, shown = np.zeros_like(model.start), np.zeros_like(model.change), np.zeros_like(model.lift)
-    k = len(start)
+def expected_counts(model: Model, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """How often texts are expected to begin in each state, to change between states and to show each class in each.
+
+    Also their log probability, relative to their words' own shares.
+    """
+    total, start, change, shown = np.zeros(1), np.zeros_like(model.start), np.zeros_like(model.change), np.zeros_like(model.lift)
+    lift = np.ascontiguousarray(model.lift.T)
     for rows, lengths in _batches(texts):
-        _, steps, scales = _forward(model, texts, rows, lengths, keep=True)
-        first, after = texts.bounds[rows], np.ones((0, k))
+        logs, steps, scales = _forward(model, texts, rows, lengths, keep=True)
+        total += logs.sum()
+        first, after = texts.bounds[rows], np.ones((len(start), 0))
         where, weights = [], []
         for t in range(len(steps) - 1, -1, -1):
-            n = len(steps[t])
-            back = np.ones((n, k))
-            if len(after):
-                back[:len(after)] = after @ model.change.T
-                change += steps[t][:len(after)].T @ after
-            sure = steps[t] * back
+            n, going = steps[t].shape[1], after.shape[1]
+            back = model.change @ after
+            if going:
+                change += steps[t][:, :going] @ after.T
+            if going < n:
+                back = np.concatenate([back, np.ones((len(start), n - going))], axis=1)
             seen = texts.classes[first[:n] + t]
             where.append(seen)
-            weights.append(sure)
-            after = back * model.lift[seen] / scales[t][:, None]
-        start += weights[-1].sum(axis=0)
-        where, weights = np.concatenate(where), np.concatenate(weights)
-        for i in range(k):
-            shown[:, i] += np.bincount(where, weights[:, i], minlength=len(shown))
-    return start, change * model.change, shown
+            weights.append(steps[t] * back)
+            after = lift.take(seen, axis=1)
+            after *= back
+            after /= scales[t]
+        start += weights[-1].sum(axis=1)
+        where, weights = np.concatenate(where), np.concatenate(weights, axis=1)
+        for i, own in enumerate(weights):
+            shown[:, i] += np.bincount(where, own, minlength=len(shown))
+    return start, change * model.change, shown, total
 
 
 def _updated(start: np.ndarray, change: np.ndarray, shown: np.ndarray, shares: np.ndarray) -> Model:
@@ -248,17 +258,18 @@ def _training(texts: Texts, held: list[bool]) -> Texts:
 
 
 def train(blocks: DataFrame, shares: np.ndarray, states: int = STATES) -> Model:
-    """Baum-Welch over all training texts, from a start that a share of the blocks gives."""
+    """Baum-Welch over all training texts, until their probability stops rising."""
     rng = np.random.default_rng(7)
     noise = shares[:, None] * rng.gamma(2.0, 0.5, (len(shares), states)) * 1e4
     model = _updated(np.ones(states), np.eye(states) * 50 * states + 1, noise, shares)
     context = blocks.sparkSession.sparkContext
 
-    def one_pass(part: DataFrame, model: Model) -> Model:
+    def one_pass(model: Model) -> tuple[Model, float]:
+        """The next model and the mean log probability of a word under this one."""
         shared = context.broadcast(model)
 
         def count(batches):
-            sums = [np.zeros_like(x) for x in shared.value]
+            sums = [*(np.zeros_like(x) for x in shared.value), np.zeros(1)]
             for batch in batches:
                 for row, texts in _texts(batch):
                     found = expected_counts(shared.value, _training(texts, row["held"]))
@@ -268,18 +279,18 @@ def train(blocks: DataFrame, shares: np.ndarray, states: int = STATES) -> Model:
             at = np.flatnonzero(flat)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(flat[at])], names=["at", "n"])
 
-        total = np.zeros(sum(x.size for x in model))
-        for row in part.select("held", "classes", "bounds").mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        total = np.zeros(sum(x.size for x in model) + 1)
+        counted = blocks.select("held", "classes", "bounds").mapInArrow(count, "at long, n double")
+        for row in counted.groupBy("at").agg(F.sum("n").alias("n")).collect():
             total[row["at"]] = row["n"]
-        start, change, shown = np.split(total, np.cumsum([model.start.size, model.change.size]))
-        return _updated(start, change.reshape(states, states), shown.reshape(-1, states), shares)
-
-    some = blocks.where(F.pmod(F.xxhash64("bounds"), F.lit(FIRST_SHARE)) == 0)
-    some = some if some.limit(1).count() else blocks
-    for _ in range(FIRST_PASSES):
-        model = one_pass(some, model)
-    for _ in range(PASSES):
-        model = one_pass(blocks, model)
+        start, change, shown, logs = np.split(total, np.cumsum([x.size for x in model]))
+        mean = float(logs[0] / max(1, shown.sum()))
+        return _updated(start, change.reshape(states, states), shown.reshape(-1, states), shares), mean
+
+    before, mean = -np.inf, None
+    while mean is None or mean - before >= LEAST_GAIN:
+        before = -np.inf if mean is None else mean
+        model, mean = one_pass(model)
     return model
 
 
