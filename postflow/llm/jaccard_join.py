@@ -226,17 +226,8 @@ def _links(sets: DataFrame, similarity: int) -> DataFrame:
     return found.union(_alike(across, sets, similarity))
 
 
-def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
-                similarity: int = SIMILARITY) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document row.
-
-    Documents are linked when their common shingles are at least `similarity`
-    hundredths of all their shingles; `component_id` is the smallest id among
-    all that links connect.  Equal sets count as linked.  A text without words
-    is linked with nothing.  Rows with a null id take part and get the
-    component's smallest id, null if it has none; repeated rows are returned
-    each.  Sets and shingles are told apart by 64-bit hashes.
-    """
+def _placed(documents: DataFrame, doc_id: str, text: str, size: int, similarity: int) -> DataFrame:
+    """doc_id, text_key, n_shingles, component and component_id of every row; a text without words has no component."""
     spark = documents.sparkSession
     shared_dir(spark)
     rows = text_column(documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")), "text")
@@ -258,16 +249,42 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     joined = connected_components(sets.select("node"), links)
     ids = filled.groupBy("node").agg(F.min("doc_id").alias("least_id")).join(joined, "node", "left")
     lowest = ids.where("label is not null").groupBy("label").agg(F.min("least_id").alias("component_id"))
-    named = ids.join(lowest, "label", "left").select("node", F.coalesce("component_id", "least_id").alias("component_id"))
+    named = ids.join(lowest, "label", "left").select("node", F.coalesce("label", "node").alias("component"),
+                                                     F.coalesce("component_id", "least_id").alias("component_id"))
     return measured.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
+                similarity: int = SIMILARITY) -> DataFrame:
+    """doc_id, n_shingles and component_id of every document row.
 
+    Documents are linked when their common shingles are at least `similarity`
+    hundredths of all their shingles; `component_id` is the smallest id among
+    all that links connect.  Equal sets count as linked.  A text without words
+    is linked with nothing.  Rows with a null id take part and get the
+    component's smallest id, null if it has none; repeated rows are returned
+    each.  Sets and shingles are told apart by 64-bit hashes.
+    """
+    return _placed(documents, doc_id, text, size, similarity).select("doc_id", "n_shingles", "component_id")
 
-def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
-    """The rows without those of which a near copy with a smaller id exists; takes the options of `near_copies`."""
-    spare = near_copies(documents, **options).where("doc_id != component_id").select("doc_id").distinct().checkpoint()
-    doc_id = options.get("doc_id", "doc_id")
-    return documents.join(_limited(spare.toDF(doc_id)), doc_id, "left_anti")
+
+def drop_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
+                     similarity: int = SIMILARITY) -> DataFrame:
+    """One row of each group of near copies, that with the smallest id, and all rows without words.
+
+    Rows are told apart by id and text, so of an id with several texts only the
+    copies go.  A row without an id is kept if its group has none with one.
+    """
+    placed = _placed(documents, doc_id, text, size, similarity).where("component is not null")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    groups = placed.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("many")).where("many > 1")
+    copies = (placed.join(_limited(groups.checkpoint()), "component")
+              .groupBy(F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_text"), (order == F.col("first")).alias("kept"))
+              .agg(F.count("*").alias("rows")).where("not kept or rows > 1").checkpoint())
+    same = F.col(f"`{doc_id}`").eqNullSafe(F.col("copy_id")) & (F.xxhash64(F.col(f"`{text}`").cast("string")) == F.col("copy_text"))
+    once = documents.join(_limited(copies.where("kept")), same, "left_semi").dropDuplicates([doc_id, text])
+    return documents.join(_limited(copies), same, "left_anti").unionByName(once)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,3 +10,15 @@ def test_a_copy_with_a_fifth_added_is_dropped(spark):
     docs = spark.createDataFrame([(1, text), (2, longer), (3, other)], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_one_row_of_each_group_is_kept(spark):
+    """Rows delivered twice, copies without an id, and one id that carries a copy and another text."""
+    first, second, third, fourth = (" ".join(f"{c}{i}" for i in range(50)) for c in "abcd")
+    rows = [(1, first), (1, first), (None, second), (None, second), (5, third), (6, third), (6, fourth), (7, None), (8, ""),
+            (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [
+        (1, first), (None, second), (5, third), (6, fourth), (7, None), (8, "")]))
