@@ -50,7 +50,8 @@ class Anchors(NamedTuple):
 def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """Every distinct window of the items with the items that hold it.
 
-    An item shorter than a window is one window; one without words, text or id has none.
+    An item shorter than a window is one window; one without words or text has
+    none.  Windows of an item without an id count, though no item is named.
     """
     def cut(batches):
         for batch in batches:
@@ -65,7 +66,7 @@ def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text",
                                              names=["words", "item"])
 
     rows = items.select(F.col(f"`{item_id}`").cast("string"), F.col(f"`{text}`").cast("string"))
-    return (rows.where(F.col(f"`{item_id}`").isNotNull()).mapInArrow(cut, "words binary, item string")
+    return (rows.mapInArrow(cut, "words binary, item string")
             .groupBy("words").agg(F.sort_array(F.collect_set("item")).alias("items")))
 
 
@@ -171,9 +172,9 @@ def find_passages(documents: DataFrame, items: DataFrame, text: str = "text", it
 
     `hit_runs` lists first word and end of each repeated stretch in turn.  Rows
     are judged one by one, so repeated rows and null ids are kept; a null or
-    empty text has no words and no hits.  An item without id, text or words is
-    ignored; equal items all count.  Input columns named like a result give
-    way to it.  Without documents or items the result is empty or clean.
+    empty text has no words and no hits.  An item without text or words is
+    ignored; passages of one without an id count, but it is in no list of items.
+    Equal items all count.  Input columns named like a result give way to it.  Without documents or items the result is empty or clean.
     """
     spark = documents.sparkSession
     shared_dir(spark)
