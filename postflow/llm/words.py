@@ -1,6 +1,6 @@
 """Vectorised word splitting and hashing over Arrow string columns.
 
-Texts are scanned as UTF-8 bytes.  A-Z count as a-z, and every byte of a
+Texts are scanned as UTF-8 bytes.  A-Z count as a-z unless asked otherwise, and every byte of a
 non-ASCII character belongs to a word, so no text is decoded.  A word becomes
 a 64-bit hash; jobs compare sequences of these hashes instead of strings.
 """
@@ -66,7 +66,7 @@ def lower_ascii(text: str) -> str:
 
 
 _LOWER = np.where((_CODES >= 0x41) & (_CODES <= 0x5A), _CODES + 32, _CODES)
-_BYTE_KEYS = mix(_LOWER)
+_BYTE_KEYS, _CASED_KEYS = mix(_LOWER), mix(_CODES)
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -80,7 +80,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, _WINDOW_BYTES + 1), _powers(_INVERSE, _WINDOW_BYTES + 1)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_keys: np.ndarray) -> np.ndarray:
     """A polynomial hash of every span, from running sums over windows of the data.
 
     A span is cut where windows meet and its parts are added up, so neither
@@ -93,7 +93,7 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         if a == b:
             continue
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_KEYS[part] * _UP[:len(part)], out=sums[1:])
+        np.cumsum(byte_keys[part] * _UP[:len(part)], out=sums[1:])
         s, e = starts[a:b] - low, np.minimum(ends[a:b] - low, len(part))
         begun = s < 0
         piece = (sums[e] - sums[np.maximum(s, 0)]) * _DOWN[np.maximum(s, 0)]
@@ -109,10 +109,10 @@ def hash_words(phrase: str, word_bytes: np.ndarray = ALPHANUMERIC) -> np.ndarray
     return np.concatenate([b.hashes for b in blocks(pa.array([phrase]), word_bytes)])
 
 
-def blocks(column: pa.Array, word_bytes: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+def blocks(column: pa.Array, word_bytes: np.ndarray, block_bytes: int = BLOCK_BYTES, cased: bool = False) -> Iterator[Block]:
     """Split every text of a string column into words, some megabytes of text at a time.
 
-    Null and empty texts have no words.  A text is never divided between blocks.
+    Words that differ only in the case of A-Z get the same hash unless `cased`.  Null and empty texts have no words.  A text is never divided between blocks.
     """
     column = column.cast(pa.large_binary()).fill_null(b"")
     n = len(column)
@@ -132,7 +132,7 @@ def blocks(column: pa.Array, word_bytes: np.ndarray, block_bytes: int = BLOCK_BY
         begins[at_start] = inside[1:-1][at_start]
         finishes[at_end] = inside[1:-1][at_end]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-        yield Block(first, _hash_spans(data, starts, ends), np.searchsorted(starts, limits, "left"), data,
+        yield Block(first, _hash_spans(data, starts, ends, _CASED_KEYS if cased else _BYTE_KEYS), np.searchsorted(starts, limits, "left"), data,
                     limits, starts, ends)
         first = last
 
