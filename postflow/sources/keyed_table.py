@@ -1,9 +1,8 @@
 """The keyed post table: versioned rows resolved to one row per key.
 
-The table is a folder of Parquet batches.  Every batch holds at most one
-row per key, already resolved within the batch, and carries the order
-(`seq`) of the row it came from.  Reading resolves across batches with one
-aggregation by key:
+Writers add batches.  Every batch holds at most one row per key, already
+resolved within the batch, and carries the order (`seq`) of the row it came
+from.  Reading resolves across batches by key:
 
 * plain columns come from the row with the greatest order;
 * sticky columns keep the last non-null value, each with its own order,
@@ -14,14 +13,25 @@ the same batch again (a replayed micro-batch, a rerun job) changes nothing.
 Deletes are kept as key lists and win over every version, whenever they
 arrive.
 
-Replacing a table, or compacting it in place, writes a new generation beside
-the old one and then records its number.  Every reader of the path looks that
-number up, so all move to the new generation at once, and a job that stops
-half way leaves the old one in force.  Earlier generations stay on storage
-until someone removes them.  One job at a time may replace, compact or write.
+Compaction folds the finished batches into the base: one row per key, laid out
+in buckets by a hash of the key, in order of the key and with Bloom filters on
+it.  Only buckets that the batches touch are written anew.  A small record then
+names the current folder of every bucket and the batches that are folded in;
+readers skip those and add all others.  So writers may go on during a
+compaction, whatever they write, and a batch that is written again later counts
+again.  If two jobs compact at once, one of them has worked in vain.  Replaced
+folders stay for readers that have begun, and are removed some time later by the
+job that made them.
+
+Replacing a table starts a new generation beside the old one and then records
+its number, which every reader of the path looks up.  No writer may be at work
+while a table is replaced.
 """
 
 import os
+import re
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +39,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow import schemas
+from postflow.sources.workspace import list_paths, remove_folder
+
+#: Folders that the first compaction deals keys into; later ones keep the number.
+BUCKETS = 16
+#: Seconds that a replaced folder is kept for readers that have begun.
+KEEP_SECONDS = 3600
+#: A compaction: the folder of each bucket that holds rows, and the batches and deletes in it with their times of writing.
+FOLDS = "fold BIGINT, name STRING, buckets INT, homes MAP<INT, STRING>, batches MAP<STRING, BIGINT>, deletes MAP<STRING, BIGINT>"
 
 
 def _seq_col(c: str) -> str:
@@ -66,7 +84,7 @@ class KeyedPostTable:
     """Post rows keyed by `id`, upserted in batches and read resolved."""
 
     def __init__(self, spark: SparkSession, path: str, sticky=("inReplyToStatusId",), order: str = "seq",
-                 order_type: T.DataType = T.LongType()):
+                 order_type: T.DataType = T.LongType(), buckets: int = BUCKETS):
         self.spark = spark
         self.path = path
         self.key = "id"
@@ -74,6 +92,9 @@ class KeyedPostTable:
         self.order_type = order_type
         self.columns = [c for c in schemas.POST_COLUMNS if c != "id"]
         self.sticky = tuple(sticky)
+        self.buckets = buckets
+        self._made: set[tuple[str, str, str]] = set()
+        self._replaced: dict[tuple[str, str, str], float] = {}
 
     # layout -------------------------------------------------------------
     @property
@@ -81,16 +102,12 @@ class KeyedPostTable:
         return os.path.join(self.path, "generations")
 
     def generation(self) -> int:
-        """How often the table was replaced or compacted in place."""
+        """How often the table was replaced."""
         if not self._readable(self._generations_path, "generation BIGINT"):
             return 0
         numbers = self.spark.read.schema("generation BIGINT").parquet(self._generations_path)
         return numbers.agg(F.max("generation")).first()[0] or 0
 
-    def _start_generation(self, number: int) -> None:
-        """Make every reader of the path use generation `number` from now on."""
-        self.spark.range(number, number + 1, 1, 1).toDF("generation").write.mode("append").parquet(self._generations_path)
-
     def _folder(self, generation: int = None) -> str:
         generation = self.generation() if generation is None else generation
         return os.path.join(self.path, f"generation-{generation}") if generation else self.path
@@ -101,6 +118,9 @@ class KeyedPostTable:
         fields += [T.StructField(_seq_col(c), self.order_type) for c in self.sticky]
         return T.StructType(fields)
 
+    def _bucket(self, buckets: int):
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
+
     # writes -------------------------------------------------------------
     def create(self, replace: bool = False) -> "KeyedPostTable":
         """Create the table if there is none; with `replace`, empty it for every reader of its path."""
@@ -110,15 +130,17 @@ class KeyedPostTable:
             empty = self.spark.createDataFrame([], self.stored_schema())
             empty.write.mode("overwrite").parquet(os.path.join(batches, "batch=_init"))
         if replace:
-            self._start_generation(generation)
+            self.spark.range(generation, generation + 1, 1, 1).toDF("generation").write.mode("append")\
+                .parquet(self._generations_path)
         return self
 
     def upsert(self, rows: DataFrame, batch_id: str) -> None:
         """Merge post rows (with `seq`) into the table as batch `batch_id`."""
         resolved = resolve_latest(rows, self.key, self.order, self.columns, self.sticky)
+        folder = self._folder()
         resolved.select(*self.stored_schema().fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(self._folder(), "batches", f"batch={batch_id}")
-        )
+            os.path.join(folder, "batches", f"batch={batch_id}"))
+        self._made.add((folder, "batches", f"batch={batch_id}"))
 
     def delete(self, ids: DataFrame, batch_id: str) -> None:
         """Remove the keys in `ids` (column `id`) from every read."""
@@ -136,41 +158,137 @@ class KeyedPostTable:
         except AnalysisException:
             return False
 
-    def _deleted(self, folder: str) -> DataFrame | None:
-        """Keys deleted from the generation in `folder`, if any were."""
-        path = os.path.join(folder, "deletes")
-        return self.spark.read.schema("id STRING").parquet(path) if self._readable(path, "id STRING") else None
+    def deletes(self, folder: str = None) -> DataFrame | None:
+        """Deleted keys with the `batch` that names them, if there are any."""
+        path, schema = os.path.join(folder or self._folder(), "deletes"), "id STRING, batch STRING"
+        return self.spark.read.schema(schema).parquet(path) if self._readable(path, schema) else None
+
+    def _last_fold(self, folder: str):
+        """The record of the last compaction, or None."""
+        path = os.path.join(folder, "folds")
+        if not self._readable(path, FOLDS):
+            return None
+        return self.spark.read.schema(FOLDS).parquet(path).orderBy(F.col("fold").desc(), F.col("name").desc()).first()
+
+    def _finished(self, folder: str, kind: str) -> dict[str, int]:
+        """The batches whose writer has left the success marker, with the time of that."""
+        marked = list_paths(self.spark, os.path.join(folder, kind, "batch=*", "_SUCCESS"))
+        return {re.search(r"/batch=([^/]*)/_SUCCESS$", path)[1]: written for path, written in marked.items()}
+
+    def _base(self, folder: str, fold, buckets=None) -> DataFrame | None:
+        """The folded rows, of some buckets or of all."""
+        base = os.path.join(folder, "base")
+        paths = [os.path.join(base, home, f"bucket={b}") for b, home in sorted(fold.homes.items())
+                 if buckets is None or b in buckets] if fold else []
+        if not paths:
+            return None
+        return self.spark.read.schema(self.stored_schema()).option("basePath", base).parquet(*paths)\
+            .select(*self.stored_schema().fieldNames())
+
+    def _fresh(self, folder: str, fold) -> DataFrame:
+        """Rows of the batches that are not folded in, with their `batch`."""
+        folded = fold.batches.items() & self._finished(folder, "batches").items() if fold else ()
+        rows = self.spark.read.schema(self.stored_schema().add("batch", T.StringType())).parquet(os.path.join(folder, "batches"))
+        return rows.where(~F.col("batch").isin([name for name, _ in folded])) if folded else rows
 
     def versions(self, folder: str = None) -> DataFrame:
-        """Stored rows of every batch, with the `batch` they came from."""
-        schema = self.stored_schema().add("batch", T.StringType())
-        return self.spark.read.schema(schema).parquet(os.path.join(folder or self._folder(), "batches"))
+        """Stored rows with the `batch` they came from, which is null for folded ones."""
+        folder = folder or self._folder()
+        fold = self._last_fold(folder)
+        base, fresh = self._base(folder, fold), self._fresh(folder, fold)
+        return fresh if base is None else base.withColumn("batch", F.lit(None).cast("string")).unionByName(fresh)
+
+    def _resolve(self, base: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        """One row per key.  Only folded rows that the batches touch are resolved; joined to a few new keys, the
+        others are neither shuffled nor sorted."""
+        fresh = fresh.select(*self.stored_schema().fieldNames())
+        if base is None:
+            return resolve_latest(fresh, self.key, self.order, self.columns, self.sticky)
+        keys = fresh.select(self.key).distinct()
+        touched = resolve_latest(base.join(keys, self.key, "left_semi").unionByName(fresh),
+                                 self.key, self.order, self.columns, self.sticky)
+        return base.join(keys, self.key, "left_anti").unionByName(touched)
 
     def resolved(self, folder: str = None) -> DataFrame:
         """One row per key with its order columns (`seq`, `<col>__seq`)."""
         folder = folder or self._folder()
-        out = resolve_latest(self.versions(folder), self.key, self.order, self.columns, self.sticky)
-        gone = self._deleted(folder)
-        return out if gone is None else out.join(gone, self.key, "left_anti")
+        fold = self._last_fold(folder)
+        return self._without_deleted(folder, self._resolve(self._base(folder, fold), self._fresh(folder, fold)))
+
+    def _without_deleted(self, folder: str, rows: DataFrame) -> DataFrame:
+        gone = self.deletes(folder)
+        return rows if gone is None else rows.join(gone.select(self.key), self.key, "left_anti")
 
-    def compact(self, path: str = None) -> "KeyedPostTable":
-        """Write the resolved rows as one batch, in place or as a new table at `path`.
+    def compact(self, path: str = None, keep_seconds: float = KEEP_SECONDS) -> "KeyedPostTable":
+        """Fold all finished batches into the base, or write the resolved rows as a new table at `path`.
 
         Each row keeps the order of its winning version and of each sticky
-        value, so later upserts resolve against it exactly as against the
-        full history, and deleted keys stay deleted.  Reads then touch one row per key.
+        value, so later upserts resolve against it exactly as against the full
+        history, and deleted keys stay deleted.  Folders that this object wrote
+        and that a compaction replaced `keep_seconds` ago or earlier are removed.
+        """
+        source = self._folder()
+        columns = self.stored_schema().fieldNames()
+        if path is not None:
+            self.resolved(source).select(*columns).write.mode("overwrite").parquet(os.path.join(path, "batches", "batch=compacted"))
+            gone = self.deletes(source)
+            if gone is not None:
+                gone.select(self.key).distinct().write.mode("overwrite").parquet(os.path.join(path, "deletes", "batch=compacted"))
+            return KeyedPostTable(self.spark, path, sticky=self.sticky, order=self.order, order_type=self.order_type)
+
+        last = self._last_fold(source)
+        finished, deleted = self._finished(source, "batches"), self._finished(source, "deletes")
+        buckets = last.buckets if last else self.buckets
+        fresh = self._fresh(source, last).where(F.col("batch").isin(list(finished)))
+        changed = fresh.select(self.key)
+        if new := dict(deleted.items() - (last.deletes.items() if last else set())):
+            changed = changed.union(self.deletes(source).where(F.col("batch").isin(list(new))).select(self.key))
+        touched = {r.bucket for r in changed.select(self._bucket(buckets).alias("bucket")).distinct().collect()}
+        number = (last.fold if last else 0) + 1
+        name = f"fold={number}-{uuid.uuid4().hex[:8]}"
+        homes = {b: home for b, home in (last.homes if last else {}).items() if b not in touched}
+        if touched:
+            target = os.path.join(source, "base", name)
+            rows = self._without_deleted(source, self._resolve(self._base(source, last, touched), fresh))
+            (rows.select(*columns, self._bucket(buckets).alias("bucket")).repartition(len(touched), "bucket")
+             .sortWithinPartitions("bucket", self.key).write.partitionBy("bucket")
+             .option(f"parquet.bloom.filter.enabled#{self.key}", "true")
+             .option("parquet.bloom.filter.adaptive.enabled", "true").parquet(target))
+            filled = {int(re.search(r"bucket=(\d+)$", p)[1]) for p in list_paths(self.spark, os.path.join(target, "bucket=*"))}
+            homes |= dict.fromkeys(filled, name)
+            self._made |= {(source, os.path.join("base", name), f"bucket={b}") for b in filled}
+        record = self.spark.createDataFrame([(number, name, buckets, homes, finished, deleted)], FOLDS)
+        # A folder of its own, since writers of one folder would remove each other's files.
+        record.coalesce(1).write.parquet(os.path.join(source, "folds", f"record={name[5:]}"))
+        self._remove_replaced(source, keep_seconds)
+        return self
+
+    def _remove_replaced(self, folder: str, keep_seconds: float) -> None:
+        """Remove folders of this object that the last compaction, whosever it is, has no use for since `keep_seconds`."""
+        fold, now = self._last_fold(folder), time.monotonic()
+        folded = {f"batch={name}" for name, _ in fold.batches.items() & self._finished(folder, "batches").items()}
+        used = {(os.path.join("base", home), f"bucket={b}") for b, home in fold.homes.items()}
+        self._replaced = {made: self._replaced.get(made, now) for made in self._made if made[0] == folder
+                          and (made[2] in folded if made[1] == "batches" else made[1:] not in used)}
+        for made in [made for made, since in self._replaced.items() if now - since >= keep_seconds]:
+            remove_folder(self.spark, os.path.join(*made))
+            self._made.discard(made)
+
+    def get(self, ids: list[str]) -> DataFrame:
+        """The stored posts with these ids, from the buckets that can hold them.
+
+        Within a bucket's files the filter on the key skips row groups by their Bloom filters.
         """
-        generation = self.generation()
-        source, target = self._folder(generation), path or self._folder(generation + 1)
-        self.resolved(source).select(*self.stored_schema().fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(target, "batches", "batch=compacted"))
-        gone = self._deleted(source)
-        if gone is not None:
-            gone.distinct().write.mode("overwrite").parquet(os.path.join(target, "deletes", "batch=compacted"))
-        if path is None:
-            self._start_generation(generation + 1)
-            return self
-        return KeyedPostTable(self.spark, path, sticky=self.sticky, order=self.order, order_type=self.order_type)
+        folder = self._folder()
+        fold = self._last_fold(folder)
+        wanted = F.col(self.key).isin(list(ids))
+        buckets = None
+        if fold:
+            keys = self.spark.createDataFrame([(i,) for i in ids], f"{self.key} STRING")
+            buckets = {r[0] for r in keys.select(self._bucket(fold.buckets)).distinct().collect()}
+        base = self._base(folder, fold, buckets)
+        rows = self._resolve(None if base is None else base.where(wanted), self._fresh(folder, fold).where(wanted))
+        return self._without_deleted(folder, rows).select(*schemas.POST_COLUMNS)
 
     def read(self) -> DataFrame:
         """The stored posts: one row per id, in the post record layout."""

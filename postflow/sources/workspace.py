@@ -36,3 +36,21 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job`, below the shared folder."""
     return os.path.join(shared_dir(spark), "postflow", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def _located(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_paths(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The files and folders that match a pattern with their times of change, in any storage that Spark can reach."""
+    located, files = _located(spark, pattern)
+    return {status.getPath().toString(): status.getModificationTime() for status in files.globStatus(located) or []}
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself."""
+    located, files = _located(spark, path)
+    files.delete(located, True)
