@@ -14,6 +14,9 @@ from postflow.schemas import POST_COLUMNS
 
 OBJ = "_obj"
 
+# Where a delete notice names the post.
+DELETED_ID = "$.delete.status.id_str"
+
 
 def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Add column `name` = `expr`, evaluated exactly once per row.
@@ -99,8 +102,7 @@ def flatten(feed: DataFrame, keep=("seq",), as_written: bool = False, numeric_id
 def delete_notices(feed: DataFrame) -> DataFrame:
     """Ids named by delete notices: lines with a string delete.status.id_str."""
     parsed = computed_once(feed.select("value"), OBJ, J.json_object(F.col("value")))
-    return parsed.where(J.is_string(F.col(OBJ), "$.delete.status.id_str"))\
-        .select(J.get_string(F.col(OBJ), "$.delete.status.id_str").alias("id"))
+    return parsed.where(J.is_string(F.col(OBJ), DELETED_ID)).select(J.get_string(F.col(OBJ), DELETED_ID).alias("id"))
 
 
 def tracked(posts: DataFrame, terms=X.DEFAULT_TERMS) -> DataFrame:
@@ -118,21 +120,23 @@ def kept_posts(feed: DataFrame, terms=X.DEFAULT_TERMS, lang: str = "en", keep=("
     return english(tracked(flatten(feed, keep=keep), terms), lang)
 
 
-def triage(feed: DataFrame, terms=X.DEFAULT_TERMS, lang: str = "en") -> DataFrame:
+def triage(feed: DataFrame, terms=X.DEFAULT_TERMS, lang: str = "en", keep=()) -> DataFrame:
     """Each line's fate after one parse: `kind` is "rejected" (with value and
-    reason) or "kept" (with the post fields); valid lines that are not
-    tracked or not in `lang` are dropped.  Writing this once, partitioned by
-    `kind`, yields both the quarantine and the kept posts from a single
-    parse of the input."""
+    reason) or "kept" (with the post fields); other valid lines are dropped,
+    unless they are delete notices too ("other").  `deleted_id` is the id that a
+    delete notice names.  Writing this once, partitioned by `kind`, yields the
+    quarantine, the kept posts and the notices from a single parse of the input.
+    Columns in `keep` are carried along."""
     parsed = parse_lines(feed)
     valid = F.col("reason").isNull()
     fields = _post_fields(F.col(OBJ))
-    flat = parsed.select("seq", "value", "received_at", "reason", *fields)
+    notice = F.when(J.is_string(F.col(OBJ), DELETED_ID), J.get_string(F.col(OBJ), DELETED_ID))
+    flat = parsed.select("seq", "value", "received_at", *keep, "reason", notice.alias("deleted_id"), *fields)
     keep_post = valid & X.mentions_any(F.col("text"), terms) & (F.col("lang") == F.lit(lang))
-    kind = F.when(~valid, F.lit("rejected")).when(keep_post, F.lit("kept"))
+    kind = F.when(~valid, F.lit("rejected")).when(keep_post, F.lit("kept")).when(F.col("deleted_id").isNotNull(), F.lit("other"))
     out = flat.withColumn("kind", kind).where(F.col("kind").isNotNull())
     return out.select(
-        "seq", "received_at", "kind",
+        "seq", "received_at", *keep, "kind", "deleted_id",
         F.when(F.col("kind") == F.lit("rejected"), F.col("value")).alias("value"), "reason",
         *[F.when(F.col("kind") == F.lit("kept"), F.col(n)).alias(n) for n in POST_COLUMNS],
     )

@@ -32,9 +32,10 @@ import os
 import re
 import time
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,8 +46,10 @@ from postflow.sources.workspace import list_paths, remove_folder
 BUCKETS = 16
 #: Seconds that a replaced folder is kept for readers that have begun.
 KEEP_SECONDS = 3600
-#: A compaction: the folder of each bucket that holds rows, and the batches and deletes in it with their times of writing.
-FOLDS = "fold BIGINT, name STRING, buckets INT, homes MAP<INT, STRING>, batches MAP<STRING, BIGINT>, deletes MAP<STRING, BIGINT>"
+#: A compaction: the folder of each bucket that holds rows and that of all deleted keys, and the batches and deletes in them
+#: with their times of writing.
+FOLDS = ("fold BIGINT, name STRING, buckets INT, homes MAP<INT, STRING>, deleted STRING, batches MAP<STRING, BIGINT>, "
+         "deletes MAP<STRING, BIGINT>")
 
 
 def _seq_col(c: str) -> str:
@@ -159,9 +162,15 @@ class KeyedPostTable:
             return False
 
     def deletes(self, folder: str = None) -> DataFrame | None:
-        """Deleted keys with the `batch` that names them, if there are any."""
-        path, schema = os.path.join(folder or self._folder(), "deletes"), "id STRING, batch STRING"
-        return self.spark.read.schema(schema).parquet(path) if self._readable(path, schema) else None
+        """Deleted keys with the `batch` that names them, null for folded ones, if there are any."""
+        folder = folder or self._folder()
+        fold = self._last_fold(folder)
+        path, schema = os.path.join(folder, "deletes"), "id STRING, batch STRING"
+        found = [self._unfolded(folder, "deletes", fold, self.spark.read.schema(schema).parquet(path))] if self._readable(path, schema) else []
+        if fold and fold.deleted:
+            found.append(self.spark.read.schema("id STRING").parquet(os.path.join(folder, "deleted", fold.deleted))
+                         .withColumn("batch", F.lit(None).cast("string")))
+        return reduce(DataFrame.unionByName, found) if found else None
 
     def _last_fold(self, folder: str):
         """The record of the last compaction, or None."""
@@ -187,10 +196,19 @@ class KeyedPostTable:
 
     def _fresh(self, folder: str, fold) -> DataFrame:
         """Rows of the batches that are not folded in, with their `batch`."""
-        folded = fold.batches.items() & self._finished(folder, "batches").items() if fold else ()
-        rows = self.spark.read.schema(self.stored_schema().add("batch", T.StringType())).parquet(os.path.join(folder, "batches"))
+        schema = self.stored_schema().add("batch", T.StringType())
+        return self._unfolded(folder, "batches", fold, self.spark.read.schema(schema).parquet(os.path.join(folder, "batches")))
+
+    def _unfolded(self, folder: str, kind: str, fold, rows: DataFrame) -> DataFrame:
+        """Rows of batches that were written after the last compaction read them, or not read by it."""
+        folded = fold[kind].items() & self._finished(folder, kind).items() if fold else ()
         return rows.where(~F.col("batch").isin([name for name, _ in folded])) if folded else rows
 
+    def folds(self) -> int:
+        """How often batches were folded in."""
+        fold = self._last_fold(self._folder())
+        return fold.fold if fold else 0
+
     def versions(self, folder: str = None) -> DataFrame:
         """Stored rows with the `batch` they came from, which is null for folded ones."""
         folder = folder or self._folder()
@@ -215,12 +233,52 @@ class KeyedPostTable:
         fold = self._last_fold(folder)
         return self._without_deleted(folder, self._resolve(self._base(folder, fold), self._fresh(folder, fold)))
 
-    def _without_deleted(self, folder: str, rows: DataFrame) -> DataFrame:
+    def _without_deleted(self, folder: str, rows: DataFrame, batches=None) -> DataFrame:
+        """Rows whose key no delete names, or none of the deletes in `batches`."""
         gone = self.deletes(folder)
-        return rows if gone is None else rows.join(gone.select(self.key), self.key, "left_anti")
-
-    def compact(self, path: str = None, keep_seconds: float = KEEP_SECONDS) -> "KeyedPostTable":
-        """Fold all finished batches into the base, or write the resolved rows as a new table at `path`.
+        if gone is None:
+            return rows
+        gone = gone if batches is None else gone.where(F.col("batch").isNull() | F.col("batch").isin(list(batches)))
+        return rows.join(gone.select(self.key), self.key, "left_anti")
+
+    def changes(self, batches: list[str]) -> DataFrame:
+        """What each of these batches did to the table: `batch`, `id` and the post `before` and `after` it.
+
+        The batches and the deletes of the same names count as loaded one after
+        the other in the given order, on top of the folded rows.  A post that
+        is not stored is null; a post that stays the same gives no row.  Every
+        id's versions are compared in one pass, of folded rows only those that
+        the batches touch.
+        """
+        folder = self._folder()
+        fold = self._last_fold(folder)
+        place = F.create_map(*[F.lit(x) for i, name in enumerate(batches) for x in (name, i)])
+        columns = self.stored_schema().fieldNames()
+        rows = self._fresh(folder, fold).where(F.col("batch").isin(batches)).select(*columns, place[F.col("batch")].alias("place"))
+        gone = self.deletes(folder)
+        gone = self.spark.createDataFrame([], "id STRING, place INT") if gone is None else gone.select(
+            self.key, F.when(F.col("batch").isin(batches), place[F.col("batch")]).otherwise(-1).alias("place"))
+        base = self._base(folder, fold)
+        if base is not None:
+            keys = rows.select(self.key).union(gone.where("place >= 0").select(self.key)).distinct()
+            rows = rows.unionByName(base.join(keys, self.key, "left_semi").withColumn("place", F.lit(-1)))
+        plain = [c for c in self.columns if c not in self.sticky]
+        row_parts = {"_row": F.struct(F.col(self.order).alias("o"), *plain)}
+        row_parts |= {f"_{c}": F.when(F.col(c).isNotNull(), F.struct(F.col(_seq_col(c)).alias("o"), F.col(c).alias("v"))) for c in self.sticky}
+        parts = rows.select(self.key, "place", *[c.alias(n) for n, c in row_parts.items()], F.lit(False).alias("_gone"))
+        parts = parts.unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
+        steps = parts.groupBy(self.key, "place").agg(*[F.max(n).alias(n) for n in (*row_parts, "_gone")])
+        in_order = Window.partitionBy(self.key).orderBy("place")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        state = steps.select(self.key, "place", *[F.max(n).over(so_far).alias(n) for n in (*row_parts, "_gone")])
+        post = F.struct(F.col(self.key), *[(F.col(f"_{c}.v") if c in self.sticky else F.col(f"_row.{c}")).alias(c) for c in self.columns])
+        state = state.withColumn("after", F.when(F.col("_row").isNotNull() & ~F.col("_gone"), post))
+        changed = state.withColumn("before", F.lag("after").over(in_order)).where((F.col("place") >= 0) & ~F.col("before").eqNullSafe(F.col("after")))
+        names = F.array(*[F.lit(name) for name in batches])
+        return changed.select(F.get(names, "place").alias("batch"), self.key, "before", "after")
+
+    def compact(self, path: str = None, keep_seconds: float = KEEP_SECONDS, batches: list[str] = None) -> "KeyedPostTable":
+        """Fold all finished batches into the base, or only `batches`; or write the resolved rows as a new table at `path`.
 
         Each row keeps the order of its winning version and of each sticky
         value, so later upserts resolve against it exactly as against the full
@@ -237,19 +295,23 @@ class KeyedPostTable:
             return KeyedPostTable(self.spark, path, sticky=self.sticky, order=self.order, order_type=self.order_type)
 
         last = self._last_fold(source)
-        finished, deleted = self._finished(source, "batches"), self._finished(source, "deletes")
+        finished, deleted = (
+            {name: written for name, written in self._finished(source, kind).items()
+             if batches is None or name in batches or last and last[kind].get(name) == written} for kind in ("batches", "deletes"))
         buckets = last.buckets if last else self.buckets
         fresh = self._fresh(source, last).where(F.col("batch").isin(list(finished)))
-        changed = fresh.select(self.key)
-        if new := dict(deleted.items() - (last.deletes.items() if last else set())):
-            changed = changed.union(self.deletes(source).where(F.col("batch").isin(list(new))).select(self.key))
-        touched = {r.bucket for r in changed.select(self._bucket(buckets).alias("bucket")).distinct().collect()}
         number = (last.fold if last else 0) + 1
         name = f"fold={number}-{uuid.uuid4().hex[:8]}"
+        changed, gone = fresh.select(self.key), last.deleted if last else None
+        if new := dict(deleted.items() - (last.deletes.items() if last else set())):
+            every = self.deletes(source).where(F.col("batch").isNull() | F.col("batch").isin(list(new)))
+            every.select(self.key).distinct().write.parquet(os.path.join(source, "deleted", name))
+            changed, gone = changed.union(every.where("batch is not null").select(self.key)), name
+        touched = {r.bucket for r in changed.select(self._bucket(buckets).alias("bucket")).distinct().collect()}
         homes = {b: home for b, home in (last.homes if last else {}).items() if b not in touched}
         if touched:
             target = os.path.join(source, "base", name)
-            rows = self._without_deleted(source, self._resolve(self._base(source, last, touched), fresh))
+            rows = self._without_deleted(source, self._resolve(self._base(source, last, touched), fresh), deleted)
             (rows.select(*columns, self._bucket(buckets).alias("bucket")).repartition(len(touched), "bucket")
              .sortWithinPartitions("bucket", self.key).write.partitionBy("bucket")
              .option(f"parquet.bloom.filter.enabled#{self.key}", "true")
@@ -257,7 +319,7 @@ class KeyedPostTable:
             filled = {int(re.search(r"bucket=(\d+)$", p)[1]) for p in list_paths(self.spark, os.path.join(target, "bucket=*"))}
             homes |= dict.fromkeys(filled, name)
             self._made |= {(source, os.path.join("base", name), f"bucket={b}") for b in filled}
-        record = self.spark.createDataFrame([(number, name, buckets, homes, finished, deleted)], FOLDS)
+        record = self.spark.createDataFrame([(number, name, buckets, homes, gone, finished, deleted)], FOLDS)
         # A folder of its own, since writers of one folder would remove each other's files.
         record.coalesce(1).write.parquet(os.path.join(source, "folds", f"record={name[5:]}"))
         self._remove_replaced(source, keep_seconds)
