@@ -25,9 +25,14 @@ POST_CHECKS = [
 MALFORMED = "malformed_json"
 
 
+def _mark(value: Column) -> Column:
+    """A number that a text cannot hold itself, short of breaking the hash."""
+    return F.xxhash64(value)
+
+
 def wrapped_parse(value: Column) -> Column:
-    """Parse `[value,0]` into a variant; NULL when that is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    """Parse `[value,mark]` into a variant; NULL when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), _mark(value).cast("string"), F.lit("]")))
 
 
 def object_of(wrapped: Column, value: Column) -> Column:
@@ -35,18 +40,13 @@ def object_of(wrapped: Column, value: Column) -> Column:
     exactly one JSON object.
 
     The parser stops after the first complete value, so `value` may close the
-    array early and go on: `{},0] more`.  No text can do that both in an
-    array and as the member of an object, so it must parse as either.
-    Repeated keys, a leading byte-order mark, cut-off text and anything but
-    surrounding JSON white space make a parse fail.
+    array early and go on: `{},0] more`.  Then the second element is not the
+    mark.  Repeated keys, a leading byte-order mark, cut-off text and anything
+    but surrounding JSON white space make the parse fail.
     """
-    one_element = (
-        F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    alone = F.try_variant_get(wrapped, "$[1]", "bigint") == _mark(value)
     is_object = F.regexp_like(value, F.lit(r"^[ \t\n\r]*\{"))
-    return F.when(is_object & one_element & member, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(is_object & alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_object(value: Column) -> Column:

@@ -116,12 +116,19 @@ def feed_to_table(spark: SparkSession, data_dir: str, table_path: str = None,
     return load_feed(read_feed(spark, data_dir), table_path or run_dir(spark, "post_table"), terms, lang, batch_id)
 
 
+def batch_name(kind: str, rows: DataFrame) -> str:
+    """A name for the batch that `rows` make, by the positions (`seq`) they cover: the same input gets the same name."""
+    return "{}-{}-{}".format(kind, *rows.agg(F.min("seq"), F.max("seq")).first())
+
+
 def load_feed(feed: DataFrame, table_path: str, terms=X.DEFAULT_TERMS, lang: str = "en",
-              batch_id: str = None) -> DataFrame:
-    """Upsert the posts of `feed` into the keyed table at `table_path`, as `feed_to_table` does; return its rows."""
+              batch_id: str = None, deletes: bool = False) -> DataFrame:
+    """Upsert the posts of `feed` into the keyed table at `table_path`, as `feed_to_table` does; return its rows.
+
+    With `deletes`, posts that delete notices of the feed name are removed.
+    """
     spark = feed.sparkSession
-    if batch_id is None:
-        batch_id = "feed-{}-{}".format(*feed.agg(F.min("seq"), F.max("seq")).first())
+    batch_id = batch_id or batch_name("feed", feed)
     # One parse of the feed: rejected and kept lines are written once, split
     # by kind; the quarantine is the rejected part, the upsert reads the rest.
     staged = os.path.join(table_path, "staging", f"batch={batch_id}")
@@ -132,6 +139,8 @@ def load_feed(feed: DataFrame, table_path: str, terms=X.DEFAULT_TERMS, lang: str
                      os.path.join(table_path, "quarantine"), batch_id)
     table = KeyedPostTable(spark, table_path)
     table.upsert(kinds.where(F.col("kind") == "kept").select("seq", *schemas.POST_COLUMNS), batch_id)
+    if deletes:
+        table.delete(kinds.where(F.col("deleted_id").isNotNull()).select(F.col("deleted_id").alias("id")), batch_id)
     return table.read()
 
 

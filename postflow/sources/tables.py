@@ -34,6 +34,11 @@ def read_post_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "post_cells", schemas.POST_CELLS)
 
 
+def read_legacy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell version of an older installation's post table."""
+    return _read(spark, data_dir, "legacy_cells", schemas.POST_CELLS)
+
+
 def read_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts exported earlier as nested records."""
     return _read(spark, data_dir, "feed_archive", schemas.FEED_ARCHIVE)
