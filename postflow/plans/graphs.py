@@ -18,10 +18,11 @@ def threads(posts: DataFrame) -> DataFrame:
     # shuffle below it are computed once and reused.
     posts = posts.where(F.col("id").isNotNull())
     present = posts.select(F.col("id").alias("parent"), F.lit(True).alias("_present"))
-    linked = posts.select("id", F.col("inReplyToStatusId").alias("reply"))\
-        .join(present.withColumnRenamed("parent", "reply"), "reply", "left")
-    nodes = linked.select("id", F.when(F.col("_present"), F.col("reply")).alias("parent"),
-                          (F.col("reply").isNotNull() & F.col("_present").isNull()).alias("missing_parent"))
+    replies = posts.select("id", F.col("inReplyToStatusId").alias("parent"))
+    linked = replies.where(F.col("parent").isNotNull()).join(present, "parent", "left").select(
+        "id", F.when(F.col("_present"), F.col("parent")).alias("parent"), F.col("_present").isNull().alias("missing_parent"))
+    # Most posts reply to nothing; they would all meet in one task of the join.
+    nodes = linked.unionByName(replies.where(F.col("parent").isNull()).withColumn("missing_parent", F.lit(False)))
     roots = chain_roots(nodes.select("id", "parent"))
     flags = nodes.select(F.col("id").alias("root_id"), F.col("missing_parent").alias("root_missing_parent"))
     out = roots.join(flags, "root_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postflow import schemas
 from postflow.operators import cells as CL
-from postflow.operators.ranking import number_rows, top_k
+from postflow.operators.ranking import number_rows, top_k, top_k_per_group
 from postflow.plans import reference_sql as R
 from postflow.sources.tables import read_post_cells
 
@@ -49,11 +49,15 @@ def stored_posts_from_cells(spark: SparkSession, data_dir: str, columns=None) ->
     return CL.cells_to_posts(read_post_cells(spark, data_dir), columns)
 
 
+def report_counts(posts: DataFrame) -> DataFrame:
+    """The lines of all reports of `posts`, from one pass."""
+    post_view(posts)
+    return posts.sparkSession.sql(REPORT_GROUPING_SETS_SQL)
+
+
 def report_lines(posts: DataFrame) -> DataFrame:
     """All report lines of `posts`, ranked within each report."""
-    post_view(posts)
-    lines = posts.sparkSession.sql(REPORT_GROUPING_SETS_SQL)
-    ranked = number_rows(lines, report_order(), partition_by=["report"])
+    ranked = number_rows(report_counts(posts), report_order(), partition_by=["report"])
     return ranked.select("report", "group_key", "n", "rank")
 
 
@@ -70,8 +74,8 @@ def reports_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """The first `rows` lines of each ordered report, as shown on screen."""
-    lines = report_suite(spark, data_dir)
-    return lines.where(F.col("rank") <= rows).select("report", "rank", "group_key", "n")
+    lines = report_counts(stored_posts_from_cells(spark, data_dir))
+    return top_k_per_group(lines, ["report"], report_order(), rows).select("report", "rank", "group_key", "n")
 
 
 def _count_report(posts: DataFrame, column: str) -> DataFrame:
