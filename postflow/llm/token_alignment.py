@@ -48,7 +48,7 @@ class Sparse(NamedTuple):
     @classmethod
     def of(cls, rows: np.ndarray, columns: np.ndarray, n_rows: int) -> "Sparse":
         """The matrix with these entries, which are ordered by row."""
-        return cls(np.searchsorted(rows, np.arange(n_rows + 1)), columns)
+        return cls(np.r_[0, np.cumsum(np.bincount(rows, minlength=n_rows))], columns)
 
     @property
     def rows(self) -> np.ndarray:
@@ -56,16 +56,24 @@ class Sparse(NamedTuple):
         return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; quickest where they are nearly in order."""
+    ordered = np.sort(values, kind="stable")
+    return ordered[np.diff(ordered, prepend=-1) > 0]
+
+
 def product(left: Sparse, right: Sparse, width: int) -> Sparse:
     """Where the product of two matrices is not zero, row by row after Gustavson.
 
     A row of the result unites the rows of `right` that the left row's entries name.  `width` is the number of
     columns of `right`.
     """
-    lengths = np.diff(right.starts)[left.columns]
-    ends = np.cumsum(lengths)
-    at = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(right.starts[left.columns] - ends + lengths, lengths)
-    entries = np.unique(np.repeat(left.rows, lengths) * width + right.columns[at])
+    rows, begins = left.rows, right.starts[left.columns]
+    lengths = right.starts[left.columns + 1] - begins
+    if (lengths != 1).any():
+        ends = np.cumsum(lengths)
+        rows, begins = np.repeat(rows, lengths), np.arange(ends[-1]) + np.repeat(begins - ends + lengths, lengths)
+    entries = _distinct(rows * width + right.columns[begins])
     return Sparse.of(entries // width, entries % width, len(left.starts) - 1)
 
 
@@ -107,8 +115,10 @@ class Tokenizers:
         self.n_ids = max(len(self.a_lengths), len(self.b_lengths))
         powers = 10 ** np.arange(len(str(self.n_ids)) - 1, -1, -1)
         numbers = np.arange(self.n_ids)[:, None]
-        self.digits = (numbers // powers % 10 + ord("0")).astype(np.uint8)
-        self.digits_used = np.maximum(numbers, 1) >= powers
+        # Each id as text behind a sign, and which of these characters it needs.
+        self.written = np.pad((numbers // powers % 10 + ord("0")).astype(np.uint8), ((0, 0), (1, 0)))
+        self.used = np.pad(np.maximum(numbers, 1) >= powers, ((0, 0), (1, 0)), constant_values=True)
+        self.widths = self.used.sum(axis=1)
 
     def _piece(self, i: int) -> bytes:
         piece = self._pieces.id_to_piece(i)
@@ -120,7 +130,7 @@ class Tokenizers:
         if not text:
             return nothing, nothing
         b = self._pieces.encode(text, num_threads=1)
-        if b"".join([self.b_bytes[i] for i in b]) != b" " + text.encode():
+        if b"".join(map(self.b_bytes.__getitem__, b)) != b" " + text.encode():
             return nothing, nothing
         return self._codec.encode(" " + text).astype(np.int64), np.array(b, dtype=np.int64)
 
@@ -145,17 +155,17 @@ def _write_groups(both: Tokenizers, a: np.ndarray, a_groups: np.ndarray, b: np.n
 
     A group of `opening` has nothing before it, any other a semicolon.
     """
-    a_at = np.arange(len(a)) + np.searchsorted(b_groups, a_groups, "left")
-    b_at = np.arange(len(b)) + np.searchsorted(a_groups, b_groups, "right")
+    a_at = np.arange(len(a)) + np.r_[0, np.cumsum(np.bincount(b_groups))][a_groups]
+    b_at = np.arange(len(b)) + np.cumsum(np.bincount(a_groups))[b_groups]
     ids, groups = np.empty(len(a) + len(b), np.int64), np.empty(len(a) + len(b), np.int64)
     ids[a_at], ids[b_at], groups[a_at], groups[b_at] = a, b, a_groups, b_groups
-    signs = np.full(len(ids), ord(","), dtype=np.uint8)
+    written, used, widths = both.written[ids], both.used[ids], both.widths[ids]
+    written[:, 0] = ord(",")
     first_a, first_b = (at[np.diff(own, prepend=-1) > 0] for at, own in ((a_at, a_groups), (b_at, b_groups)))
-    signs[first_a], signs[first_b] = ord(";"), ord("|")
-    written = np.column_stack([signs, both.digits[ids]])
-    used = np.column_stack([np.ones(len(ids), bool), both.digits_used[ids]])
+    written[first_a, 0], written[first_b, 0] = ord(";"), ord("|")
     used[first_a[opening], 0] = False
-    return written[used], np.bincount(groups, used.sum(axis=1), len(first_a)).astype(np.int64)
+    widths[first_a[opening]] -= 1
+    return written.ravel()[np.flatnonzero(used)], np.bincount(groups, widths, len(first_a)).astype(np.int64)
 
 
 def align(texts: list[str | None], both: Tokenizers) -> dict[str, np.ndarray | list]:
@@ -163,13 +173,16 @@ def align(texts: list[str | None], both: Tokenizers) -> dict[str, np.ndarray | l
 
     `pairs` is ordered by text; `bounds` says where the pairs of each text begin.
     """
-    encoded = [both.encode(t) for t in texts]
+    known = {t: both.encode(t) for t in set(texts)}
+    encoded = [known[t] for t in texts]
     a, b = (np.concatenate([e[i] for e in encoded]) if encoded else np.zeros(0, np.int64) for i in (0, 1))
     a_ends, b_ends = np.cumsum(both.a_lengths[a]), np.cumsum(both.b_lengths[b])
     n_a, n_b = (np.array([len(e[i]) for e in encoded], dtype=np.int64) for i in (0, 1))
     limits = np.r_[0, a_ends][np.r_[0, np.cumsum(n_a)]]
     counts = {"n_a": n_a, "n_b": n_b} | {c: np.zeros(len(texts), dtype=np.int64) for c in COUNTS[2:]}
-    shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    a_stops, b_stops = np.zeros(limits[-1] + 1, dtype=bool), np.zeros(limits[-1] + 1, dtype=bool)
+    a_stops[a_ends], b_stops[b_ends] = True, True
+    shared = np.flatnonzero(a_stops & b_stops)
     digests = [hashlib.sha256() for _ in texts]
     keys, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     done = 0
@@ -181,7 +194,7 @@ def align(texts: list[str | None], both: Tokenizers) -> dict[str, np.ndarray | l
         (a_now, a_to), (b_now, b_to) = ((ids[slice(*np.searchsorted(e, (done, end), "right"))],
                                          e[slice(*np.searchsorted(e, (done, end), "right"))] - done)
                                         for ids, e in ((a, a_ends), (b, b_ends)))
-        a_groups, b_groups = np.searchsorted(ends, a_to), np.searchsorted(ends, b_to)
+        a_groups, b_groups = (np.cumsum(last) - last for last in (b_stops[a_to + done], a_stops[b_to + done]))
         owner = np.searchsorted(limits, ends + done, "left") - 1
         linked = overlaps(a_to, b_to)
         of_link = owner[a_groups[linked.rows]]
@@ -271,7 +284,8 @@ def align_tokens(documents: DataFrame, tokenizers: tuple[bytes, bytes], doc_id:
     _measured(rows, tokenizers).write.parquet(path)
     measured = spark.read.parquet(path)
     n_ids = _tokenizers(*tokenizers).n_ids
-    linked = _pairs_of_blocks(measured)
+    _pairs_of_blocks(measured).write.parquet(f"{path}-pairs")
+    linked = spark.read.parquet(f"{path}-pairs")
     totals = linked.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.pmod("pair", F.lit(n_ids)))
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
     known = totals.join(highest, "b").select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
