@@ -77,7 +77,7 @@ def find_spans(text: str) -> list[Span]:
                 for i in range(0, len(parts) - 3, 4):
                     four = parts[i:i + 4]
                     end = start + sum(map(len, four)) + 3
-                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in four):
+                    if all(len(n) <= 3 and int(n or 0) <= 255 for n in (p.lstrip("0") for p in four)):
                         found["ip"].append((start, end))
                     start = end + 1
             if at >= grouped_end:
@@ -102,6 +102,9 @@ def find_spans(text: str) -> list[Span]:
             kind, form, where = {"scheme": ("login", _LOGIN, at), "key": ("secret", _KEY, at),
                                  "secret": ("secret", _ASSIGNED, last + 1),
                                  "account": ("account", _NUMBERED, last + 1)}[cue]
+            # A cue within what the last one introduced says nothing new.
+            if found[kind] and where < found[kind][-1][1]:
+                continue
             if match := form.match(text, where):
                 start, end = match.span(match.lastindex or 0)
                 if not found[kind] or start >= found[kind][-1][1]:
