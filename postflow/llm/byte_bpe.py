@@ -13,7 +13,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +41,13 @@ class Codec:
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self._ranks = ranks
         self._split = tiktoken.Encoding("split", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._whole = tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _whole(self) -> tiktoken.Encoding:
+        """Few texts need it, and it takes as much memory as the other."""
+        return tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=self._ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids; a long run of white space, which would exhaust the splitter's stack, is cut out by hand."""
@@ -64,7 +69,7 @@ class Codec:
 
 
 @cache
-def _codec(vocabulary: bytes) -> Codec:
+def codec_of(vocabulary: bytes) -> Codec:
     return Codec(vocabulary)
 
 
@@ -74,9 +79,9 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
         return file.read()
 
 
-def _described(codec: Codec, ids: np.ndarray, keep: bool) -> tuple:
-    return (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest(),
-            ids.astype(np.int32) if keep else None)
+def _described(codec: Codec, ids: np.ndarray, keep: bool, digest: bool) -> tuple:
+    digests = [hashlib.sha256(data).hexdigest() for data in (ids.tobytes(), codec.decode(ids))] if digest else [None, None]
+    return len(ids), *digests, ids.astype(np.int32) if keep else None
 
 
 def _columns(found: list[tuple]) -> dict[str, pa.Array]:
@@ -85,15 +90,18 @@ def _columns(found: list[tuple]) -> dict[str, pa.Array]:
     return {n: pa.array(v, k) for n, v, k in zip(names, zip(*found, strict=True), kinds, strict=True)}
 
 
-def _encode_chunks(long_texts: DataFrame, shared, chunk: int, overlap: int, keep: bool) -> DataFrame:
+def _encode_chunks(long_texts: DataFrame, shared, chunk: int, overlap: int, keep: bool, digest: bool) -> DataFrame:
     """Digest and encoding of every distinct long text."""
-    pieces = (long_texts.select(F.explode(F.sequence(F.lit(0), ((F.length("text") - 1) / chunk).cast("int"))).alias("at"),
-                                "digest", "text")
-              .select("digest", "at", F.substring("text", F.col("at") * chunk + 1, F.lit(chunk + overlap)).alias("text"))
-              .repartition("digest", "at"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, text in (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("digest", "text")), strict=True)):
+            for at in range(-(-len(text) // chunk)):
+                yield pa.RecordBatch.from_pylist([{"digest": name, "at": at, "text": text[at * chunk:(at + 1) * chunk + overlap]}], kinds)
+
+    kinds = pa.schema({"digest": pa.string(), "at": pa.int32(), "text": pa.string()})
+    pieces = long_texts.mapInArrow(cut, "digest string, at int, text string").repartition("digest", "at")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        codec = codec_of(shared.value)
         for batch in batches:
             rows = []
             for digest, at, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -109,7 +117,7 @@ def _encode_chunks(long_texts: DataFrame, shared, chunk: int, overlap: int, keep
                 names=["digest", "at", "opens", "text", "ids"])
 
     def stitch(table: pa.Table) -> pa.Table:
-        codec = _codec(shared.value)
+        codec = codec_of(shared.value)
         parts, waiting = [], []
         for row in table.sort_by("at").to_pylist():
             if row["opens"] and waiting:
@@ -121,7 +129,7 @@ def _encode_chunks(long_texts: DataFrame, shared, chunk: int, overlap: int, keep
                 waiting.append(row["text"])
         if waiting:
             parts.append(codec.encode("".join(waiting)))
-        found = _columns([_described(codec, np.concatenate(parts), keep)])
+        found = _columns([_described(codec, np.concatenate(parts), keep, digest)])
         return pa.table({"digest": table["digest"].slice(0, 1), **found})
 
     encoded = pieces.mapInArrow(encode, "digest string, at int, opens boolean, text string, ids binary")
@@ -129,12 +137,12 @@ def _encode_chunks(long_texts: DataFrame, shared, chunk: int, overlap: int, keep
 
 
 def encode_texts(documents: DataFrame, vocabulary: bytes, text: str = "text", chunk: int = CHUNK,
-                 overlap: int = OVERLAP, keep_ids: bool = True) -> DataFrame:
+                 overlap: int = OVERLAP, keep_ids: bool = True, digests: bool = True) -> DataFrame:
     """Every row with its number of tokens, their ids and the digests of the ids and of the decoded bytes.
 
     Ids are digested as little-endian 32-bit integers.  A null text counts as
     empty and has no tokens.  Repeated texts are encoded alike, whatever their
-    ids.  `token_ids` is null unless `keep_ids`.  Input columns named like a
+    ids.  `token_ids` is null unless `keep_ids`, and the digests are unless `digests`.  Input columns named like a
     result, or `digest`, give way to it.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
@@ -142,13 +150,13 @@ def encode_texts(documents: DataFrame, vocabulary: bytes, text: str = "text", ch
     size = F.length(F.coalesce(F.col(f"`{text}`"), F.lit("")))
 
     def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        codec = _codec(shared.value)
-        return _columns([_described(codec, codec.encode(t or ""), keep_ids) for t in batch.column(text).to_pylist()])
+        codec = codec_of(shared.value)
+        return _columns([_described(codec, codec.encode(t or ""), keep_ids, digests) for t in batch.column(text).to_pylist()])
 
     short = with_results(documents.where(size <= chunk), RESULTS, encode)
     long = documents.where(size > chunk).withColumn("digest", F.sha2(F.col(f"`{text}`").cast("binary"), 256))
     texts = long.groupBy("digest").agg(F.first(F.col(f"`{text}`")).alias("text"))
-    encoded = _encode_chunks(texts, shared, chunk, overlap, keep_ids)
+    encoded = _encode_chunks(texts, shared, chunk, overlap, keep_ids, digests)
     results = encoded.columns[1:]
     return short.unionByName(long.drop(*results).join(encoded, "digest").select(*(f"`{c}`" for c in short.columns)))
 
@@ -161,7 +169,7 @@ def decode_texts(encoded: DataFrame, vocabulary: bytes, ids: str = "token_ids",
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        codec = _codec(shared.value)
+        codec = codec_of(shared.value)
         rows = (r.values for r in batch.column(ids))
         return {text: pa.array([None if r is None else codec.decode(r.to_numpy()).decode(errors="replace")
                                 for r in rows], pa.string())}

@@ -146,13 +146,25 @@ def _shared_counts(heads: DataFrame) -> DataFrame:
         found = owners[np.repeat(differ | known, lengths)]
         nodes = np.r_[found, column("done", np.int64)]
         counts = np.r_[np.ones(len(found), np.int64), column("counts", np.int64)]
+        nodes, at = np.unique(nodes, return_inverse=True)
+        counts = np.bincount(at, counts, minlength=len(nodes)).astype(np.int64)
+        # Packed again, so a set arrives in a few large rows and not in one from each bucket.
+        parts = ((nodes.view(np.uint64) >> half) * np.uint64(buckets) >> half).astype(np.int32)
+        order = np.argsort(parts, kind="stable")
+        used, begins = np.unique(parts[order], return_index=True)
+        own = np.split(order, begins[1:]) if len(order) else []
+        return pa.table({"part": used, "nodes": pa.array([_binary(nodes[i]) for i in own], pa.binary()),
+                         "counts": pa.array([_binary(counts[i]) for i in own], pa.binary())})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        nodes, counts = (np.frombuffer(b"".join(table[c].to_pylist()), dtype=np.int64) for c in ("nodes", "counts"))
         unique, at = np.unique(nodes, return_inverse=True)
-        return pa.table({"node": unique, "n": np.bincount(at, counts, minlength=len(unique)).astype(np.int64)})
+        return pa.table({"node": unique, "shared": np.bincount(at, counts, minlength=len(unique)).astype(np.int64)})
 
     dealt = heads.select("node", "head").mapInArrow(
         deal, "bucket int, elements binary, owners binary, several binary, done binary, counts binary")
-    return (dealt.groupBy("bucket").applyInArrow(count, "node long, n long")
-            .groupBy("node").agg(F.sum("n").alias("shared")))
+    return (dealt.groupBy("bucket").applyInArrow(count, "part int, nodes binary, counts binary")
+            .groupBy("part").applyInArrow(add_up, "node long, shared long"))
 
 
 def _limited(df: DataFrame) -> DataFrame:

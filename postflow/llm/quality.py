@@ -40,6 +40,11 @@ class Classifier(NamedTuple):
     scale: np.ndarray
     weights: np.ndarray
 
+    @property
+    def informed(self) -> bool:
+        """Whether there were texts to learn from; if not, all texts have the same score."""
+        return bool(self.weights[:-1].any())
+
     def score(self, features: np.ndarray) -> np.ndarray:
         """The probability that each text is good."""
         return _sigmoid(_with_constant((features - self.mean) / self.scale) @ self.weights)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.byte_bpe import Codec, read_vocabulary
+from postflow.llm.byte_bpe import codec_of, read_vocabulary
 from postflow.llm.columns import text_column, with_results
 from postflow.sources.tables import table_path
 from postflow.sources.workspace import shared_dir
@@ -21,12 +21,10 @@ RANGE = 1024
 def encoded_lengths(documents: DataFrame, vocabulary: bytes, text: str = "text") -> DataFrame:
     """Every row with its text's number of tokens; null and empty texts have none."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    codecs: list[Codec] = []
 
     def measure(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        if not codecs:
-            codecs.append(Codec(shared.value))
-        return {"n_tokens": pa.array([len(codecs[0].encode(t)) if t else 0 for t in batch.column(text).to_pylist()],
+        codec = codec_of(shared.value)
+        return {"n_tokens": pa.array([len(codec.encode(t)) if t else 0 for t in batch.column(text).to_pylist()],
                                      pa.int64())}
 
     return with_results(text_column(documents, text), "n_tokens long", measure)
@@ -60,10 +58,12 @@ def length_table(lengths: DataFrame, tokens: str = "n_tokens") -> DataFrame:
 
 
 def kept_tokens(table: DataFrame, limit: int) -> DataFrame:
-    """The tokens that remain at any limit, from a length table: one row, null if no document is that long."""
+    """The tokens that remain at any limit, from a length table: one row, null if there are no documents."""
     reaching = F.col("documents") + F.col("documents_cut")
-    nearest = F.min_by(F.col("kept_tokens") - (F.col("context_limit") - limit) * reaching, "context_limit")
-    return table.where(F.col("context_limit") >= limit).agg(nearest.alias("kept_tokens"))
+    next_length = F.when(F.col("context_limit") >= limit, F.col("context_limit"))
+    nearest = F.min_by(F.col("kept_tokens") - (F.col("context_limit") - limit) * reaching, next_length)
+    # A limit above the longest document keeps all tokens.
+    return table.agg(F.coalesce(nearest, F.max("kept_tokens")).alias("kept_tokens"))
 
 
 def document_length_table(spark: SparkSession, data_dir: str) -> DataFrame:
