@@ -149,15 +149,18 @@ def _classed(blocks: DataFrame, size: int, distinct: int, frequent: np.ndarray)
                 classes = _classes(np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["endings"], np.uint16),
                                    totals, shared.value).astype(np.uint16)
                 own = np.log10((totals + 1) / (size + distinct + 1))
+                # All occurrences of a word in training texts add up to its count and the one by which that is raised.
+                learnt = numbers[np.repeat(~np.array(row["held"], dtype=bool), np.diff(bounds))]
+                mass = np.bincount(classes[learnt], 1 + 1 / totals[learnt], len(shared.value) + ENDINGS + 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["ids"]], pa.list_(pa.int64())), pa.array([row["held"]], pa.list_(pa.bool_())),
                      pa.array([classes[numbers].tobytes()], pa.binary()), pa.array([row["bounds"]], pa.binary()),
                      pa.array([np.add.reduceat((totals > 0)[numbers].astype(np.int64), bounds[:-1]).tolist()]),
-                     pa.array([np.add.reduceat(own[numbers], bounds[:-1]).tolist()])],
-                    names=["ids", "held", "classes", "bounds", "known", "base"])
+                     pa.array([np.add.reduceat(own[numbers], bounds[:-1]).tolist()]), pa.array([mass.tobytes()], pa.binary())],
+                    names=["ids", "held", "classes", "bounds", "known", "base", "mass"])
 
     return blocks.mapInArrow(classify, "ids array<long>, held array<boolean>, classes binary, bounds binary, "
-                                       "known array<long>, base array<double>")
+                                       "known array<long>, base array<double>, mass binary")
 
 
 def _classes(hashes: np.ndarray, endings: np.ndarray, totals: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -240,7 +243,8 @@ def _updated(start: np.ndarray, change: np.ndarray, shown: np.ndarray, shares: n
     lift[shares == 0] = 1
     lift[-1] = 1
     # Known words keep the probability that unknown ones leave them, in every state.
-    lift[:-1] /= (lift[:-1] * shares[:-1, None]).sum(axis=0) / shares[:-1].sum()
+    if shares[-1] < 1:
+        lift[:-1] /= (lift[:-1] * shares[:-1, None]).sum(axis=0) / shares[:-1].sum()
     return Model((start + 0.1) / (start + 0.1).sum(), change / change.sum(axis=1, keepdims=True), lift)
 
 
@@ -295,17 +299,17 @@ def train(blocks: DataFrame, shares: np.ndarray, states: int = STATES) -> Model:
 
 
 def _class_shares(blocks: DataFrame, classes: int) -> np.ndarray:
-    """The share of each class among training words; unknown words count as one."""
+    """The probability that each class's words have together, each count raised by one; unknown words count as one."""
     def shares(batches):
-        total = np.zeros(classes, dtype=np.int64)
+        total = np.zeros(classes)
         for batch in batches:
-            for row, texts in _texts(batch):
-                total += np.bincount(_training(texts, row["held"]).classes, minlength=classes)
+            for mass in batch.column("mass").to_pylist():
+                total += np.frombuffer(mass)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
 
     out = np.zeros(classes)
-    counted = blocks.select("held", "classes", "bounds").mapInArrow(shares, "at long, n long")
+    counted = blocks.select("mass").mapInArrow(shares, "at long, n double")
     for row in counted.groupBy("at").agg(F.sum("n").alias("n")).collect():
         out[row["at"]] = row["n"]
     out[-1] = 1
