@@ -42,6 +42,11 @@ BUCKET_ELEMENTS = 500_000
 #: Elements by which repeated candidate pairs are recognised early.
 LEAD = 8
 
+#: Bits of the outline by which two sets are told apart before they are compared, a multiple of 64.
+OUTLINE_BITS = 4096
+#: Bytes of a set's key that travel with each of its elements.
+OWNER_BYTES = 6
+
 _ORDERS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5851F42D4C957F2D))
 
 
@@ -73,6 +78,23 @@ def _binary(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).tobytes()
 
 
+def _short(keys: np.ndarray) -> bytes:
+    """The low bytes of each key."""
+    return keys.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :OWNER_BYTES].tobytes()
+
+
+def _long(packed: bytes) -> np.ndarray:
+    """The keys that `_short` packed, without their high bytes."""
+    keys = np.zeros((len(packed) // OWNER_BYTES, 8), np.uint8)
+    keys[:, :OWNER_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, OWNER_BYTES)
+    return keys.view("<i8").reshape(-1)
+
+
+def _owner(node: str) -> Column:
+    """The key of a set as `_shared_counts` returns it."""
+    return F.col(node).bitwiseAND(F.lit((1 << 8 * OWNER_BYTES) - 1))
+
+
 def _table(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
     columns = zip(*rows, strict=True) if rows else [[] for _ in names]
     return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names=names)
@@ -100,11 +122,14 @@ def _heads(documents: DataFrame, text: str, size: int, similarity: int) -> DataF
 
 
 def _shared_counts(heads: DataFrame) -> DataFrame:
-    """For each set how many elements of its head occur in heads of other sets.
+    """owner and shared: for each set how many elements of its head occur in heads of other sets, or a little more.
 
     Elements are dealt into ranges of hashes.  Before that, each batch keeps
     one occurrence of an element and settles the others, so an element that
-    very many sets hold arrives once from each batch.
+    very many sets hold arrives once from each batch.  Within its range an
+    element is told apart by half of its hash, and a set by the low bytes of
+    its key.  Where two coincide the count is too high, never too low, so as a
+    bound on what a set can share it holds.
     """
     buckets = max(1, -(-(heads.agg(F.sum("head_size")).first()[0] or 0) // BUCKET_ELEMENTS))
     half = np.uint64(32)
@@ -115,7 +140,9 @@ def _shared_counts(heads: DataFrame) -> DataFrame:
             own = [np.frombuffer(batch.column("head")[i].as_py(), dtype=np.uint64) for i in first.tolist()]
             if not own:
                 continue
+            # The low half of a hash deals evenly, also where only the smallest hashes of each set come.
             elements, owners = np.concatenate(own), np.repeat(nodes, [len(x) for x in own])
+            elements = elements << half | elements >> half
             order = np.argsort(elements)
             elements, owners = elements[order], owners[order]
             begins = np.flatnonzero(np.r_[True, elements[1:] != elements[:-1]])
@@ -129,14 +156,14 @@ def _shared_counts(heads: DataFrame) -> DataFrame:
             rows = []
             for i, a, b in zip(used.tolist(), np.searchsorted(ranges, used), np.searchsorted(ranges, used, "right"), strict=True):
                 part, at = slice(a, b), slice(i, None, buckets)
-                rows.append((i, _binary(elements[begins[part]]), _binary(owners[begins[part]]), _binary(several[part]),
-                             _binary(done[at]), _binary(counts[at])))
+                rows.append((i, _binary(elements[begins[part]].astype(np.uint32)), _short(owners[begins[part]]), _binary(several[part]),
+                             _short(done[at]), _binary(counts[at].astype(np.uint32))))
             yield _table(rows, ["bucket", "elements", "owners", "several", "done", "counts"], [pa.int32()] + [pa.binary()] * 5)
 
     def count(table: pa.Table) -> pa.Table:
         def column(name, kind):
             return np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
-        elements, owners = column("elements", np.uint64), column("owners", np.int64)
+        elements, owners = column("elements", np.uint32), _long(b"".join(table["owners"].to_pylist()))
         order = np.argsort(elements)
         elements, owners, several = elements[order], owners[order], column("several", bool)[order]
         begins = np.flatnonzero(np.r_[True, elements[1:] != elements[:-1]]) if len(elements) else np.zeros(0, np.int64)
@@ -144,12 +171,12 @@ def _shared_counts(heads: DataFrame) -> DataFrame:
         differ = np.maximum.reduceat(owners, begins) != np.minimum.reduceat(owners, begins) if len(begins) else begins > 0
         known = np.logical_or.reduceat(several, begins) if len(begins) else differ
         found = owners[np.repeat(differ | known, lengths)]
-        nodes = np.r_[found, column("done", np.int64)]
-        counts = np.r_[np.ones(len(found), np.int64), column("counts", np.int64)]
+        nodes = np.r_[found, _long(b"".join(table["done"].to_pylist()))]
+        counts = np.r_[np.ones(len(found), np.int64), column("counts", np.uint32)]
         nodes, at = np.unique(nodes, return_inverse=True)
         counts = np.bincount(at, counts, minlength=len(nodes)).astype(np.int64)
         # Packed again, so a set arrives in a few large rows and not in one from each bucket.
-        parts = ((nodes.view(np.uint64) >> half) * np.uint64(buckets) >> half).astype(np.int32)
+        parts = (nodes % buckets).astype(np.int32)
         order = np.argsort(parts, kind="stable")
         used, begins = np.unique(parts[order], return_index=True)
         own = np.split(order, begins[1:]) if len(order) else []
@@ -159,12 +186,12 @@ def _shared_counts(heads: DataFrame) -> DataFrame:
     def add_up(table: pa.Table) -> pa.Table:
         nodes, counts = (np.frombuffer(b"".join(table[c].to_pylist()), dtype=np.int64) for c in ("nodes", "counts"))
         unique, at = np.unique(nodes, return_inverse=True)
-        return pa.table({"node": unique, "shared": np.bincount(at, counts, minlength=len(unique)).astype(np.int64)})
+        return pa.table({"owner": unique, "shared": np.bincount(at, counts, minlength=len(unique)).astype(np.int64)})
 
     dealt = heads.select("node", "head").mapInArrow(
         deal, "bucket int, elements binary, owners binary, several binary, done binary, counts binary")
     return (dealt.groupBy("bucket").applyInArrow(count, "part int, nodes binary, counts binary")
-            .groupBy("part").applyInArrow(add_up, "node long, shared long"))
+            .groupBy("part").applyInArrow(add_up, "owner long, shared long"))
 
 
 def _limited(df: DataFrame) -> DataFrame:
@@ -172,17 +199,24 @@ def _limited(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _outline(elements: np.ndarray) -> bytes:
+    """A bit for every element; several may share one."""
+    bits = np.zeros(OUTLINE_BITS, dtype=bool)
+    bits[elements % np.uint64(OUTLINE_BITS)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _sets(documents: DataFrame, text: str, size: int, similarity: int) -> DataFrame:
-    """The whole set of each text with its heads under the second and third order."""
+    """The whole set of each text with its outline and its heads under the second and third order."""
     def list_sets(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         rows = []
         for own in shingle_sets(batch.column(text), size):
             head = _misses(len(own), similarity) + 1
-            rows.append((_binary(own), *(np.sort(words.mix(own ^ order))[:head].astype(np.int64) for order in _ORDERS)))
-        kinds = (pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-        return {n: pa.array(v, k) for n, v, k in zip(("elements", "second", "third"), zip(*rows, strict=True), kinds, strict=True)}
+            rows.append((_binary(own), _outline(own), *(np.sort(words.mix(own ^ order))[:head].astype(np.int64) for order in _ORDERS)))
+        kinds = (pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+        return {n: pa.array(v, k) for n, v, k in zip(("elements", "outline", "second", "third"), zip(*rows, strict=True), kinds, strict=True)}
 
-    return with_results(documents, "elements binary, second array<long>, third array<long>", list_sets).drop(text)
+    return with_results(documents, "elements binary, outline binary, second array<long>, third array<long>", list_sets).drop(text)
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -198,12 +232,26 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
                 kept.append(100 * common >= similarity * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("third").alias(f"{name}_third"),
-                           F.col("elements").alias(f"{name}_elements"))
+    def outlines_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs that may be alike: a bit that only one set has stands for an element that the other lacks."""
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint64).reshape(batch.num_rows, -1)
+                    for c in ("a_outline", "b_outline"))
+            n, m = (batch.column(c).to_numpy() for c in ("a_n", "b_n"))
+            common = np.minimum(n - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64),
+                                m - np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64))
+            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= similarity * (n + m - common)))
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for name in "ab":
+            pairs = pairs.join(sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns)), name)
+        return pairs
 
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(F.arrays_overlap("a_third", "b_third"))
-            .select("a", "b", "a_elements", "b_elements").mapInArrow(compare, "a long, b long"))
+    # Whole sets are fetched only for pairs that pass by their heads and outlines.
+    near = (with_both(pairs, "third", "outline", "n").where(F.arrays_overlap("a_third", "b_third"))
+            .select("a", "b", "a_outline", "b_outline", "a_n", "b_n").mapInArrow(outlines_fit, "a long, b long"))
+    return (with_both(near, "elements").select("a", "b", "a_elements", "b_elements")
+            .mapInArrow(compare, "a long, b long"))
 
 
 def _may_match(similarity: int) -> Column:
@@ -250,13 +298,13 @@ def _placed(documents: DataFrame, doc_id: str, text: str, size: int, similarity:
     filled = measured.where("n_shingles > 0")
     distinct = filled.groupBy("node").agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n"),
                                           F.max("needed").alias("needed"), F.max("head_size").alias("head_size"))
-    able = (distinct.join(_shared_counts(filled), "node").where("shared >= needed")
+    able = (distinct.join(_shared_counts(filled), _owner("node") == F.col("owner")).where("shared >= needed")
             .select("node", "n", "text_key").checkpoint())
     texts = keyed.select("text_key", "text").join(_limited(able), "text_key")
     whole = _sets(texts, "text", size, similarity).dropDuplicates(["node"]).drop("text_key").checkpoint()
-    shared = _shared_counts(whole.select("node", F.col("elements").alias("head"), F.col("n").alias("head_size")))
-    sets = (whole.join(shared, "node").where(100 * F.col("shared") >= similarity * F.col("n"))
-            .checkpoint())
+    shared = _shared_counts(whole.select("node", F.col("elements").alias("head"), F.col("n").alias("head_size"))).checkpoint()
+    sets = (whole.join(_limited(shared), _owner("node") == F.col("owner")).drop("owner")
+            .where(100 * F.col("shared") >= similarity * F.col("n")).checkpoint())
     links = _links(sets, similarity).toDF("src", "dst")
     joined = connected_components(sets.select("node"), links)
     ids = filled.groupBy("node").agg(F.min("doc_id").alias("least_id")).join(joined, "node", "left")
