@@ -268,8 +268,14 @@ def export_posts_by_day(spark: SparkSession, data_dir: str, out_path: str = None
     return written.groupBy(F.col("day").cast("date").alias("day")).agg(F.count("*").alias("n"))
 
 
-def term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed lines and posts mentioning each active term of the term table.
+def active_term_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active terms of the term table, each once, trimmed and in lower case."""
+    terms = read_track_terms(spark, data_dir).where(F.col("active"))
+    return terms.select(F.lower(F.regexp_replace("term", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")).alias("term")).where(F.col("term") != F.lit("")).distinct()
+
+
+def term_hits(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every post with each term that its text mentions as a whole word; the text itself is left out.
 
     Terms come from data, so they are matched by a join rather than one
     pattern: a post can only mention a term when the term's first word is
@@ -277,18 +283,22 @@ def term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     emoji, is found by its first character.  Candidate (post, term) pairs
     from that join are then checked with the whole-word rule.
     """
-    terms = read_track_terms(spark, data_dir).where(F.col("active"))
-    terms = terms.select(F.lower(F.regexp_replace("term", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")).alias("term")).where(F.col("term") != F.lit("")).distinct()
     terms = terms.withColumn("first_word", F.coalesce(F.get(X.word_tokens(F.col("term")), F.lit(0)),
                                                       F.substring("term", 1, 1)))
-    posts = FD.flatten(read_feed(spark, data_dir)).select("seq", "id", F.lower("text").alias("lowered"))
+    posts = posts.withColumn("lowered", F.lower("text")).drop("text")
     signs = F.regexp_extract_all("lowered", F.lit(rf"(?!{X.WORD_CHAR})[^\s]"), F.lit(0))
-    words = posts.select("seq", "id", "lowered", F.explode(F.array_distinct(F.concat(
+    words = posts.select("*", F.explode(F.array_distinct(F.concat(
         X.word_tokens(F.col("lowered")), signs))).alias("first_word"))
     pattern = F.concat(F.lit(f"(?<!{X.WORD_CHAR})\\Q"), F.col("term"), F.lit(f"\\E(?!{X.WORD_CHAR})"))
-    hits = words.join(terms, "first_word").where(F.regexp_like(F.col("lowered"), pattern))
+    return words.join(terms, "first_word").where(F.regexp_like(F.col("lowered"), pattern)).drop("first_word", "lowered")
+
+
+def term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines and posts mentioning each active term of the term table."""
+    terms = active_term_table(spark, data_dir)
+    hits = term_hits(FD.flatten(read_feed(spark, data_dir)).select("id", "text"), terms)
     counts = hits.groupBy("term").agg(F.count("*").alias("n_lines"), F.count_distinct("id").alias("n_posts"))
-    out = terms.select("term").join(counts, "term", "left")
+    out = terms.join(counts, "term", "left")
     return out.select("term", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_posts", F.lit(0)).alias("n_posts"))
 
 
