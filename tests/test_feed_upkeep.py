@@ -1,4 +1,4 @@
-"""Erasure, retweet cascades and term suggestions against plain Python versions, on made-up feed lines."""
+"""Erasure, repairs, retweet cascades and term suggestions against plain Python versions, on made-up feed lines."""
 
 import json
 import math
@@ -11,6 +11,8 @@ import pytest
 from postflow import schemas
 from postflow.plans.cascades import retweet_cascades
 from postflow.plans.erasure import erase_deleted_posts
+from postflow.plans.repairs import repair_rejected_lines
+from postflow.plans.table_loads import feeds_table
 from postflow.plans.term_suggestions import suggest_tracked_terms
 from postflow.sources.tables import read_feed, read_legacy_cells
 
@@ -55,6 +57,31 @@ def test_deleted_posts_are_erased_everywhere(spark, folder):
     assert read_feed(spark, os.path.join(path, "again")).count() == len(kept)
 
 
+def test_rejected_lines_are_repaired(spark, folder):
+    def without(text, *fields):
+        return json.dumps({k: v for k, v in json.loads(text).items() if k not in fields})
+
+    reply = "in_reply_to_status_id"
+    broken = [line("20", "covid")[:-9], line("21", "covid")[:-1] + ',"lang":"en"}', without(line("22", "covid"), reply),
+              without(line("23", "covid", in_reply_to_status_id_str="x1"), reply), line("24", "covid", id_str=2.5), "[1]",
+              without(line("25", "covid"), "lang"), None]
+    feed = ["\ufeff" + line("1", "covid mark"), line("2", "covid rest") + ' {"more": 1}', line("3", "covid", id_str=3, timestamp_ms=17),
+            without(line("4", "covid old", in_reply_to_status_id_str="77"), reply), line("4", "covid new"),
+            without(line("5", "covid", in_reply_to_status_id_str=None), reply), "\ufeff" + line("6", "covid old"), line("6", "covid new"),
+            "\ufeff" + line("7", "off topic"), *broken]
+    later = ["\ufeff" + line("6", "covid newest") + "]"]
+    path = folder(feed, later)
+    table = os.path.join(path, "table")
+    for _ in range(2):
+        got = {(r.id, r.change, r.text, r.inReplyToStatusId, r.timeStamp) for r in repair_rejected_lines(spark, path, table).collect()}
+        ms = "1772323200000"
+        assert got == {("1", "insert", "covid mark", None, ms), ("2", "insert", "covid rest", None, ms), ("3", "insert", "covid", None, "17"),
+                       ("4", "update", "covid new", "77", ms), ("5", "insert", "covid", None, ms), ("6", "update", "covid newest", None, ms)}
+        assert feeds_table(spark, table).read().count() == 6
+        left = spark.read.parquet(os.path.join(table, "quarantine")).collect()
+        assert sorted(str(r.value) for r in left) == sorted(map(str, broken)) and all(r.reason for r in left)
+
+
 def test_retweets_lead_to_their_originals(spark, folder):
     feed = [line("1", "Masks help a lot", "ann"), line("2", "RT @ann: Masks help a lot", "bob"),
             line("3", "RT @bob: RT @ann: Masks help…", "cy"), line("4", "RT @ann: Masks…", "bob"),
@@ -91,9 +118,10 @@ def test_jobs_on_odd_rows(spark, odd_dir):
     cascades = retweet_cascades(spark, odd_dir)
     assert cascades.where("n_authors > n_retweets or depth < 1 or first_at > last_at").count() == 0
     assert suggest_tracked_terms(spark, odd_dir, k=5).count() <= 5
+    assert repair_rejected_lines(spark, odd_dir).where("change is null or lang != 'en'").count() == 0
 
 
 def test_jobs_on_empty_feeds(spark, folder):
     path = folder([])
-    for job in (erase_deleted_posts, retweet_cascades, suggest_tracked_terms):
+    for job in (erase_deleted_posts, repair_rejected_lines, retweet_cascades, suggest_tracked_terms):
         assert job(spark, path).count() == 0
