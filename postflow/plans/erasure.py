@@ -9,7 +9,7 @@ from postflow.functions import json as J
 from postflow.operators import feed as FD
 from postflow.plans.table_loads import FEEDS
 from postflow.sources.tables import read_feed, read_legacy_cells, table_path
-from postflow.sources.workspace import run_dir
+from postflow.sources.workspace import remove_folder, run_dir
 
 #: An id in the text of a line, quoted or bare.  The line may be cut off behind it.
 HELD_ID = r'"id(?:_str)?"\s*:\s*(?:"([^"]*)|([^\s",\]}]+))'
@@ -32,7 +32,7 @@ def erase_deleted_posts(spark: SparkSession, data_dir: str, out_dir: str = None)
     is listed, with zeros if nothing was left of it.
     """
     out_dir = out_dir or run_dir(spark, "erasure")
-    staged_path = os.path.join(run_dir(spark, "erasure"), "staged")
+    staged_path = run_dir(spark, "erasure-staged")
     lines = None
     for name in FEEDS:
         feed = read_feed(spark, data_dir, name).withColumn("feed", F.lit(name))
@@ -58,4 +58,6 @@ def erase_deleted_posts(spark: SparkSession, data_dir: str, out_dir: str = None)
     n_cells = cells.groupBy(F.col("row_key").alias("id")).agg(F.count("*").alias("n_cells"))
     log = deleted.join(n_lines, "id", "left").join(n_cells, "id", "left")
     log.select("id", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_lines", "n_cells")]).write.parquet(os.path.join(out_dir, "erased"))
+    # The staged lines still hold what was erased.
+    remove_folder(spark, staged_path)
     return spark.read.parquet(os.path.join(out_dir, "erased"))

@@ -15,6 +15,7 @@ from postflow.plans.repairs import repair_rejected_lines
 from postflow.plans.table_loads import feeds_table
 from postflow.plans.term_suggestions import suggest_tracked_terms
 from postflow.sources.tables import read_feed, read_legacy_cells
+from postflow.sources.workspace import list_paths, shared_dir
 
 START = datetime(2026, 3, 1)
 
@@ -50,6 +51,7 @@ def test_deleted_posts_are_erased_everywhere(spark, folder):
     out = os.path.join(path, "out")
     assert {tuple(r) for r in erase_deleted_posts(spark, path, out).collect()} == {("1", 5, 2), ("2", 1, 2), ("99", 0, 0)}
     assert sorted(str(r.value) for r in read_feed(spark, out).collect()) == sorted(map(str, kept))
+    assert not list_paths(spark, os.path.join(shared_dir(spark), "postflow", "erasure-staged-*"))
     assert read_feed(spark, out, "feed_next").count() == 3
     assert {r.row_key for r in read_legacy_cells(spark, out).collect()} == {"12"}
     again = erase_deleted_posts(spark, out, os.path.join(path, "again"))
