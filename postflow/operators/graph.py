@@ -73,12 +73,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         drawn = now
         both = stars.select(F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))))
         least = both.groupBy("src").agg(F.min("dst").alias("low"))
-        wide = both.join(least, "src").where("dst > src").select(
+        wide = both.join(least.hint("merge"), "src").where("dst > src").select(
             F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct()
         least = wide.groupBy("src").agg(F.min("dst").alias("low"))
-        stars = _cut(wide.join(least, "src").select(F.explode(F.array("src", "dst")).alias("src"), F.col("low").alias("dst"))
+        stars = _cut(wide.join(least.hint("merge"), "src").select(F.explode(F.array("src", "dst")).alias("src"), F.col("low").alias("dst"))
                      .where("src != dst").distinct())
-    return nodes.select("node").distinct().join(stars.withColumnRenamed("src", "node"), "node", "left").select(
+    return nodes.select("node").distinct().join(
+        stars.withColumnRenamed("src", "node").hint("merge"), "node", "left").select(
         "node", F.coalesce("dst", "node").alias("label"))
 
 

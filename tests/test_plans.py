@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from postflow.plans import approx, feed_jobs, post_analytics, reports, text_mining
+from postflow.plans import approx, campaigns, feed_jobs, post_analytics, reports, text_mining
 from postflow.sources.tables import read_post_cells
 
 
@@ -45,3 +45,11 @@ def test_position_filter_reaches_the_scan(spark, small_dir):
     from postflow.plans import history
     text = plan_text(history.table_as_of(spark, small_dir, as_of_seq=100))
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(seq,100\)", text)
+
+
+@pytest.mark.parametrize("job", [campaigns.find_campaigns], ids=lambda f: f.__name__)
+def test_tables_that_grow_with_the_posts_are_not_broadcast(spark, job):
+    # Posts made up for the test.
+    rows = [(f"{i}", f"one text that many people copy {i % 3}", "u") for i in range(9)]
+    found = job(spark.createDataFrame(rows, "id string, text string, username string"))
+    assert found.count() and "Broadcast" not in plan_text(found)
