@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postflow.functions import text as X
 from postflow.functions import time as TM
 from postflow.operators.feed import computed_once
+from postflow.operators.minhash import band_buckets
 from postflow.operators.ranking import top_k_per_group
 from postflow.plans import reference_sql as R
 from postflow.plans.feed_jobs import latest_versions, stored_posts
@@ -34,75 +35,45 @@ def daily_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 # -- near duplicates ---------------------------------------------------------
 
-_PRIME = (1 << 31) - 1
-
-
-def _minhash_params(count: int, seed: int):
-    import random
-    rnd = random.Random(seed)
-    return [(rnd.randrange(1, _PRIME), rnd.randrange(0, _PRIME)) for _ in range(count)]
-
-
 def near_duplicate_pairs(posts: DataFrame, bands: int = 10, rows: int = 4, min_jaccard: float = 0.6,
                          seed: int = 7) -> DataFrame:
-    """Pairs of posts whose word-3-gram sets have Jaccard >= `min_jaccard`.
+    """Pairs of posts whose word-3-gram sets have Jaccard >= `min_jaccard`; post ids are distinct.
 
     Candidates come from banded MinHash: `bands * rows` hash functions per
     text, and two texts are compared when all rows of some band agree.
     With 10 bands of 4 rows a pair with Jaccard 0.8 is a candidate with
     probability 1 - (1 - 0.8**4)**10 > 99.4%.  Texts with identical shingle sets are
     grouped first, so exact copies are hashed once; every candidate is
-    then checked with the exact Jaccard.
+    then checked with the exact Jaccard.  Shingles and sets are told apart by
+    64-bit hashes, so only numbers are shuffled until pairs get their ids.
     """
     # Split once, then build the shingles from the word array; without the
     # barrier Catalyst would inline the split into every element access.
-    words = computed_once(posts.select("id", "text"), "w", X.whitespace_words(F.col("text")))
-    w = F.col("w")
-    shingles = F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size(w) - 3),
-        lambda i: F.concat_ws(" ", F.element_at(w, i + 1), F.element_at(w, i + 2), F.element_at(w, i + 3))))
-    docs = words.select("id", F.when(F.size(w) >= 3, F.array_sort(shingles)).alias("sh"))\
-        .where(F.col("sh").isNotNull())
-    # Shingle sets are used four times below; keep them instead of
-    # re-deriving them from the input each time.
-    docs = docs.withColumn("set_key", F.sha2(F.array_join("sh", "\u0001"), 256)).persist()
-    sets = docs.groupBy("set_key").agg(F.first("sh").alias("sh"))
-
-    # MinHash signature: one row per (set, shingle), `bands * rows` universal
-    # hashes as plain arithmetic, then a min per set.  The rows of one set
-    # come from one input row, so the partial aggregate collapses them
-    # before the shuffle.
-    params = _minhash_params(bands * rows, seed)
-    per_shingle = sets.select("set_key", F.explode("sh").alias("s"))\
-        .select("set_key", F.pmod(F.xxhash64("s"), F.lit(_PRIME)).alias("h"))
-    hashed = per_shingle.select(
-        "set_key", *[F.pmod(F.col("h") * F.lit(a) + F.lit(b), F.lit(_PRIME)).alias(f"m{i}")
-                     for i, (a, b) in enumerate(params)])
-    signed = hashed.groupBy("set_key").agg(*[F.min(f"m{i}").alias(f"m{i}") for i in range(len(params))])
-    signed = signed.select("set_key", F.array(*[F.col(f"m{i}") for i in range(len(params))]).alias("sig"))
-    band_keys = F.array(*[
-        F.struct(F.lit(j).alias("band"), F.xxhash64(F.slice("sig", j * rows + 1, rows)).alias("bucket"))
-        for j in range(bands)
-    ])
-    # Both sides of the bucket self-join read these rows.
-    buckets = signed.select("set_key", F.explode(band_keys).alias("b"))\
-        .select("set_key", "b.band", "b.bucket").persist()
-    a = buckets.withColumnRenamed("set_key", "key_a")
-    b = buckets.withColumnRenamed("set_key", "key_b")
-    cand = a.join(b, ["band", "bucket"]).where(F.col("key_a") < F.col("key_b")).select("key_a", "key_b").distinct()
-    sh_a = sets.select(F.col("set_key").alias("key_a"), F.col("sh").alias("sh_a"))
-    sh_b = sets.select(F.col("set_key").alias("key_b"), F.col("sh").alias("sh_b"))
-    scored = cand.join(sh_a, "key_a").join(sh_b, "key_b").withColumn(
-        "jaccard", F.size(F.array_intersect("sh_a", "sh_b")) / F.size(F.array_union("sh_a", "sh_b")))
-    set_pairs = scored.where(F.col("jaccard") >= F.lit(min_jaccard)).select("key_a", "key_b", "jaccard")
+    words = computed_once(posts.select("id", "text"), "w", X.whitespace_words(F.col("text"))).where(F.size("w") >= 3)
+    shingles = F.transform(F.sequence(F.lit(1), F.size("w") - 2), lambda i: F.xxhash64(
+        F.concat_ws(" ", F.element_at("w", i), F.element_at("w", i + 1), F.element_at("w", i + 2))))
+    docs = computed_once(words, "triples", F.array_sort(F.array_distinct(shingles)))\
+        .select("id", F.xxhash64("triples").alias("text_key"), "triples").checkpoint()
+    sets = docs.groupBy("text_key").agg(F.first("triples").alias("triples")).checkpoint()
+    ids = docs.select("text_key", "id")
+
+    # Joins are merged: all these tables grow with the posts, too large to be sent whole to every machine.
+    buckets = band_buckets(sets, bands, rows, seed)
+    a, b = buckets.withColumnRenamed("text_key", "key_a"), buckets.withColumnRenamed("text_key", "key_b")
+    # Dealt by one key, pairs are made distinct and meet the first set in the same place.
+    cand = a.join(b.hint("merge"), "bucket").where("key_a < key_b").select("key_a", "key_b").repartition("key_a").distinct()
+    sides = [sets.select(F.col("text_key").alias(f"key_{s}"), F.col("triples").alias(f"triples_{s}")).hint("merge") for s in "ab"]
+    common = F.size(F.array_intersect("triples_a", "triples_b"))
+    scored = cand.join(sides[0], "key_a").join(sides[1], "key_b").select(
+        "key_a", "key_b", (common / (F.size("triples_a") + F.size("triples_b") - common)).alias("jaccard"))
+    other = scored.where(F.col("jaccard") >= F.lit(min_jaccard))\
+        .join(ids.select(F.col("text_key").alias("key_b"), F.col("id").alias("y")).hint("merge"), "key_b")\
+        .join(ids.select(F.col("text_key").alias("key_a"), F.col("id").alias("x")).hint("merge"), "key_a")
     # Identical shingle sets pair with Jaccard 1.
-    same = docs.select(F.col("set_key").alias("key_a"), F.col("set_key").alias("key_b"), F.lit(1.0).alias("jaccard"))
-    all_pairs = set_pairs.unionByName(same.distinct())
-    ids_a = docs.select(F.col("set_key").alias("key_a"), F.col("id").alias("x"))
-    ids_b = docs.select(F.col("set_key").alias("key_b"), F.col("id").alias("y"))
-    pairs = all_pairs.join(ids_a, "key_a").join(ids_b, "key_b").where(F.col("x") != F.col("y"))
-    return pairs.select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"),
-                        F.col("jaccard").cast("double").alias("jaccard")).distinct()
+    same = ids.select("text_key", F.col("id").alias("x")).join(ids.select("text_key", F.col("id").alias("y")).hint("merge"), "text_key")\
+        .where("x < y").withColumn("jaccard", F.lit(1.0))
+    return other.select("x", "y", "jaccard").unionByName(same.select("x", "y", "jaccard")).select(
+        F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "jaccard")
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

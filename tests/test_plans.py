@@ -47,7 +47,7 @@ def test_position_filter_reaches_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(seq,100\)", text)
 
 
-@pytest.mark.parametrize("job", [campaigns.find_campaigns], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [campaigns.find_campaigns, text_mining.near_duplicate_pairs], ids=lambda f: f.__name__)
 def test_tables_that_grow_with_the_posts_are_not_broadcast(spark, job):
     # Posts made up for the test.
     rows = [(f"{i}", f"one text that many people copy {i % 3}", "u") for i in range(9)]
