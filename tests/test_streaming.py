@@ -9,9 +9,10 @@ from postflow.operators import feed as FD
 from postflow.operators import topic as TP
 from postflow.plans.feed_jobs import stored_posts
 from postflow.plans.history import stored_with_topic_rule, topic_table
+from postflow.sources.tables import read_feed
 from postflow.streaming import runner
 from postflow.streaming.consumer import consume_batch, run_consumer
-from postflow.streaming.publisher import TopicWriter, read_messages, run_publisher
+from postflow.streaming.publisher import TopicWriter, publish_batch, read_messages, run_publisher
 from tests.test_feed_checks import GOLDEN, golden_feed
 
 
@@ -167,3 +168,16 @@ def test_stream_results_do_not_depend_on_batch_boundaries(spark, scratch_dir, jo
     assert whole
     assert run_on(cuts, "cut", max_files=1) == whole
     assert run_on(list(reversed(cuts)), "reversed", max_files=1) == whole
+
+
+def test_publisher_keeps_only_what_it_writes(spark, small_dir, scratch_dir):
+    class Topic:
+        def write(self, messages, batch_id):
+            self.plan = messages._jdf.queryExecution().optimizedPlan().toString()
+            self.messages = messages.count()
+
+    topic = Topic()
+    publish_batch(read_feed(spark, small_dir), 0, topic, os.path.join(scratch_dir, "q"))
+    assert topic.messages and "InMemoryRelation" in topic.plan
+    # Parsed lines are several times as large as the messages made from them.
+    assert "_obj" not in topic.plan.split("InMemoryRelation")[1].splitlines()[0]
