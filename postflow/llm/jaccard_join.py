@@ -13,7 +13,10 @@ element at the head of their sets under each of several orders:
    set of that group which has most in common with others, as an original has.
    This joins large groups of copies with few comparisons.
 3. Sets that share a head element but are still in different components are
-   then paired with each other, so that no link is missed.
+   then paired with each other, so that no link is missed.  Where many sets
+   share one, as the changed copies of a text do, they are first dealt anew by
+   elements that are unusual among them: copies that differ too much from the
+   original are only alike if they have some of their changes in common.
 
 Pairs must also share a head element under the third order, and what each has in
 common with all others must suffice, before their whole sets are compared.
@@ -27,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm import words
-from postflow.llm.columns import text_column, with_results
+from postflow.llm.columns import pieces, text_column, with_results
 from postflow.operators.graph import connected_components
 from postflow.sources.tables import table_path
 from postflow.sources.workspace import run_dir, shared_dir
@@ -41,6 +44,12 @@ BROADCAST_ROWS = 1_000_000
 BUCKET_ELEMENTS = 500_000
 #: Elements by which repeated candidate pairs are recognised early.
 LEAD = 8
+#: Sets that may share a head element before they are told apart by their changes.
+CROWD = 50
+#: Members of a crowd that show which elements are usual in it.
+WITNESSES = 8
+#: Bytes of usual elements that are broadcast at most.
+BROADCAST_BYTES = 16_000_000
 
 #: Bits of the outline by which two sets are told apart before they are compared, a multiple of 64.
 OUTLINE_BITS = 4096
@@ -260,6 +269,42 @@ def _may_match(similarity: int) -> Column:
     return 100 * common >= similarity * (F.col("a_n") + F.col("b_n") - common)
 
 
+def _by_changes(crowded: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Other heads for sets that share an element with many: under an order that puts the usual elements of a crowd last.
+
+    What is usual is seen from a few members; a bad choice costs time, but loses
+    no link.  Members of a crowd that are alike share an element of these heads.
+    At the first one they share, a set has in common with the other at most what
+    follows in its order, so `shared` is lowered to that.
+    """
+    def repeated(table: pa.Table) -> pa.Table:
+        elements, counts = np.unique(np.frombuffer(b"".join(table["elements"].to_pylist()), dtype=np.uint64), return_counts=True)
+        return pa.table({"crowd": table["crowd"][:1], "usual": pa.array([_binary(elements[counts > 1])], pa.binary())})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (p for b in batches for p in pieces(b)):
+            heads, bounds = [], []
+            columns = (batch.column(c).to_pylist() for c in ("crowd", "shared", "elements", "usual"))
+            for crowd, shared, elements, usual in zip(*columns, strict=True):
+                own = np.frombuffer(elements, dtype=np.uint64)
+                known = np.isin(own, np.frombuffer(usual, dtype=np.uint64), assume_unique=True)
+                head = np.concatenate([own[~known], own[known]])[:_misses(len(own), similarity) + 1]
+                heads.append(words.mix(head ^ np.int64(crowd).astype(np.uint64)).astype(np.int64))
+                bounds.append(np.minimum(len(own) - np.arange(len(head)), shared))
+            if heads:
+                same = batch.select(["node", "n", "label"]).take(pa.array(np.repeat(np.arange(len(heads)), [len(h) for h in heads])))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(heads)), *same.columns, pa.array(np.concatenate(bounds))],
+                                                 names=["element", "node", "n", "label", "shared"])
+
+    members = crowded.select("node", "n", "shared", "label", "crowd").distinct().checkpoint()
+    some = members.groupBy("crowd").agg(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(WITNESSES))).alias("some"))
+    usual = (some.select("crowd", F.explode(F.array_distinct("some")).alias("node")).join(sets.select("node", "elements"), "node")
+             .select("crowd", "elements").groupBy("crowd").applyInArrow(repeated, "crowd long, usual binary").checkpoint())
+    few = (usual.agg(F.sum(F.length("usual"))).first()[0] or 0) <= BROADCAST_BYTES
+    return (members.join(sets.select("node", "elements"), "node").join(F.broadcast(usual) if few else usual, "crowd")
+            .mapInArrow(deal, "element long, node long, n long, label long, shared long"))
+
+
 def _links(sets: DataFrame, similarity: int) -> DataFrame:
     """Edges between similar sets, enough to connect every component."""
     heads = sets.select("node", "n", "shared", F.explode("second").alias("element"))
@@ -272,9 +317,13 @@ def _links(sets: DataFrame, similarity: int) -> DataFrame:
     found = _alike(around, sets, similarity).checkpoint()
     parts = connected_components(sets.select("node"), found.toDF("src", "dst")).checkpoint()
     placed = heads.join(parts, "node")
-    split = placed.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = placed.join(split.select("element"), "element").join(
-        sets.select("node", F.slice("second", 1, LEAD).alias("lead")), "node").checkpoint()
+    known = F.max(F.struct(F.col("shared") / F.col("n"), "n", "node", "label")).alias("known")
+    split = (placed.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("many"), known)
+             .where("low < high").select("element", "many", F.col("known.label").alias("crowd")))
+    met = placed.join(split, "element").checkpoint()
+    crowded, sparse = met.where(F.col("many") > CROWD), met.where(F.col("many") <= CROWD)
+    apart = (sparse.drop("many", "crowd").join(sets.select("node", F.slice("second", 1, LEAD).alias("lead")), "node")
+             .unionByName(_by_changes(crowded, sets, similarity).withColumn("lead", F.array().cast("array<long>")))).checkpoint()
     left, right = (apart.select("element", *(F.col(c).alias(f"{side}{end}") for c, end in
                                              (("node", ""), ("n", "_n"), ("shared", "_shared"), ("label", "_label"),
                                               ("lead", "_lead"))))
