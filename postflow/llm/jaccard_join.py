@@ -11,12 +11,13 @@ element at the head of their sets under each of several orders:
    texts that only have a common passage.
 2. Under the second order, sets that share a head element are paired with the
    set of that group which has most in common with others, as an original has.
-   This joins large groups of copies with few comparisons.
+   This joins large groups of copies with few comparisons.  Elements that many
+   sets hold come last in this order, so texts do not meet by a common passage,
+   and changed copies of a text meet by their changes first.
 3. Sets that share a head element but are still in different components are
-   then paired with each other, so that no link is missed.  Where many sets
-   share one, as the changed copies of a text do, they are first dealt anew by
-   elements that are unusual among them: copies that differ too much from the
-   original are only alike if they have some of their changes in common.
+   then paired with each other, so that no link is missed.  At the first element
+   they share, two sets have at most in common what follows in their order;
+   sets for which that is too little at an element are not paired there.
 
 Pairs must also share a head element under the third order, and what each has in
 common with all others must suffice, before their whole sets are compared.
@@ -26,11 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.llm import words
-from postflow.llm.columns import pieces, text_column, with_results
+from postflow.llm.columns import text_column, with_results
 from postflow.operators.graph import connected_components
 from postflow.sources.tables import table_path
 from postflow.sources.workspace import run_dir, shared_dir
@@ -44,12 +45,10 @@ BROADCAST_ROWS = 1_000_000
 BUCKET_ELEMENTS = 500_000
 #: Elements by which repeated candidate pairs are recognised early.
 LEAD = 8
-#: Sets that may share a head element before they are told apart by their changes.
+#: An element is usual if more sets than this hold it.
 CROWD = 50
-#: Members of a crowd that show which elements are usual in it.
-WITNESSES = 8
-#: Bytes of usual elements that are broadcast at most.
-BROADCAST_BYTES = 16_000_000
+#: Usual elements that are sent to every task at most, 4 bytes each; if there are more, those that most sets hold.
+USUAL_ELEMENTS = 4_000_000
 
 #: Bits of the outline by which two sets are told apart before they are compared, a multiple of 64.
 OUTLINE_BITS = 4096
@@ -139,6 +138,9 @@ def _shared_counts(heads: DataFrame) -> DataFrame:
     element is told apart by half of its hash, and a set by the low bytes of
     its key.  Where two coincide the count is too high, never too low, so as a
     bound on what a set can share it holds.
+
+    Usual elements are returned too, with the number of sets that hold them:
+    their owner is the complement of the high half of the hash, a negative number.
     """
     buckets = max(1, -(-(heads.agg(F.sum("head_size")).first()[0] or 0) // BUCKET_ELEMENTS))
     half = np.uint64(32)
@@ -155,7 +157,7 @@ def _shared_counts(heads: DataFrame) -> DataFrame:
             order = np.argsort(elements)
             elements, owners = elements[order], owners[order]
             begins = np.flatnonzero(np.r_[True, elements[1:] != elements[:-1]])
-            several = np.diff(np.r_[begins, len(elements)]) > 1
+            holders = np.minimum(np.diff(np.r_[begins, len(elements)]), 255).astype(np.uint8)
             settled = np.ones(len(elements), dtype=bool)
             settled[begins] = False
             done, counts = np.unique(owners[settled], return_counts=True)
@@ -165,25 +167,28 @@ def _shared_counts(heads: DataFrame) -> DataFrame:
             rows = []
             for i, a, b in zip(used.tolist(), np.searchsorted(ranges, used), np.searchsorted(ranges, used, "right"), strict=True):
                 part, at = slice(a, b), slice(i, None, buckets)
-                rows.append((i, _binary(elements[begins[part]].astype(np.uint32)), _short(owners[begins[part]]), _binary(several[part]),
+                rows.append((i, _binary(elements[begins[part]].astype(np.uint32)), _short(owners[begins[part]]), _binary(holders[part]),
                              _short(done[at]), _binary(counts[at].astype(np.uint32))))
-            yield _table(rows, ["bucket", "elements", "owners", "several", "done", "counts"], [pa.int32()] + [pa.binary()] * 5)
+            yield _table(rows, ["bucket", "elements", "owners", "holders", "done", "counts"], [pa.int32()] + [pa.binary()] * 5)
 
     def count(table: pa.Table) -> pa.Table:
         def column(name, kind):
             return np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
         elements, owners = column("elements", np.uint32), _long(b"".join(table["owners"].to_pylist()))
         order = np.argsort(elements)
-        elements, owners, several = elements[order], owners[order], column("several", bool)[order]
+        elements, owners, holders = elements[order], owners[order], column("holders", np.uint8)[order].astype(np.int64)
         begins = np.flatnonzero(np.r_[True, elements[1:] != elements[:-1]]) if len(elements) else np.zeros(0, np.int64)
         lengths = np.diff(np.r_[begins, len(elements)])
         differ = np.maximum.reduceat(owners, begins) != np.minimum.reduceat(owners, begins) if len(begins) else begins > 0
-        known = np.logical_or.reduceat(several, begins) if len(begins) else differ
+        held = np.add.reduceat(holders, begins) if len(begins) else begins
+        known = np.maximum.reduceat(holders, begins) > 1 if len(begins) else differ
         found = owners[np.repeat(differ | known, lengths)]
         nodes = np.r_[found, _long(b"".join(table["done"].to_pylist()))]
         counts = np.r_[np.ones(len(found), np.int64), column("counts", np.uint32)]
         nodes, at = np.unique(nodes, return_inverse=True)
-        counts = np.bincount(at, counts, minlength=len(nodes)).astype(np.int64)
+        usual = held > CROWD
+        nodes = np.r_[nodes, ~elements[begins[usual]].astype(np.int64)]
+        counts = np.r_[np.bincount(at, counts, minlength=len(nodes) - usual.sum()).astype(np.int64), held[usual]]
         # Packed again, so a set arrives in a few large rows and not in one from each bucket.
         parts = (nodes % buckets).astype(np.int32)
         order = np.argsort(parts, kind="stable")
@@ -198,7 +203,7 @@ def _shared_counts(heads: DataFrame) -> DataFrame:
         return pa.table({"owner": unique, "shared": np.bincount(at, counts, minlength=len(unique)).astype(np.int64)})
 
     dealt = heads.select("node", "head").mapInArrow(
-        deal, "bucket int, elements binary, owners binary, several binary, done binary, counts binary")
+        deal, "bucket int, elements binary, owners binary, holders binary, done binary, counts binary")
     return (dealt.groupBy("bucket").applyInArrow(count, "part int, nodes binary, counts binary")
             .groupBy("part").applyInArrow(add_up, "owner long, shared long"))
 
@@ -216,16 +221,44 @@ def _outline(elements: np.ndarray) -> bytes:
 
 
 def _sets(documents: DataFrame, text: str, size: int, similarity: int) -> DataFrame:
-    """The whole set of each text with its outline and its heads under the second and third order."""
+    """The whole set of each text with its outline and its head under the third order."""
     def list_sets(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         rows = []
         for own in shingle_sets(batch.column(text), size):
             head = _misses(len(own), similarity) + 1
-            rows.append((_binary(own), _outline(own), *(np.sort(words.mix(own ^ order))[:head].astype(np.int64) for order in _ORDERS)))
-        kinds = (pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-        return {n: pa.array(v, k) for n, v, k in zip(("elements", "outline", "second", "third"), zip(*rows, strict=True), kinds, strict=True)}
+            rows.append((_binary(own), _outline(own), np.sort(words.mix(own ^ _ORDERS[1]))[:head].astype(np.int64)))
+        kinds = (pa.binary(), pa.binary(), pa.list_(pa.int64()))
+        return {n: pa.array(v, k) for n, v, k in zip(("elements", "outline", "third"), zip(*rows, strict=True), kinds, strict=True)}
+
+    return with_results(documents, "elements binary, outline binary, third array<long>", list_sets).drop(text)
+
+
+def _usual_elements(shared: DataFrame) -> np.ndarray:
+    """The high halves of the hashes of usual elements, sorted, from the result of `_shared_counts`."""
+    usual, least = shared.where("owner < 0"), CROWD
+    while usual.where(F.col("shared") > least).count() > USUAL_ELEMENTS:
+        least *= 2
+    found = usual.where(F.col("shared") > least).select("owner").toArrow()["owner"].to_numpy()
+    return np.sort(~found).astype(np.uint32)
+
+
+def _with_second_heads(sets: DataFrame, usual: np.ndarray, similarity: int) -> DataFrame:
+    """The sets with their heads under the second order, which puts usual elements last.
 
-    return with_results(documents, "elements binary, outline binary, second array<long>, third array<long>", list_sets).drop(text)
+    Heads are sorted.  Which elements count as usual decides how long the
+    search takes, but any choice finds the same links.
+    """
+    def order(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        heads = []
+        for elements in batch.column("elements").to_pylist():
+            own = np.frombuffer(elements, dtype=np.uint64)
+            halves = (own >> np.uint64(32)).astype(np.uint32)
+            last = np.searchsorted(usual, halves, "right") > np.searchsorted(usual, halves)
+            keys = words.mix(own ^ _ORDERS[0]) >> np.uint64(2) | last.astype(np.uint64) << np.uint64(62)
+            heads.append(np.sort(keys)[:_misses(len(own), similarity) + 1].astype(np.int64))
+        return {"second": pa.array(heads, pa.list_(pa.int64()))}
+
+    return with_results(sets, "second array<long>", order)
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -269,40 +302,17 @@ def _may_match(similarity: int) -> Column:
     return 100 * common >= similarity * (F.col("a_n") + F.col("b_n") - common)
 
 
-def _by_changes(crowded: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Other heads for sets that share an element with many: under an order that puts the usual elements of a crowd last.
-
-    What is usual is seen from a few members; a bad choice costs time, but loses
-    no link.  Members of a crowd that are alike share an element of these heads.
-    At the first one they share, a set has in common with the other at most what
-    follows in its order, so `shared` is lowered to that.
-    """
-    def repeated(table: pa.Table) -> pa.Table:
-        elements, counts = np.unique(np.frombuffer(b"".join(table["elements"].to_pylist()), dtype=np.uint64), return_counts=True)
-        return pa.table({"crowd": table["crowd"][:1], "usual": pa.array([_binary(elements[counts > 1])], pa.binary())})
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (p for b in batches for p in pieces(b)):
-            heads, bounds = [], []
-            columns = (batch.column(c).to_pylist() for c in ("crowd", "shared", "elements", "usual"))
-            for crowd, shared, elements, usual in zip(*columns, strict=True):
-                own = np.frombuffer(elements, dtype=np.uint64)
-                known = np.isin(own, np.frombuffer(usual, dtype=np.uint64), assume_unique=True)
-                head = np.concatenate([own[~known], own[known]])[:_misses(len(own), similarity) + 1]
-                heads.append(words.mix(head ^ np.int64(crowd).astype(np.uint64)).astype(np.int64))
-                bounds.append(np.minimum(len(own) - np.arange(len(head)), shared))
-            if heads:
-                same = batch.select(["node", "n", "label"]).take(pa.array(np.repeat(np.arange(len(heads)), [len(h) for h in heads])))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(heads)), *same.columns, pa.array(np.concatenate(bounds))],
-                                                 names=["element", "node", "n", "label", "shared"])
-
-    members = crowded.select("node", "n", "shared", "label", "crowd").distinct().checkpoint()
-    some = members.groupBy("crowd").agg(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(WITNESSES))).alias("some"))
-    usual = (some.select("crowd", F.explode(F.array_distinct("some")).alias("node")).join(sets.select("node", "elements"), "node")
-             .select("crowd", "elements").groupBy("crowd").applyInArrow(repeated, "crowd long, usual binary").checkpoint())
-    few = (usual.agg(F.sum(F.length("usual"))).first()[0] or 0) <= BROADCAST_BYTES
-    return (members.join(sets.select("node", "elements"), "node").join(F.broadcast(usual) if few else usual, "crowd")
-            .mapInArrow(deal, "element long, node long, n long, label long, shared long"))
+def _meeting(heads: DataFrame, similarity: int) -> DataFrame:
+    """The head elements at which a set may be alike to one of another component, judged by all sets that meet there."""
+    there = Window.partitionBy("element")
+    for _ in range(2):  # Those that go the first time may have been the only ones of another component.
+        common = F.least("shared", "most")
+        heads = (heads.withColumns({"low": F.min("label").over(there), "high": F.max("label").over(there),
+                                    "least": F.min("n").over(there), "most": F.max("shared").over(there)})
+                 .where((F.col("low") < F.col("high"))
+                        & (100 * common >= similarity * (F.col("n") + F.greatest("least", common) - common)))
+                 .drop("low", "high", "least", "most"))
+    return heads
 
 
 def _links(sets: DataFrame, similarity: int) -> DataFrame:
@@ -316,19 +326,15 @@ def _links(sets: DataFrame, similarity: int) -> DataFrame:
               .where((F.col("a") != F.col("b")) & _may_match(similarity)).select("a", "b").distinct())
     found = _alike(around, sets, similarity).checkpoint()
     parts = connected_components(sets.select("node"), found.toDF("src", "dst")).checkpoint()
-    placed = heads.join(parts, "node")
-    known = F.max(F.struct(F.col("shared") / F.col("n"), "n", "node", "label")).alias("known")
-    split = (placed.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("many"), known)
-             .where("low < high").select("element", "many", F.col("known.label").alias("crowd")))
-    met = placed.join(split, "element").checkpoint()
-    crowded, sparse = met.where(F.col("many") > CROWD), met.where(F.col("many") <= CROWD)
-    apart = (sparse.drop("many", "crowd").join(sets.select("node", F.slice("second", 1, LEAD).alias("lead")), "node")
-             .unionByName(_by_changes(crowded, sets, similarity).withColumn("lead", F.array().cast("array<long>")))).checkpoint()
+    ranked = sets.select("node", "n", "shared", F.posexplode("second").alias("at", "element"))
+    placed = ranked.withColumn("shared", F.least("shared", F.col("n") - F.col("at"))).drop("at").join(parts, "node")
+    apart = (_meeting(placed, similarity).checkpoint()
+             .join(sets.select("node", F.slice("second", 1, LEAD).alias("lead")), "node").checkpoint())
     left, right = (apart.select("element", *(F.col(c).alias(f"{side}{end}") for c, end in
                                              (("node", ""), ("n", "_n"), ("shared", "_shared"), ("label", "_label"),
                                               ("lead", "_lead"))))
                    for side in "ab")
-    # Similar sets share many elements; a pair is made from one of those that lead both heads, if there are any.
+    # Similar sets share many elements; a pair is made from the first of those that lead both heads, if there are any.
     once = F.col("element") == F.coalesce(F.array_min(F.array_intersect("a_lead", "b_lead")), "element")
     across = (left.join(right, "element").where((F.col("a_label") < F.col("b_label")) & _may_match(similarity) & once)
               .select("a", "b").distinct())
@@ -352,8 +358,9 @@ def _placed(documents: DataFrame, doc_id: str, text: str, size: int, similarity:
     texts = keyed.select("text_key", "text").join(_limited(able), "text_key")
     whole = _sets(texts, "text", size, similarity).dropDuplicates(["node"]).drop("text_key").checkpoint()
     shared = _shared_counts(whole.select("node", F.col("elements").alias("head"), F.col("n").alias("head_size"))).checkpoint()
-    sets = (whole.join(_limited(shared), _owner("node") == F.col("owner")).drop("owner")
-            .where(100 * F.col("shared") >= similarity * F.col("n")).checkpoint())
+    able = (whole.join(_limited(shared.where("owner >= 0")), _owner("node") == F.col("owner")).drop("owner")
+            .where(100 * F.col("shared") >= similarity * F.col("n")))
+    sets = _with_second_heads(able, _usual_elements(shared), similarity).checkpoint()
     links = _links(sets, similarity).toDF("src", "dst")
     joined = connected_components(sets.select("node"), links)
     ids = filled.groupBy("node").agg(F.min("doc_id").alias("least_id")).join(joined, "node", "left")
